@@ -41,7 +41,7 @@ def lenient_number(c: Column | str) -> Column:
     prefix = F.regexp_extract(cleaned, _LEADING_DECIMAL, 1)
     return (F.when(c.isNull(), F.lit(None).cast("double"))
             .when(prefix == "", F.lit(0.0))
-            .otherwise(F.try_cast(prefix, T.DoubleType())))
+            .otherwise(prefix.try_cast(T.DoubleType())))
 
 
 def is_clean_money(c: Column | str) -> Column:
@@ -59,7 +59,7 @@ def strict_number(c: Column | str, strip_chars: str = "$") -> Column:
     """
     c = _col(c)
     text = py_strip(F.translate(c, strip_chars, "") if strip_chars else c)
-    value = F.try_cast(text, T.DoubleType())
+    value = text.try_cast(T.DoubleType())
     finite = (F.abs(value) < F.lit(float("inf")))
     return F.when(text.rlike(STRICT_DECIMAL) & finite, value)
 
@@ -79,6 +79,6 @@ def normalize_cell(c: Column | str, dtype: T.DataType) -> Column:
         return F.struct(num.alias("num"), F.when(c.isNull(), F.lit("")).alias("txt"))
     text = py_strip(c.cast("string"))
     numeric = text.rlike(_PY_FLOAT)
-    num = F.when(numeric, F.try_cast(F.regexp_replace(text, "_", ""), T.DoubleType()))
+    num = F.when(numeric, F.regexp_replace(text, "_", "").try_cast(T.DoubleType()))
     txt = F.when(c.isNull(), F.lit("")).when(~numeric, text)
     return F.struct(num.alias("num"), txt.alias("txt"))
