@@ -123,16 +123,18 @@ def constraint_violations(spark: SparkSession, tables: Mapping[str, DataFrame],
             parts.append(dup.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("violations"))
                          .select(F.lit("primary_key").alias("kind"),
                                  F.lit(f"{name}.{'.'.join(pk)}").alias("constraint_name"), "violations"))
-    fk_rows = check_foreign_keys(tables, specs)
     declared = [(n, fk.column) for n, s in specs.items() if n in tables
                 for fk in s.foreign_keys if fk.parent in tables]
     if declared:
+        fk_rows = check_foreign_keys(tables, specs)
         names = spark.createDataFrame(declared, "child_table string, fk_column string")
         counts = fk_rows.groupBy("child_table", "fk_column").agg(F.count(F.lit(1)).alias("n"))
         parts.append(names.join(counts, ["child_table", "fk_column"], "left").select(
             F.lit("foreign_key").alias("kind"),
             F.concat_ws(".", "child_table", "fk_column").alias("constraint_name"),
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violations")))
+    if not parts:
+        return spark.createDataFrame([], "kind string, constraint_name string, violations bigint")
     return _union(parts)
 
 

@@ -35,9 +35,13 @@ def new_run_tag() -> str:
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
                    validate: Callable[[dict[str, DataFrame]], DataFrame],
-                   run_tag: str | None = None) -> DataFrame:
+                   run_tag: str | None = None, retire: tuple[str, ...] = ()) -> DataFrame:
     """Write, validate and publish ``tables`` together or not at all.
 
+    ``retire`` names tables the published set replaces (e.g. consumed source tables);
+    they are marked retired in the same manifest file, only when the set is published.
+    Their files are not touched.
+
     ``validate`` gets the staged tables (read back from their files) and returns
     ``table_name, row_count, violations`` per table.  Returns the report with
     ``published`` set alike on every row.
@@ -55,8 +59,9 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     ok = all(r["violations"] == 0 for r in rows)
     if ok:
         manifest = spark.createDataFrame(
-            [(name, paths[name], tag) for name in tables],
-            "table_name string, path string, run_tag string")
+            [(name, paths[name], tag, "published") for name in tables]
+            + [(name, None, tag, "retired") for name in retire],
+            "table_name string, path string, run_tag string, state string")
         manifest.withColumn("published_at", F.current_timestamp()).coalesce(1) \
             .write.mode("append").parquet(f"{root}/{_MANIFEST}")
     order = {n: i for i, n in enumerate(tables)}
@@ -70,13 +75,13 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the most recently published version of table ``name`` under ``root``."""
     manifest = spark.read.parquet(f"{root}/{_MANIFEST}").filter(F.col("table_name") == name)
     latest = manifest.orderBy(F.col("published_at").desc(), F.col("run_tag").desc()).select("path").first()
-    if latest is None:
+    if latest is None or latest["path"] is None:
         raise FileNotFoundError(f"no published version of {name} under {root}")
     return spark.read.parquet(latest["path"])
 
 
 def rewrite_table(spark: SparkSession, name: str, rewritten: DataFrame, spec: TableSpec | None, root: str,
-                  run_tag: str | None = None) -> DataFrame:
+                  run_tag: str | None = None, retire: tuple[str, ...] = ()) -> DataFrame:
     """Publish a rewritten table (after an UPDATE or DELETE) if its key checks pass.
 
     The source table is never overwritten in place (Spark cannot overwrite a table it is
@@ -90,4 +95,4 @@ def rewrite_table(spark: SparkSession, name: str, rewritten: DataFrame, spec: Ta
                 F.lit(name).alias("table_name"), "row_count", F.lit(0).cast("bigint").alias("violations"))
         return violation_counts(staged, {name: spec})
 
-    return publish_tables(spark, {name: rewritten}, root, validate, run_tag)
+    return publish_tables(spark, {name: rewritten}, root, validate, run_tag, retire)

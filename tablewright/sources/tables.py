@@ -77,14 +77,12 @@ def preview(df: DataFrame, n: int = 50, order_by: Column | str | None = None,
     """First ``n`` rows ordered by ``order_by`` (default: the first column), plus the total count.
 
     ``orderBy(...).limit(n)`` plans as a top-k (TakeOrderedAndProject): each task keeps n
-    rows, so no full sort happens.  The total is a separate one-row aggregate cross-joined
-    to the n rows (both sides are bounded: n rows and one row).
+    rows, so no full sort happens.  The total is a scalar subquery (one aggregate).
     """
     key = order_by if order_by is not None else df.columns[0]
     key = F.col(key) if isinstance(key, str) else key
-    top = df.orderBy(key.asc_nulls_first()).limit(n)
-    total = df.agg(F.count(F.lit(1)).cast("bigint").alias(total_col))
-    return top.crossJoin(F.broadcast(total))
+    total = df.select(F.count(F.lit(1)).cast("bigint")).scalar()
+    return df.orderBy(key.asc_nulls_first()).limit(n).withColumn(total_col, total)
 
 
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> DataFrame:
