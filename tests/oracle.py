@@ -24,7 +24,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, list):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "asDict"):
@@ -33,7 +33,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in row)
+    return tuple((x is None, str(type(x)), round(x, 4) if isinstance(x, float)
+                  else (x if not isinstance(x, tuple) else str(x))) for x in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def same_rows(spark_df, source_dir: str, sql: str) -> None:
@@ -43,4 +52,4 @@ def same_rows(spark_df, source_dir: str, sql: str) -> None:
     exp = sorted((tuple(_norm(v) for v in r) for r in expected), key=_key)
     assert len(got) == len(exp), (len(got), len(exp))
     for g, e in zip(got, exp):
-        assert g == e, (g, e)
+        assert _close(g, e), (g, e)
