@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Characters Python's str.strip() removes by default (str.isspace()), as a Java regex class.
 PY_WHITESPACE = (r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                  r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+# The same characters as a plain string, for btrim.
+PY_WHITESPACE_CHARS = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 
 def _col(c: Column | str) -> Column:
@@ -18,7 +20,7 @@ def _col(c: Column | str) -> Column:
 
 def py_strip(c: Column | str) -> Column:
     """Remove leading and trailing white space as Python's ``str.strip()`` does."""
-    return F.regexp_replace(_col(c), f"^{PY_WHITESPACE}+|{PY_WHITESPACE}+$", "")
+    return F.btrim(_col(c), F.lit(PY_WHITESPACE_CHARS))
 
 
 def clean_key(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.actions import extract_action
+from ..functions.actions import with_action
 from ..functions.statements import error_class, statement_label
 
 THRESHOLD = 0.99
@@ -104,8 +104,9 @@ def model_means(task_scores: DataFrame) -> DataFrame:
 
 
 def actions(steps: DataFrame) -> DataFrame:
-    a = extract_action(F.col("raw_response"))
-    return steps.select("run_id", "step", a.alias("a")).select("run_id", "step", "a.*")
+    parsed = with_action(steps.select("run_id", "step", "raw_response"))
+    return parsed.select("run_id", "step", "method", "status", "sql_command", "reasoning",
+                         F.col("submit_final_parsed").alias("submit_final"))
 
 
 def statement_audit(acts: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.statements import error_class
 from ..operators import runlog as L
 from ..sources import load_table
 
@@ -69,21 +70,30 @@ def history_trim(spark: SparkSession, source_dir: str, pairs: int = 1) -> DataFr
 
 
 def statement_mix_by_task(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Statements per task and label, with each label's share of the task's statements.
+
+    The per-task total is a window over the small (task, label) counts, so the step
+    log is parsed once.
+    """
     labels = statement_audit(spark, source_dir).join(_runs(spark, source_dir).select("run_id", "task"), "run_id")
     counts = labels.groupBy("task", "label").agg(F.count(F.lit(1)).alias("statements"))
-    totals = counts.groupBy("task").agg(F.sum("statements").alias("total"))
-    return counts.join(totals, "task").select("task", "label", F.col("statements").cast("bigint"),
-                                              (F.col("statements") / F.col("total")).alias("share"))
+    total = F.sum("statements").over(Window.partitionBy("task"))
+    return counts.select("task", "label", F.col("statements").cast("bigint"), (F.col("statements") / total).alias("share"))
 
 
 def error_mix_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors per model and class, with the class's share of all the model's steps.
+
+    One pass over the steps: steps without an error count towards the total under a
+    NULL class, and the total is a window over the small (model, class) counts.
+    """
     runs = _runs(spark, source_dir).select("run_id", "model")
-    steps = _steps(spark, source_dir)
-    errors = L.error_classes(steps).join(runs, "run_id")
-    counts = errors.groupBy("model", "error_class").agg(F.count(F.lit(1)).alias("errors"))
-    totals = steps.join(runs, "run_id").groupBy("model").agg(F.count(F.lit(1)).alias("total"))
-    return counts.join(totals, "model").select("model", "error_class", F.col("errors").cast("bigint"),
-                                               (F.col("errors") / F.col("total")).alias("share"))
+    steps = _steps(spark, source_dir).join(runs, "run_id")
+    cls = F.when(F.col("error").isNotNull(), error_class(F.col("error")))
+    counts = steps.groupBy("model", cls.alias("error_class")).agg(F.count(F.lit(1)).alias("errors"))
+    total = F.sum("errors").over(Window.partitionBy("model"))
+    return (counts.select("model", "error_class", F.col("errors").cast("bigint"), (F.col("errors") / total).alias("share"))
+            .filter(F.col("error_class").isNotNull()))
 
 
 def destructive_steps(spark: SparkSession, source_dir: str) -> DataFrame:
