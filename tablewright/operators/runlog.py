@@ -137,6 +137,50 @@ def failure_streaks(acts: DataFrame, runs: DataFrame, limit: int = STREAK_LIMIT)
                     "limit_step", F.col("limit_step").isNotNull().alias("hit_limit")))
 
 
+def trajectories(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Per run: its end reason and the ordered path of (step, label, delta) up to its end.
+
+    One shuffle by run_id serves the lag, the end search and the grouping; the path of a
+    run holds at most one entry per kept step, so it is bounded by the run's budget.
+    Runs without steps get an empty path and end reason 'no_steps'.
+    """
+    r = runs.select("run_id", "initial_score", "max_steps")
+    parsed = with_action(steps.join(r, "run_id").select("run_id", "step", "score", "submit_final", "raw_response",
+                                                        "initial_score", "max_steps"))
+    label = F.when(F.col("status") == "ok", statement_label(F.col("sql_command"))).otherwise("unparsed")
+    w = _by_run()
+    delta = F.when(F.row_number().over(w) == 1, F.col("score") - F.col("initial_score")) \
+        .otherwise(F.col("score") - F.lag("score").over(w))
+    reason = (F.when(F.col("submit_final"), "submit").when(F.col("step") >= F.col("max_steps"), "budget")
+              .when(F.col("score") >= F.lit(threshold), "threshold"))
+    s = parsed.select("run_id", "step", label.alias("label"), delta.alias("delta"), reason.alias("reason"))
+    end_step = F.min(F.when(F.col("reason").isNotNull(), F.col("step"))).over(Window.partitionBy("run_id"))
+    kept = s.withColumn("end_step", end_step).filter(F.col("end_step").isNull() | (F.col("step") <= F.col("end_step")))
+    per_run = kept.groupBy("run_id").agg(
+        F.sort_array(F.collect_list(F.struct("step", "label", "delta"))).alias("path"),
+        F.max(F.when(F.col("step") == F.col("end_step"), F.col("reason"))).alias("reason"))
+    empty = F.array().cast("array<struct<step:bigint,label:string,delta:double>>")
+    return (runs.select("run_id", "model", "task").join(per_run, "run_id", "left")
+            .select("run_id", "model", "task",
+                    F.when(F.col("path").isNull(), "no_steps").otherwise(F.coalesce("reason", F.lit("open")))
+                    .alias("end_reason"),
+                    F.coalesce(F.size("path"), F.lit(0)).cast("bigint").alias("steps_taken"),
+                    F.coalesce("path", empty).alias("path")))
+
+
+def step_efficiency(summaries: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per model and task: runs, successful runs, mean steps a success took, and the mean
+    score gained per step over runs with at least one step and a final score."""
+    s = summaries.join(runs.select("run_id", "initial_score"), "run_id")
+    gain = F.when((F.col("steps_taken") > 0) & F.col("final_score").isNotNull(),
+                  (F.col("final_score") - F.col("initial_score")) / F.col("steps_taken"))
+    return s.groupBy("model", "task").agg(
+        F.count(F.lit(1)).cast("bigint").alias("runs"),
+        F.count_if(F.col("success")).cast("bigint").alias("successful_runs"),
+        F.avg(F.when(F.col("success"), F.col("steps_taken"))).alias("mean_steps_to_success"),
+        F.avg(gain).alias("mean_gain_per_step"))
+
+
 def trim_history(turns: DataFrame, pairs: int = 4) -> DataFrame:
     """Keep system turns, the current (largest) turn and the 2*pairs largest earlier turns.
 

@@ -69,6 +69,16 @@ def history_trim(spark: SparkSession, source_dir: str, pairs: int = 1) -> DataFr
     return L.trim_history(load_table(spark, source_dir, "conversations"), pairs)
 
 
+def run_trajectories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each run's ordered path of (step, statement label, score change) up to its end."""
+    return L.trajectories(_steps(spark, source_dir), _runs(spark, source_dir))
+
+
+def model_step_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many steps successful runs need and how much score a step gains, per model and task."""
+    return L.step_efficiency(run_summaries(spark, source_dir), _runs(spark, source_dir))
+
+
 def statement_mix_by_task(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statements per task and label, with each label's share of the task's statements.
 
@@ -168,6 +178,17 @@ WITH mt AS ({MODEL_TASK_SCORES_SQL})
 SELECT model, CAST(count(*) AS BIGINT) AS tasks, avg(mean_score) AS mean_score FROM mt GROUP BY model
 """
 
+MODEL_STEP_EFFICIENCY_SQL = f"""
+WITH rs AS ({RUN_SUMMARIES_SQL})
+SELECT rs.model, rs.task, CAST(count(*) AS BIGINT) AS runs, CAST(count(*) FILTER (WHERE rs.success) AS BIGINT)
+         AS successful_runs,
+       avg(rs.steps_taken) FILTER (WHERE rs.success) AS mean_steps_to_success,
+       avg((rs.final_score - r.initial_score) / rs.steps_taken)
+         FILTER (WHERE rs.steps_taken > 0 AND rs.final_score IS NOT NULL) AS mean_gain_per_step
+FROM rs JOIN runs r ON r.run_id = rs.run_id
+GROUP BY rs.model, rs.task
+"""
+
 ERROR_CLASSES_SQL = """
 WITH s AS (SELECT DISTINCT run_id, step, lower(error) AS e FROM steps WHERE error IS NOT NULL)
 SELECT run_id, step,

@@ -8,6 +8,7 @@ CASES = [
     (q.staging_inventory, q.INVENTORY_SQL),
     (q.staging_quarantine, q.QUARANTINE_SQL),
     (q.staging_key_repeats, q.KEY_REPEATS_SQL),
+    (q.staging_cost_formats, q.COST_FORMATS_SQL),
 ]
 
 
@@ -34,3 +35,16 @@ def test_rows_are_conserved_and_job_publishes_or_not(spark, sf0001, scratch_dir)
     assert report["inventory"]["row_count"] + report["inventory_quarantine"]["row_count"] == staging.count()
     assert report["inventory_quarantine"]["violations"] == 0
     assert report["inventory"]["published"] == (report["inventory"]["violations"] == 0)
+
+
+def test_cost_formats_name_each_shape(spark):
+    # Made-up cost values, one or more per shape.
+    values = [None, "", "   ", "12.5", " 12.5 ", "1e3", "$4.20", "$ 4.20", "1,200.50", "$1,200", "nan", "-Inf",
+              "1_000", "0x1p3", "12.5d", "N/A", "INVALID", "12,50"]
+    df = spark.createDataFrame([(i, "item", v, "sku") for i, v in enumerate(values)],
+                               "id bigint, item string, cost string, sku_code string")
+    got = {r["cost_format"]: (r["rows"], r["valid_rows"]) for r in q.cost_formats(df).collect()}
+    assert got == {"null": (1, 0), "empty": (2, 0), "plain": (1, 1), "padded": (1, 1), "exponent": (1, 1),
+                   "dollar": (1, 1), "dollar_space": (1, 1), "thousands": (2, 0), "special": (2, 0),
+                   "underscore": (1, 0), "hex": (1, 0), "suffix": (1, 0), "text": (3, 0)}
+    assert sum(n for n, _ in got.values()) == len(values)
