@@ -20,8 +20,14 @@ STREAK_LIMIT = 5
 
 
 def steps_clean(steps: DataFrame) -> DataFrame:
-    """One row per (run_id, step); rows sharing the key are copies, so any one is kept."""
-    return steps.dropDuplicates(["run_id", "step"])
+    """One row per (run_id, step); rows sharing the key are copies, so any one is kept.
+
+    The rows are hash-partitioned by run_id before the copies are dropped: that one
+    shuffle also serves every later window and grouping by run_id, which then need no
+    exchange of their own.  A run's rows are bounded by its step budget, so no
+    partition holds more than whole runs.
+    """
+    return steps.repartition("run_id").dropDuplicates(["run_id", "step"])
 
 
 def _by_run():
@@ -68,13 +74,20 @@ def run_summaries(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOL
                   success: float = SUCCESS) -> DataFrame:
     """Per run: steps taken up to the end, final score, ordered deltas and success.
 
-    The list of deltas holds at most one entry per kept step, and kept steps end at the
-    first step reaching the run's budget, so its length is bounded by max_steps.
+    One pass per run: the lag for deltas, the end reason and the first ending step are
+    window expressions over the same run_id partitioning.  The list of deltas holds at
+    most one entry per kept step, and kept steps end at the first step reaching the
+    run's budget, so its length is bounded by max_steps.
     """
-    d = step_deltas(steps, runs)
-    s = _ending(steps, runs, threshold).join(d.select("run_id", "step", "delta"), ["run_id", "step"])
-    all_run = Window.partitionBy("run_id")
-    end_step = F.min(F.when(F.col("end_reason").isNotNull(), F.col("step"))).over(all_run)
+    r = runs.select("run_id", "initial_score", "max_steps")
+    s = steps.join(r, "run_id")
+    w = _by_run()
+    delta = F.when(F.row_number().over(w) == 1, F.col("score") - F.col("initial_score")) \
+        .otherwise(F.col("score") - F.lag("score").over(w))
+    reason = (F.when(F.col("submit_final"), "submit").when(F.col("step") >= F.col("max_steps"), "budget")
+              .when(F.col("score") >= F.lit(threshold), "threshold"))
+    s = s.select("run_id", "step", "score", delta.alias("delta"), reason.alias("end_reason"))
+    end_step = F.min(F.when(F.col("end_reason").isNotNull(), F.col("step"))).over(Window.partitionBy("run_id"))
     kept = s.withColumn("end_step", end_step).filter(F.col("end_step").isNull() | (F.col("step") <= F.col("end_step")))
     per_run = kept.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("steps_taken"),
