@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from .. import spec as S
 from ..operators.reshape import delete_rows, update_rows
 from ..session import output_root
-from ..sources import catalog, load_table, load_tables, preview, read_published, rewrite_table, row_counts, \
+from ..sources import PublishRefused, catalog, load_table, load_tables, preview, read_published, rewrite_table, row_counts, \
     run_sql
 
 MIGRATION_TABLES = ("sales_records", "legacy_customers", "legacy_orders", "legacy_products", "modern_users",
@@ -51,6 +51,12 @@ def ad_hoc_sql(spark: SparkSession, source_dir: str, query: str = GAPLESS_STEPS_
     return run_sql(spark, load_tables(spark, source_dir, MIGRATION_TABLES), query)
 
 
+def _check(report: DataFrame) -> None:
+    rows = report.collect()  # one row per rewritten table
+    if not all(r["published"] for r in rows):
+        raise PublishRefused([(r["table_name"], r["row_count"], r["violations"]) for r in rows])
+
+
 def apply_update(spark: SparkSession, source_dir: str, table: str, where: str, assignments: Mapping[str, str],
                  out_dir: str | None = None) -> DataFrame:
     """UPDATE ``table`` SET assignments WHERE where (Spark SQL expressions), then publish
@@ -58,7 +64,7 @@ def apply_update(spark: SparkSession, source_dir: str, table: str, where: str, a
     df = load_table(spark, source_dir, table)
     rewritten = update_rows(df, F.expr(where), {k: F.expr(v) for k, v in assignments.items()})
     root = output_root(spark, "rewrites", out_dir)
-    rewrite_table(spark, table, rewritten, S.SOURCE_TABLES.get(table), root)
+    _check(rewrite_table(spark, table, rewritten, S.SOURCE_TABLES.get(table), root))
     return read_published(spark, root, table)
 
 
@@ -68,7 +74,7 @@ def apply_delete(spark: SparkSession, source_dir: str, table: str, where: str,
     remaining rows after the table's key checks."""
     df = load_table(spark, source_dir, table)
     root = output_root(spark, "rewrites", out_dir)
-    rewrite_table(spark, table, delete_rows(df, F.expr(where)), S.SOURCE_TABLES.get(table), root)
+    _check(rewrite_table(spark, table, delete_rows(df, F.expr(where)), S.SOURCE_TABLES.get(table), root))
     return read_published(spark, root, table)
 
 

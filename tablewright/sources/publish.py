@@ -72,6 +72,29 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
         "table_name string, row_count bigint, violations bigint, published boolean")
 
 
+class PublishRefused(RuntimeError):
+    """A table set failed its checks and was not published; ``report`` lists the violations."""
+
+    def __init__(self, report: list[tuple[str, int, int]]):
+        self.report = report
+        broken = ", ".join(f"{t}: {v} of {n} rows" for t, n, v in report if v)
+        super().__init__(f"checks failed, nothing published ({broken})")
+
+
+def publish_and_read(spark: SparkSession, tables: Mapping[str, DataFrame], root: str,
+                     validate: Callable[[dict[str, DataFrame]], DataFrame], name: str,
+                     retire: tuple[str, ...] = ()) -> DataFrame:
+    """Publish ``tables`` as ``publish_tables`` does and read back table ``name``.
+
+    Raises ``PublishRefused`` when a check fails, so a caller never reads an older
+    version by mistake.
+    """
+    report = publish_tables(spark, tables, root, validate, retire=retire).collect()  # one row per table
+    if not all(r["published"] for r in report):
+        raise PublishRefused([(r["table_name"], r["row_count"], r["violations"]) for r in report])
+    return read_published(spark, root, name)
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the most recently published version of table ``name`` under ``root``."""
     manifest = spark.read.parquet(f"{root}/{_MANIFEST}").filter(F.col("table_name") == name)
