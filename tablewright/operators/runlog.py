@@ -20,14 +20,17 @@ STREAK_LIMIT = 5
 
 
 def steps_clean(steps: DataFrame) -> DataFrame:
-    """One row per (run_id, step); rows sharing the key are copies, so any one is kept.
+    """One row per (run_id, step): rows sharing the key are whole-row copies, so removing
+    repeated rows leaves one.  Two rows that share a key but differ elsewhere would both
+    stay rather than one being picked silently.
 
     The rows are hash-partitioned by run_id before the copies are dropped: that one
     shuffle also serves every later window and grouping by run_id, which then need no
     exchange of their own.  A run's rows are bounded by its step budget, so no
-    partition holds more than whole runs.
+    partition holds more than whole runs.  Whole-row ``distinct`` plans as a hash
+    aggregate; keeping the first row per key would need a sort of every row.
     """
-    return steps.repartition("run_id").dropDuplicates(["run_id", "step"])
+    return steps.repartition("run_id").distinct()
 
 
 def _by_run():
