@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..spec import TableSpec
@@ -142,9 +142,11 @@ def integrity_report(spark: SparkSession, tables: Mapping[str, DataFrame], specs
                      **kwargs) -> DataFrame:
     """Violations per constraint plus one verdict, all_ok, equal on every row."""
     v = constraint_violations(spark, tables, specs, **kwargs)
-    # The verdict is a scalar aggregate of the (small) per-constraint report.
-    ok = v.select(F.bool_and(F.col("violations") == 0)).scalar()
-    return v.withColumn("all_ok", F.coalesce(ok, F.lit(True)))
+    # The verdict is a window over the whole per-constraint report: one row per declared
+    # constraint, so the single partition it needs is small, and the report's plan runs
+    # once instead of again inside a scalar subquery.
+    everything = Window.partitionBy()
+    return v.withColumn("all_ok", F.coalesce(F.bool_and(F.col("violations") == 0).over(everything), F.lit(True)))
 
 
 def violation_counts(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
