@@ -11,7 +11,7 @@ it never degenerates into a nested-loop join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import spec as S
@@ -210,6 +210,21 @@ def code_collisions(legacy_products: DataFrame, catalog: DataFrame) -> DataFrame
             .select("code", F.col("description").alias("legacy_description"), F.col("title").alias("modern_title")))
 
 
+def status_spellings(orders: DataFrame) -> DataFrame:
+    """Legacy order statuses by cleaned form (trimmed of spaces, lower case): each raw
+    spelling with its rows and the cleaned form's total rows.
+
+    Rows are counted per raw spelling first (combined on the map side, so a hot status
+    costs one partial row per task); the total per cleaned form is a window over those
+    few spelling counts.
+    """
+    per_raw = orders.groupBy(F.col("order_status").alias("spelling")).agg(F.count(F.lit(1)).alias("rows"))
+    status = F.lower(F.trim(F.col("spelling")))
+    total = F.sum("rows").over(Window.partitionBy(status))
+    return per_raw.select(status.alias("status"), "spelling", F.col("rows").cast("bigint"),
+                          total.cast("bigint").alias("status_rows"))
+
+
 def build(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     customers = unified_customers(t["legacy_customers"], t["modern_users"])
     products = unified_products(t["legacy_products"], t["modern_catalog"])
@@ -271,6 +286,10 @@ def q_legacy_order_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
                          is_clean_money("total_amount").alias("clean"))
 
 
+def q_order_status_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_spellings(_load(spark, source_dir)["legacy_orders"])
+
+
 def two_system_consolidation(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the four unified tables, check them on the written files, publish all or none."""
     tables = build(_load(spark, source_dir))
@@ -415,3 +434,10 @@ SELECT id, total_amount AS raw, {_sql_lenient('total_amount')} AS amount,
                                 '^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$') END AS clean
 FROM legacy_orders
 """
+
+ORDER_STATUS_SPELLINGS_SQL = """
+WITH r AS (SELECT order_status AS spelling, count(*) AS n FROM legacy_orders GROUP BY 1)
+SELECT lower(trim(spelling)) AS status, spelling, CAST(n AS BIGINT) AS rows,
+       CAST(sum(n) OVER (PARTITION BY lower(trim(spelling))) AS BIGINT) AS status_rows
+FROM r
+"""

@@ -14,6 +14,7 @@ CASES = [
     (q.q_near_miss_email_matches, q.NEAR_MISS_SQL),
     (q.q_product_code_collisions, q.CODE_COLLISIONS_SQL),
     (q.q_legacy_order_amounts, q.LEGACY_ORDER_AMOUNTS_SQL),
+    (q.q_order_status_spellings, q.ORDER_STATUS_SPELLINGS_SQL),
 ]
 
 
@@ -36,3 +37,12 @@ def test_whole_job_blocks_on_code_collisions(spark, sf0001, scratch_dir):
     assert [r["table_name"] for r in report] == ["unified_customers", "unified_products", "unified_orders",
                                                  "migration_issues"]
     assert len({r["published"] for r in report}) == 1
+
+
+def test_status_spellings_group_case_and_spaces(spark):
+    # Made-up statuses: one status in three spellings, another once.
+    rows = [(1, "Shipped"), (2, " shipped "), (3, "SHIPPED"), (4, "shipped"), (5, "pending")]
+    df = spark.createDataFrame(rows, "id bigint, order_status string")
+    got = {(r["status"], r["spelling"]): (r["rows"], r["status_rows"]) for r in q.status_spellings(df).collect()}
+    assert got == {("shipped", "Shipped"): (1, 4), ("shipped", " shipped "): (1, 4), ("shipped", "SHIPPED"): (1, 4),
+                   ("shipped", "shipped"): (1, 4), ("pending", "pending"): (1, 1)}
