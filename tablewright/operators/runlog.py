@@ -24,13 +24,12 @@ def steps_clean(steps: DataFrame) -> DataFrame:
     repeated rows leaves one.  Two rows that share a key but differ elsewhere would both
     stay rather than one being picked silently.
 
-    The rows are hash-partitioned by run_id before the copies are dropped: that one
-    shuffle also serves every later window and grouping by run_id, which then need no
-    exchange of their own.  A run's rows are bounded by its step budget, so no
-    partition holds more than whole runs.  Whole-row ``distinct`` plans as a hash
-    aggregate; keeping the first row per key would need a sort of every row.
+    Whole-row ``distinct`` plans as a hash aggregate that combines copies on the map
+    side, so even a row repeated across a third of the log costs one partial row per
+    task before the shuffle.  Per-run windows downstream then shuffle the deduplicated
+    rows by run_id; a run's rows are bounded by its step budget.
     """
-    return steps.repartition("run_id").distinct()
+    return steps.distinct()
 
 
 def _by_run():
