@@ -210,6 +210,25 @@ def code_collisions(legacy_products: DataFrame, catalog: DataFrame) -> DataFrame
             .select("code", F.col("description").alias("legacy_description"), F.col("title").alias("modern_title")))
 
 
+def issue_days(t: dict[str, DataFrame]) -> DataFrame:
+    """Consolidation issues per source day and issue type, to spot bad export days.
+
+    The day is the date part of the source row's own date: a legacy customer's join
+    date for ``null_email``, a transaction's creation time for ``orphaned_record``.
+    Issues are the rows of ``migration_issues``; counting needs no ids, so the rows are
+    grouped straight from the sources (partial aggregates on the map side).
+    """
+    legacy = t["legacy_customers"].filter(F.col("contact_email").isNull()).select(
+        F.substring("join_date", 1, 10).alias("issue_day"), F.lit("null_email").alias("issue_type"))
+    users = t["modern_users"].select(F.col("uuid").alias("u_uuid"))
+    orphans = (t["modern_transactions"].filter(F.col("user_uuid").isNotNull())
+               .join(users, F.col("user_uuid") == F.col("u_uuid"), "left_anti")
+               .select(F.substring("created_at", 1, 10).alias("issue_day"),
+                       F.lit("orphaned_record").alias("issue_type")))
+    return (legacy.unionByName(orphans).groupBy("issue_day", "issue_type")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("issues")))
+
+
 def status_spellings(orders: DataFrame) -> DataFrame:
     """Legacy order statuses by cleaned form (trimmed of spaces, lower case): each raw
     spelling with its rows and the cleaned form's total rows.
@@ -286,6 +305,10 @@ def q_legacy_order_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
                          is_clean_money("total_amount").alias("clean"))
 
 
+def q_consolidation_issue_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return issue_days(_load(spark, source_dir))
+
+
 def q_order_status_spellings(spark: SparkSession, source_dir: str) -> DataFrame:
     return status_spellings(_load(spark, source_dir)["legacy_orders"])
 
@@ -441,3 +464,13 @@ SELECT lower(trim(spelling)) AS status, spelling, CAST(n AS BIGINT) AS rows,
        CAST(sum(n) OVER (PARTITION BY lower(trim(spelling))) AS BIGINT) AS status_rows
 FROM r
 """
+
+ISSUE_DAYS_SQL = """
+WITH i AS (
+  SELECT substr(join_date, 1, 10) AS issue_day, 'null_email' AS issue_type FROM legacy_customers
+  WHERE contact_email IS NULL
+  UNION ALL
+  SELECT substr(created_at, 1, 10), 'orphaned_record' FROM modern_transactions t
+  WHERE t.user_uuid IS NOT NULL AND NOT EXISTS (SELECT 1 FROM modern_users u WHERE u.uuid = t.user_uuid))
+SELECT issue_day, issue_type, CAST(count(*) AS BIGINT) AS issues FROM i GROUP BY 1, 2
+"""

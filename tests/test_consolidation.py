@@ -15,6 +15,7 @@ CASES = [
     (q.q_product_code_collisions, q.CODE_COLLISIONS_SQL),
     (q.q_legacy_order_amounts, q.LEGACY_ORDER_AMOUNTS_SQL),
     (q.q_order_status_spellings, q.ORDER_STATUS_SPELLINGS_SQL),
+    (q.q_consolidation_issue_days, q.ISSUE_DAYS_SQL),
 ]
 
 
@@ -46,3 +47,11 @@ def test_status_spellings_group_case_and_spaces(spark):
     got = {(r["status"], r["spelling"]): (r["rows"], r["status_rows"]) for r in q.status_spellings(df).collect()}
     assert got == {("shipped", "Shipped"): (1, 4), ("shipped", " shipped "): (1, 4), ("shipped", "SHIPPED"): (1, 4),
                    ("shipped", "shipped"): (1, 4), ("pending", "pending"): (1, 1)}
+
+
+def test_issue_days_add_up_to_the_issue_log(spark, sf001):
+    days = q.q_consolidation_issue_days(spark, sf001)
+    log = q.q_consolidation_issues(spark, sf001)
+    by_type = {r["issue_type"]: r["n"] for r in days.groupBy("issue_type").agg({"issues": "sum"})
+               .withColumnRenamed("sum(issues)", "n").collect()}
+    assert by_type == {r["issue_type"]: r["count"] for r in log.groupBy("issue_type").count().collect()}
