@@ -123,6 +123,48 @@ def duplicate_exports(sales: DataFrame) -> DataFrame:
 
 # --- query functions -------------------------------------------------------------
 
+LATE_DAYS = 14
+# A block holds the ids of about two days of sales, within these bounds: enough rows
+# for a steady median, few enough that one block's day numbers stay small.
+MIN_BLOCK = 50
+MAX_BLOCK = 10_000
+
+
+def _dated(sales: DataFrame) -> DataFrame:
+    return (sales.select("id", "sale_date").distinct()
+            .withColumn("day", F.datediff(F.try_to_date("sale_date"), F.lit("1970-01-01").cast("date"))))
+
+
+def late_block_size(sales: DataFrame) -> int:
+    """Ids in about two days of sales, from one aggregate: 2 * rows / days spanned,
+    clamped to [MIN_BLOCK, MAX_BLOCK]."""
+    r = _dated(sales).filter(F.col("day").isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if not r["n"]:
+        return MIN_BLOCK
+    return int(min(MAX_BLOCK, max(MIN_BLOCK, (2 * r["n"]) // (r["hi"] - r["lo"] + 1))))
+
+
+def late_sale_dates(sales: DataFrame, block: int | None = None, min_days: int = LATE_DAYS) -> DataFrame:
+    """Sales whose date lies at least ``min_days`` days before the median date of their
+    block of consecutive ids, as candidates for wrong export dates.
+
+    Export ids grow with time, so a block of neighbouring ids -- by default about two
+    days of sales, see ``late_block_size`` -- spans a short stretch of dates and its
+    median resists the few late values.  Repeated exports count once.  The median is
+    exact (``median`` keeps a block's day numbers, at most MAX_BLOCK values, and merges
+    partial aggregates), and blocks are joined back on their number; no window spans
+    the whole table.  Dates that do not parse are not judged.
+    """
+    block = block or late_block_size(sales)
+    rows = _dated(sales).withColumn("block", F.floor(F.col("id") / F.lit(block)))
+    medians = rows.groupBy("block").agg(F.median("day").alias("median_day"))
+    return (rows.filter(F.col("day").isNotNull()).join(medians, "block")
+            .filter(F.col("median_day") - F.col("day") >= F.lit(min_days))
+            .select("id", "sale_date", (F.col("block") * F.lit(block)).cast("bigint").alias("block_first_id"),
+                    (F.col("median_day") - F.col("day")).alias("days_before_median")))
+
+
 def _sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, source_dir, "sales_records", S.SALES_RECORDS)
 
@@ -156,6 +198,10 @@ def sales_duplicate_exports(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicate_exports(_sales(spark, source_dir))
 
 
+def sales_late_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return late_sale_dates(_sales(spark, source_dir))
+
+
 def sales_star_migration(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the five star tables, check keys, not-null and foreign keys on the written
     files, and publish all five or none.  Returns one report row per table."""
@@ -235,3 +281,19 @@ WITH v AS (SELECT *, count(*) AS n FROM sales_records GROUP BY ALL)
 SELECT id, CAST(sum(n) AS BIGINT) AS copies, count(*) = 1 AS identical
 FROM v GROUP BY id HAVING sum(n) > 1
 """
+
+LATE_DATES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT id, sale_date, datediff('day', DATE '1970-01-01', TRY_CAST(sale_date AS DATE)) AS day
+  FROM sales_records),
+s AS (
+  SELECT CAST(least({MAX_BLOCK}, greatest({MIN_BLOCK}, coalesce(floor(2 * count(*) / (max(day) - min(day) + 1)), 0)))
+              AS BIGINT) AS block
+  FROM r WHERE day IS NOT NULL),
+b AS (SELECT r.*, CAST(floor(r.id / s.block) AS BIGINT) AS blk, s.block FROM r, s),
+m AS (SELECT blk, median(day) AS median_day FROM b GROUP BY blk)
+SELECT b.id, b.sale_date, CAST(b.blk * b.block AS BIGINT) AS block_first_id,
+       CAST(m.median_day - b.day AS DOUBLE) AS days_before_median
+FROM b JOIN m ON m.blk = b.blk
+WHERE b.day IS NOT NULL AND m.median_day - b.day >= {LATE_DAYS}
+"""
