@@ -1,7 +1,9 @@
 """Loading, describing, counting and publishing tables."""
 
 from .tables import catalog, load_table, load_tables, preview, row_counts, run_sql, source_path
-from .publish import PublishRefused, publish_and_read, publish_tables, read_published, rewrite_table
+from .publish import PublishRefused, publish_and_read, publish_tables, read_published, rewrite_table, \
+    write_table
 
 __all__ = ["catalog", "load_table", "load_tables", "preview", "row_counts", "run_sql", "source_path",
-           "PublishRefused", "publish_and_read", "publish_tables", "read_published", "rewrite_table"]
+           "PublishRefused", "publish_and_read", "publish_tables", "read_published", "rewrite_table",
+           "write_table"]

@@ -23,10 +23,13 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from ..spec import TableSpec
 
 _MANIFEST = "_published"
+# Separates the folders of one table version in a manifest entry.
+_PATH_SEP = ";"
 
 
 def new_run_tag() -> str:
@@ -95,13 +98,67 @@ def publish_and_read(spark: SparkSession, tables: Mapping[str, DataFrame], root:
     return read_published(spark, root, name)
 
 
+def _latest_paths(spark: SparkSession, root: str, name: str) -> list[str] | None:
+    """Folders of the newest published version of ``name``; None if there is none (or it
+    was retired)."""
+    try:
+        manifest = spark.read.parquet(f"{root}/{_MANIFEST}")
+    except AnalysisException:
+        return None
+    latest = (manifest.filter(F.col("table_name") == name)
+              .orderBy(F.col("published_at").desc(), F.col("run_tag").desc()).select("path").first())
+    if latest is None or latest["path"] is None:
+        return None
+    return latest["path"].split(_PATH_SEP)
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the most recently published version of table ``name`` under ``root``."""
-    manifest = spark.read.parquet(f"{root}/{_MANIFEST}").filter(F.col("table_name") == name)
-    latest = manifest.orderBy(F.col("published_at").desc(), F.col("run_tag").desc()).select("path").first()
-    if latest is None or latest["path"] is None:
+    paths = _latest_paths(spark, root, name)
+    if paths is None:
         raise FileNotFoundError(f"no published version of {name} under {root}")
-    return spark.read.parquet(latest["path"])
+    return spark.read.parquet(*paths)
+
+
+def write_table(spark: SparkSession, df: DataFrame, root: str, name: str, mode: str = "create",
+                spec: TableSpec | None = None, run_tag: str | None = None) -> DataFrame:
+    """Create, append to or overwrite table ``name`` under ``root`` from a query.
+
+    The new rows are written to their own run folder first.  A version of the table is
+    the list of its folders: ``create`` (refused if the table exists) and ``overwrite``
+    publish the new folder alone, ``append`` the current folders plus the new one, so
+    existing files are never rewritten and readers see the old or the new version.
+    With a ``spec`` the whole new version must hold its required columns and unique
+    keys.  Returns table_name, rows_written, row_count, violations, published.
+    """
+    from ..operators.quality import violation_counts
+
+    if mode not in ("create", "append", "overwrite"):
+        raise ValueError("mode must be 'create', 'append' or 'overwrite'")
+    current = _latest_paths(spark, root, name)
+    if mode == "create" and current is not None:
+        raise ValueError(f"table {name} already exists under {root}")
+    tag = run_tag or new_run_tag()
+    path = f"{root}/{name}/run-{tag}"
+    df.write.mode("overwrite").parquet(path)
+    written = spark.read.parquet(path).count()
+    paths = (current or []) + [path] if mode == "append" else [path]
+    version = spark.read.parquet(*paths)
+    if spec is None:
+        report = version.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"), "row_count", F.lit(0).cast("bigint").alias("violations"))
+    else:
+        report = violation_counts({name: version}, {name: dataclasses.replace(spec, foreign_keys=())})
+    r = report.first()  # one row: the table's counts
+    ok = r["violations"] == 0
+    if ok:
+        spark.createDataFrame([(name, _PATH_SEP.join(paths), tag, "published")],
+                              "table_name string, path string, run_tag string, state string") \
+            .withColumn("published_at", F.current_timestamp()).coalesce(1) \
+            .write.mode("append").parquet(f"{root}/{_MANIFEST}")
+    return spark.createDataFrame([(name, int(written), int(r["row_count"]), int(r["violations"]), ok)],
+                                 "table_name string, rows_written bigint, row_count bigint, violations bigint, "
+                                 "published boolean")
 
 
 def rewrite_table(spark: SparkSession, name: str, rewritten: DataFrame, spec: TableSpec | None, root: str,
