@@ -2,20 +2,20 @@
 hourly activity.
 
 The step log arrives as Parquet files, in any order, with repeated deliveries and late
-rows.  A Structured Streaming query reads new files and hands each micro-batch to
-``foreachBatch``, which
-
-1. drops repeats within the batch (rows equal in run_id and step are copies);
-2. drops keys already stored by *earlier* batches (an anti join against the stored keys,
-   pruned to ``batch_id < N``);
-3. writes the surviving rows -- and the batch's partial aggregates for run status and
-   hourly activity -- into partition ``batch_id=N`` with dynamic partition overwrite.
-
-A replayed batch after a failure recomputes exactly the same partition, so nothing is
-lost or repeated, and the streaming checkpoint lets a stopped query resume where it left
-off.  No watermark is needed: late rows are never dropped, and no per-key state is held
-in memory -- the stored table is the state.  The published views merge the partials:
-maxima, minima and sums, which do not depend on how the stream was split into batches.
+rows.  A Structured Streaming query reads new files and removes repeated (run_id, step)
+keys with streaming deduplication: the keys seen so far live in the query's state
+store, checkpointed with it, so each micro-batch is checked against all history at a
+cost proportional to the batch, not to the history.  ``foreachBatch`` then writes the
+batch's rows -- and its partial aggregates for run status and hourly activity -- into
+partition ``batch_id=N`` with dynamic partition overwrite.
+
+A replayed batch after a failure restores the state of the batch before it and
+recomputes exactly the same partition, so nothing is lost or repeated, and the
+checkpoint lets a stopped query resume where it left off.  No watermark is set: late
+rows are never dropped, so the key state grows with the number of distinct steps (a
+RocksDB state store provider keeps it on local disk rather than in executor memory).
+The published views merge the partials: maxima, minima and sums, which do not depend
+on how the stream was split into batches.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ..operators.runlog import THRESHOLD
 from ..session import output_root
@@ -60,24 +59,13 @@ class StepLogStream:
     def activity_path(self) -> str:
         return f"{self.root}/activity_parts"
 
-    def _read_stored(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
     def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         (df.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(KEY)
-        stored = self._read_stored(self.clean_path)
-        if stored is not None:
-            seen = stored.filter(F.col("batch_id") < batch_id).select(*KEY)
-            fresh = fresh.join(seen, KEY, "left_anti")
-        self._write(fresh, self.clean_path, batch_id)
+        self._write(batch, self.clean_path, batch_id)
         new_rows = self.spark.read.parquet(self.clean_path).filter(F.col("batch_id") == batch_id).drop("batch_id")
         self._write(self._status_parts(new_rows), self.status_path, batch_id)
         self._write(self._activity_parts(new_rows), self.activity_path, batch_id)
@@ -105,7 +93,7 @@ class StepLogStream:
         reader = self.spark.readStream.schema(STEPS.struct_type()).option("pathGlobFilter", self.file_glob)
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        query = (reader.parquet(self.source_dir).writeStream
+        query = (reader.parquet(self.source_dir).dropDuplicates(KEY).writeStream
                  .foreachBatch(self._process)
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True)
