@@ -73,6 +73,20 @@ def check_unique(df: DataFrame, key: Sequence[str], table_name: str) -> DataFram
                       F.col("copies").cast("bigint"))
 
 
+def orphan_values(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    """Distinct non-NULL values of ``child.column`` that no ``parent.parent_column`` holds,
+    as one column ``__orphan``.
+
+    The child's values are made distinct before the anti join, combining on the map side,
+    so a value held by a third of the child rows costs one row per task in the shuffle;
+    the (usually small) result is then matched back to rows by a join that adaptive
+    execution can broadcast.
+    """
+    values = child.select(F.col(column).alias("__orphan")).filter(F.col("__orphan").isNotNull()).distinct()
+    keys = parent.select(F.col(parent_column).alias("__pk")).distinct()
+    return values.join(keys, F.col("__orphan") == F.col("__pk"), "left_anti")
+
+
 def check_foreign_keys(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec]) -> DataFrame:
     """Rows breaking a declared foreign key: non-NULL values with no parent row.
 
@@ -88,9 +102,8 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], specs: Mapping[str, Tabl
         for fk in spec.foreign_keys:
             if fk.parent not in tables:
                 continue
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias("__pk")).distinct()
-            orphans = (child.filter(F.col(fk.column).isNotNull())
-                       .join(parent, F.col(fk.column) == F.col("__pk"), "left_anti"))
+            bad = orphan_values(child, fk.column, tables[fk.parent], fk.parent_column)
+            orphans = child.join(bad, F.col(fk.column) == F.col("__orphan"), "left_semi")
             parts.append(orphans.select(F.lit(name).alias("child_table"), F.lit(fk.column).alias("fk_column"),
                                         F.col(first).cast("string").alias("child_id"),
                                         F.col(fk.column).cast("string").alias("value")))
@@ -178,10 +191,10 @@ def violation_counts(tables: Mapping[str, DataFrame], specs: Mapping[str, TableS
             checked = checked.join(dups, cond, "left")
             flags.append(F.coalesce(F.col(f"__dup{i}"), F.lit(False)))
         for j, fk in enumerate(spec.foreign_keys):
-            parent = tables[fk.parent].select(F.col(fk.parent_column).alias(f"__fk{j}")).distinct() \
-                .withColumn(f"__hit{j}", F.lit(True))
-            checked = checked.join(parent, F.col(fk.column) == F.col(f"__fk{j}"), "left")
-            flags.append(F.col(fk.column).isNotNull() & F.col(f"__hit{j}").isNull())
+            bad = (orphan_values(df, fk.column, tables[fk.parent], fk.parent_column)
+                   .select(F.col("__orphan").alias(f"__fk{j}"), F.lit(True).alias(f"__orphan{j}")))
+            checked = checked.join(bad, F.col(fk.column) == F.col(f"__fk{j}"), "left")
+            flags.append(F.coalesce(F.col(f"__orphan{j}"), F.lit(False)))
         for f in flags:
             bad = bad | f
         parts.append(checked.agg(F.count(F.lit(1)).cast("bigint").alias("row_count"),
