@@ -191,9 +191,9 @@ def violation_counts(tables: Mapping[str, DataFrame], specs: Mapping[str, TableS
             checked = checked.join(dups, cond, "left")
             flags.append(F.coalesce(F.col(f"__dup{i}"), F.lit(False)))
         for j, fk in enumerate(spec.foreign_keys):
-            bad = (orphan_values(df, fk.column, tables[fk.parent], fk.parent_column)
-                   .select(F.col("__orphan").alias(f"__fk{j}"), F.lit(True).alias(f"__orphan{j}")))
-            checked = checked.join(bad, F.col(fk.column) == F.col(f"__fk{j}"), "left")
+            orphans = (orphan_values(df, fk.column, tables[fk.parent], fk.parent_column)
+                       .select(F.col("__orphan").alias(f"__fk{j}"), F.lit(True).alias(f"__orphan{j}")))
+            checked = checked.join(orphans, F.col(fk.column) == F.col(f"__fk{j}"), "left")
             flags.append(F.coalesce(F.col(f"__orphan{j}"), F.lit(False)))
         for f in flags:
             bad = bad | f
