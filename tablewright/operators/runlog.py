@@ -200,16 +200,24 @@ def trim_history(turns: DataFrame, pairs: int = 4) -> DataFrame:
     """Keep system turns, the current (largest) turn and the 2*pairs largest earlier turns.
 
     Works on distinct (conv_id, turn) numbers -- not on the text -- to choose the kept
-    turn numbers, then joins them back to the rows.
+    turn numbers, then joins them back to the rows.  The 2*pairs+1 largest non-system
+    turn numbers per conversation (the current turn may be one of them) are picked with
+    a ranking window capped at that size, which Spark also applies on the map side of
+    the shuffle by conv_id: a conversation holding a third of all turns sends at most
+    2*pairs+1 numbers per task, not all of them.
     """
     rows = turns.filter(F.col("turn").isNotNull())
     current = rows.groupBy("conv_id").agg(F.max("turn").alias("current"))
-    earlier = (rows.filter(F.col("role").isNull() | (F.col("role") != "system"))
-               .select("conv_id", "turn").distinct()
-               .join(current, "conv_id")
-               .filter(F.col("turn") < F.col("current")))
-    ranked = earlier.withColumn("r", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.col("turn").desc())))
-    kept_turns = (ranked.filter(F.col("r") <= 2 * pairs).select("conv_id", "turn")
+    newest_first = Window.partitionBy("conv_id").orderBy(F.col("turn").desc())
+    candidates = (rows.filter(F.col("role").isNull() | (F.col("role") != "system"))
+                  .select("conv_id", "turn").distinct()
+                  .withColumn("r", F.row_number().over(newest_first))
+                  .filter(F.col("r") <= 2 * pairs + 1))
+    earlier = (candidates.join(current, "conv_id")
+               .filter(F.col("turn") < F.col("current"))
+               .withColumn("r", F.row_number().over(newest_first))
+               .filter(F.col("r") <= 2 * pairs))
+    kept_turns = (earlier.select("conv_id", "turn")
                   .unionByName(current.select("conv_id", F.col("current").alias("turn")))
                   .withColumn("keep", F.lit(True)))
     joined = rows.join(kept_turns, ["conv_id", "turn"], "left")
