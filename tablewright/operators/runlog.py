@@ -1,14 +1,14 @@
 """Analytics over logs of migration runs: one ``runs`` row per run, one ``steps`` row per
 logged step (possibly repeated, possibly late).
 
-Per-run sequences (deltas, ends, streaks) are windows partitioned by run_id and ordered
-by step; a run's steps are bounded by its step budget, so each window partition is
-small, and all windows over the same partitioning share one shuffle and sort.
+Per-run sequences (deltas, ends, kept prefixes) are computed over blocks of consecutive
+step numbers, so no task has to hold a whole run, however long it is; see the block
+helpers below.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.actions import with_action
@@ -36,61 +36,112 @@ def _by_run():
     return Window.partitionBy("run_id").orderBy("step")
 
 
-def step_deltas(steps: DataFrame, runs: DataFrame) -> DataFrame:
+# --- per-run sequences in step blocks ------------------------------------------
+#
+# A window partitioned by run_id alone sorts a whole run in one task, so a run holding a
+# third of the log would stall its stage.  The sequences below are computed over blocks
+# of 2**block_bits consecutive step numbers instead:
+#
+# * rows are shuffled once, on (run_id, block), so a long run spreads over many tasks;
+# * what a block needs from the rest of its run (the score before it, the run's first
+#   ending step) comes from a per-block summary -- a partial aggregate, one row per
+#   block -- through small windows over the summaries of each run;
+# * the run's own columns (initial score, budget) are joined to the distinct blocks,
+#   not to the rows, so no join is keyed by run_id alone on the step side.
+#
+# Runs shorter than a block are a single block, and the plan is then the plain
+# per-run window with one extra aggregate over the step rows.
+
+_BLK = "__block"
+BLOCK_BITS = 12
+
+
+def _blocks(steps: DataFrame, runs: DataFrame, block_bits: int) -> tuple[DataFrame, DataFrame]:
+    """(rows, blocks): step rows tagged with their block, and one row per (run_id, block)
+    with the run's initial_score and max_steps (NULL, and known = false, for runs that
+    are not in ``runs``)."""
+    # The explicit repartition fixes the layout every later step relies on: without it a
+    # window on (run_id, block) may accept rows partitioned by run_id alone.
+    rows = steps.withColumn(_BLK, F.shiftright(F.col("step"), block_bits)).repartition("run_id", _BLK)
+    blocks = (rows.select("run_id", _BLK).distinct()
+              .join(runs.select("run_id", "initial_score", "max_steps", F.lit(True).alias("known")), "run_id", "left")
+              .withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
+    return rows, blocks
+
+
+def _end_reason(threshold: float) -> Column:
+    return (F.when(F.col("submit_final"), "submit").when(F.col("step") >= F.col("max_steps"), "budget")
+            .when(F.col("score") >= F.lit(threshold), "threshold"))
+
+
+def _with_deltas(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """``rows`` joined to their block, with ``delta``: score minus the previous step's score
+    in the run, or minus initial_score for the run's first step.
+
+    The previous step of a block's first row is the last step of the nearest earlier
+    block of the run, carried over by a lag over the block summaries.
+    """
+    last = rows.groupBy("run_id", _BLK).agg(F.max_by("score", "step").alias("last_score"))
+    carried = F.lag(F.struct("last_score")).over(Window.partitionBy("run_id").orderBy(_BLK))
+    before = (blocks.join(last, ["run_id", _BLK])
+              .withColumn("before", F.when(carried.isNull(), F.col("initial_score"))
+                          .otherwise(carried["last_score"])))
+    w = Window.partitionBy("run_id", _BLK).orderBy("step")
+    delta = F.col("score") - F.when(F.row_number().over(w) == 1, F.col("before")).otherwise(F.lag("score").over(w))
+    return rows.join(before.drop("last_score"), ["run_id", _BLK]).withColumn("delta", delta)
+
+
+def _with_end(rows: DataFrame, threshold: float) -> DataFrame:
+    """Rows (already joined to their block) with ``end_reason`` of the row and
+    ``end_step``, the run's first ending step (NULL when the run has none)."""
+    tagged = rows.withColumn("end_reason", _end_reason(threshold))
+    per_block = tagged.groupBy("run_id", _BLK).agg(
+        F.min(F.when(F.col("end_reason").isNotNull(), F.col("step"))).alias("block_end"))
+    run_end_step = F.min("block_end").over(Window.partitionBy("run_id"))
+    ends = per_block.select("run_id", _BLK, run_end_step.alias("end_step"))
+    return tagged.join(ends, ["run_id", _BLK])
+
+
+def step_deltas(steps: DataFrame, runs: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Score change against the previous step; the first step against the run's initial score."""
-    init = runs.select("run_id", "initial_score")
-    w = _by_run()
-    prev = F.lag("score").over(w)
-    first = F.row_number().over(w) == 1
-    return (steps.join(init, "run_id", "left")
-            .select("run_id", "step", "score",
-                    F.when(first, F.col("score") - F.col("initial_score"))
-                    .otherwise(F.col("score") - prev).alias("delta")))
-
-
-def _ending(steps: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
-    """Steps of known runs with their end reason (NULL when the step does not end the run)."""
-    budget = runs.select("run_id", "max_steps")
-    reason = (F.when(F.col("submit_final"), "submit").when(F.col("step") >= F.col("max_steps"), "budget")
-              .when(F.col("score") >= F.lit(threshold), "threshold"))
-    return steps.join(budget, "run_id", "inner").withColumn("end_reason", reason)
+    rows, blocks = _blocks(steps.select("run_id", "step", "score"), runs, block_bits)
+    return _with_deltas(rows, blocks).select("run_id", "step", "score", "delta")
 
 
-def run_end(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def run_end(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD,
+            block_bits: int = BLOCK_BITS) -> DataFrame:
     """Per run: first ending step and why, or 'open' / 'no_steps', and steps logged after it."""
-    s = _ending(steps, runs, threshold)
-    all_run = Window.partitionBy("run_id")
-    first_end = F.min(F.when(F.col("end_reason").isNotNull(), F.struct("step", "end_reason"))).over(all_run)
-    per_run = (s.withColumn("e", first_end)
-               .groupBy("run_id")
-               .agg(F.first("e").alias("e"),
-                    F.count_if(F.col("step") > F.col("e.step")).alias("steps_after")))
+    rows, blocks = _blocks(steps.select("run_id", "step", "score", "submit_final"), runs, block_bits)
+    known = rows.join(blocks.filter("known"), ["run_id", _BLK])
+    ended = _with_end(known, threshold)
+    per_run = ended.groupBy("run_id").agg(
+        F.min("end_step").alias("end_step"),
+        F.min(F.when(F.col("step") == F.col("end_step"), F.col("end_reason"))).alias("reason"),
+        F.count_if(F.col("step") > F.col("end_step")).alias("steps_after"))
     return (runs.select("run_id").join(per_run, "run_id", "left")
-            .select("run_id", F.col("e.step").alias("end_step"),
-                    F.when(F.col("e").isNotNull(), F.col("e.end_reason"))
+            .select("run_id", F.col("end_step").cast("bigint").alias("end_step"),
+                    F.when(F.col("end_step").isNotNull(), F.col("reason"))
                     .when(F.col("steps_after").isNotNull(), "open").otherwise("no_steps").alias("end_reason"),
                     F.coalesce(F.col("steps_after"), F.lit(0)).cast("bigint").alias("steps_after")))
 
 
+def _kept(rows: DataFrame, blocks: DataFrame, threshold: float) -> DataFrame:
+    """Rows of known runs up to and including the run's end (all rows of an open run),
+    with their delta and end_reason."""
+    known = blocks.filter("known")
+    ended = _with_end(_with_deltas(rows, known), threshold)
+    return ended.filter(F.col("end_step").isNull() | (F.col("step") <= F.col("end_step")))
+
+
 def run_summaries(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD,
-                  success: float = SUCCESS) -> DataFrame:
+                  success: float = SUCCESS, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Per run: steps taken up to the end, final score, ordered deltas and success.
 
-    One pass per run: the lag for deltas, the end reason and the first ending step are
-    window expressions over the same run_id partitioning.  The list of deltas holds at
-    most one entry per kept step, and kept steps end at the first step reaching the
-    run's budget, so its length is bounded by max_steps.
+    The list of deltas holds one entry per kept step, and kept steps stop at the first
+    step reaching the run's budget, so its length is bounded by max_steps.
     """
-    r = runs.select("run_id", "initial_score", "max_steps")
-    s = steps.join(r, "run_id")
-    w = _by_run()
-    delta = F.when(F.row_number().over(w) == 1, F.col("score") - F.col("initial_score")) \
-        .otherwise(F.col("score") - F.lag("score").over(w))
-    reason = (F.when(F.col("submit_final"), "submit").when(F.col("step") >= F.col("max_steps"), "budget")
-              .when(F.col("score") >= F.lit(threshold), "threshold"))
-    s = s.select("run_id", "step", "score", delta.alias("delta"), reason.alias("end_reason"))
-    end_step = F.min(F.when(F.col("end_reason").isNotNull(), F.col("step"))).over(Window.partitionBy("run_id"))
-    kept = s.withColumn("end_step", end_step).filter(F.col("end_step").isNull() | (F.col("step") <= F.col("end_step")))
+    rows, blocks = _blocks(steps.select("run_id", "step", "score", "submit_final"), runs, block_bits)
+    kept = _kept(rows, blocks, threshold)
     per_run = kept.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("steps_taken"),
         F.max_by("score", "step").alias("final_score"),
@@ -152,28 +203,21 @@ def failure_streaks(acts: DataFrame, runs: DataFrame, limit: int = STREAK_LIMIT)
                     "limit_step", F.col("limit_step").isNotNull().alias("hit_limit")))
 
 
-def trajectories(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def trajectories(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD,
+                 block_bits: int = BLOCK_BITS) -> DataFrame:
     """Per run: its end reason and the ordered path of (step, label, delta) up to its end.
 
-    One shuffle by run_id serves the lag, the end search and the grouping; the path of a
-    run holds at most one entry per kept step, so it is bounded by the run's budget.
-    Runs without steps get an empty path and end reason 'no_steps'.
+    The path of a run holds one entry per kept step, so it is bounded by the run's
+    budget.  Runs without steps get an empty path and end reason 'no_steps'.
     """
-    r = runs.select("run_id", "initial_score", "max_steps")
-    parsed = with_action(steps.join(r, "run_id").select("run_id", "step", "score", "submit_final", "raw_response",
-                                                        "initial_score", "max_steps"))
+    parsed = with_action(steps.select("run_id", "step", "score", "submit_final", "raw_response"))
     label = F.when(F.col("status") == "ok", statement_label(F.col("sql_command"))).otherwise("unparsed")
-    w = _by_run()
-    delta = F.when(F.row_number().over(w) == 1, F.col("score") - F.col("initial_score")) \
-        .otherwise(F.col("score") - F.lag("score").over(w))
-    reason = (F.when(F.col("submit_final"), "submit").when(F.col("step") >= F.col("max_steps"), "budget")
-              .when(F.col("score") >= F.lit(threshold), "threshold"))
-    s = parsed.select("run_id", "step", label.alias("label"), delta.alias("delta"), reason.alias("reason"))
-    end_step = F.min(F.when(F.col("reason").isNotNull(), F.col("step"))).over(Window.partitionBy("run_id"))
-    kept = s.withColumn("end_step", end_step).filter(F.col("end_step").isNull() | (F.col("step") <= F.col("end_step")))
+    rows, blocks = _blocks(parsed.select("run_id", "step", "score", "submit_final", label.alias("label")),
+                           runs, block_bits)
+    kept = _kept(rows, blocks, threshold)
     per_run = kept.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct("step", "label", "delta"))).alias("path"),
-        F.max(F.when(F.col("step") == F.col("end_step"), F.col("reason"))).alias("reason"))
+        F.max(F.when(F.col("step") == F.col("end_step"), F.col("end_reason"))).alias("reason"))
     empty = F.array().cast("array<struct<step:bigint,label:string,delta:double>>")
     return (runs.select("run_id", "model", "task").join(per_run, "run_id", "left")
             .select("run_id", "model", "task",
