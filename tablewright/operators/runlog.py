@@ -32,10 +32,6 @@ def steps_clean(steps: DataFrame) -> DataFrame:
     return steps.distinct()
 
 
-def _by_run():
-    return Window.partitionBy("run_id").orderBy("step")
-
-
 # --- per-run sequences in step blocks ------------------------------------------
 #
 # A window partitioned by run_id alone sorts a whole run in one task, so a run holding a
@@ -184,18 +180,35 @@ def error_classes(steps: DataFrame) -> DataFrame:
     return steps.filter(F.col("error").isNotNull()).select("run_id", "step", error_class(F.col("error")).alias("error_class"))
 
 
-def failure_streaks(acts: DataFrame, runs: DataFrame, limit: int = STREAK_LIMIT) -> DataFrame:
+def failure_streaks(acts: DataFrame, runs: DataFrame, limit: int = STREAK_LIMIT,
+                    block_bits: int = BLOCK_BITS) -> DataFrame:
     """Longest run of consecutive 'unparsed' steps, and the step where a streak reaches ``limit``.
 
-    Gaps and islands: the number of failures so far, minus that number at the latest
-    success, is the current streak length.
+    Gaps and islands over step blocks.  Within a block, the failures so far minus that
+    number at the latest success is the current streak; before the block's first
+    success, the streak carried in from earlier blocks is added.  The carried streak
+    comes from per-block summaries: the failures after each block's last success (all
+    of its failures when it has none), summed from the latest earlier block with a
+    success.
     """
-    w = _by_run().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fail = (F.col("status") == "unparsed").cast("int")
-    fails_so_far = F.sum(fail).over(w)
-    s = acts.withColumn("f", fail).withColumn("fc", fails_so_far)
-    at_success = F.max(F.when(F.col("f") == 0, F.col("fc"))).over(w)
-    s = s.withColumn("streak", F.when(F.col("f") == 1, F.col("fc") - F.coalesce(at_success, F.lit(0))).otherwise(0))
+    rows = (acts.select("run_id", "step", (F.col("status") == "unparsed").cast("int").alias("f"))
+            .withColumn(_BLK, F.shiftright(F.col("step"), block_bits)).repartition("run_id", _BLK))
+    in_block = Window.partitionBy("run_id", _BLK).orderBy("step")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("fc", F.sum("f").over(so_far))
+    rows = rows.withColumn("at_success", F.max(F.when(F.col("f") == 0, F.col("fc"))).over(so_far))
+    summary = rows.groupBy("run_id", _BLK).agg(
+        (F.sum("f") - F.coalesce(F.max(F.when(F.col("f") == 0, F.col("fc"))), F.lit(0))).alias("trailing"),
+        F.bool_or(F.col("f") == 0).alias("has_success"))
+    earlier = Window.partitionBy("run_id").orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
+    cum_before = F.coalesce(F.sum("trailing").over(earlier), F.lit(0))
+    summary = summary.withColumn("cum_before", cum_before)
+    carry = F.col("cum_before") - F.coalesce(
+        F.max(F.when(F.col("has_success"), F.col("cum_before"))).over(earlier), F.lit(0))
+    carried = summary.select("run_id", _BLK, carry.alias("carry"))
+    streak = F.when(F.col("f") == 1, F.when(F.col("at_success").isNull(), F.col("carry") + F.col("fc"))
+                    .otherwise(F.col("fc") - F.col("at_success"))).otherwise(0)
+    s = rows.join(carried, ["run_id", _BLK]).withColumn("streak", streak)
     per_run = s.groupBy("run_id").agg(F.max("streak").alias("longest"),
                                       F.min(F.when(F.col("streak") == limit, F.col("step"))).alias("limit_step"))
     return (runs.select("run_id").join(per_run, "run_id", "left")
