@@ -6,7 +6,8 @@ A global ``row_number()`` moves every row into one task, and
 
 * Up to ``single_task_rows`` rows, a global ``row_number`` is used: one task sorts a
   bounded, counted number of rows.
-* Above it, rows are range-partitioned on the sort key into about
+* Above it, rows are range-partitioned on the sort key (then a row position, so
+  copies tying on the whole key can still be split) into about
   ``n / rows_per_task`` partitions (Spark samples the key to pick boundaries), sorted
   within each partition and numbered locally.  The numbered rows are checkpointed to
   the shared checkpoint folder, so the per-partition counts and the final rows come
@@ -32,6 +33,7 @@ SORT_KEY = "__sort_key"
 _LOCAL = "__local_pos"
 _PART = "__part"
 _OFFSET = "__offset"
+_TIE = "__tie"
 _INDEX_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
@@ -76,8 +78,14 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column | str | NullsLast], id_c
 
     checkpoint_dir(keyed.sparkSession)
     parts = max(1, math.ceil(n / rows_per_task))
-    ranked = (keyed.repartitionByRange(parts, F.col(SORT_KEY).asc())
-              .sortWithinPartitions(F.col(SORT_KEY).asc())
+    # Rows tying on the whole order are interchangeable copies; a row position as the
+    # last range key lets the range partitioner split a run of them that would
+    # otherwise land in one partition, whatever its size.
+    tie = F.monotonically_increasing_id()
+    ranked = (keyed.withColumn(_TIE, tie)
+              .repartitionByRange(parts, F.col(SORT_KEY).asc(), F.col(_TIE).asc())
+              .sortWithinPartitions(F.col(SORT_KEY).asc(), F.col(_TIE).asc())
+              .drop(_TIE)
               .withColumn(_LOCAL, F.monotonically_increasing_id())
               .checkpoint(eager=True))
     keyed.unpersist()

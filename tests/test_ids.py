@@ -39,3 +39,14 @@ def test_ids_start_where_asked(spark):
     df = spark.createDataFrame([(3,), (1,), (2,)], "k bigint")
     out = assign_ids(df, ["k"], start=10, single_task_rows=1, rows_per_task=1)
     assert sorted((r["id"], r["k"]) for r in out.collect()) == [(10, 1), (11, 2), (12, 3)]
+
+
+def test_ids_over_many_whole_row_copies(spark):
+    # Made-up rows: one whole row repeated 150 times next to a few distinct rows, on the
+    # range-partitioned path with small partitions, so the copies must be split.
+    rows = [("same", 1, "c")] * 150 + [(f"k{i}", i, "d") for i in range(30)]
+    df = spark.createDataFrame(rows, "a string, b bigint, c string").repartition(4)
+    out = assign_ids(df, ["a", "b", "c"], single_task_rows=10, rows_per_task=20).collect()
+    assert sorted(r["id"] for r in out) == list(range(1, len(rows) + 1))
+    ordered = [(r["a"], r["b"], r["c"]) for r in sorted(out, key=lambda r: r["id"])]
+    assert ordered == sorted(rows)
