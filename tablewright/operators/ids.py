@@ -5,7 +5,7 @@ A global ``row_number()`` moves every row into one task, and
 ``assign_ids`` counts the input first:
 
 * Up to ``single_task_rows`` rows, a global ``row_number`` is used: one task sorts a
-  bounded, counted number of rows, and the numbered rows are checkpointed.
+  bounded, counted number of rows.
 * Above it, rows are range-partitioned on the sort key (then a row position, so
   copies tying on the whole key can still be split) into about
   ``n / rows_per_task`` partitions (Spark samples the key to pick boundaries), sorted
@@ -66,20 +66,20 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column | str | NullsLast], id_c
     """Return ``df`` with ``id_col`` = start, start+1, ... following ``order_by`` ascending.
 
     NULLs sort first unless the key is wrapped in ``nulls_last``.  The id column is put
-    first.  Triggers one count job and a checkpoint; the input is cached only between
-    the two and released before returning, so no cached data outlives the call.
+    first.  Triggers one count job, and for large inputs a checkpoint, after which the
+    cached input is released.
     """
     keyed = df.withColumn(SORT_KEY, F.struct(*_sort_fields(order_by))).persist()
     n = keyed.count()
     out_cols = [F.col(id_col)] + [F.col(c) for c in df.columns if c != id_col]
-    checkpoint_dir(keyed.sparkSession)
     if n <= single_task_rows:
+        # The cached input stays cached for the returned plan; it holds at most
+        # single_task_rows rows and is evicted like any cached block under pressure.
         w = Window.orderBy(F.col(SORT_KEY).asc())
-        numbered = (keyed.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
-                    .select(*out_cols).checkpoint(eager=True))
-        keyed.unpersist()
-        return numbered
+        numbered = keyed.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
+        return numbered.select(*out_cols)
 
+    checkpoint_dir(keyed.sparkSession)
     parts = max(1, math.ceil(n / rows_per_task))
     # Rows tying on the whole order are interchangeable copies; a row position as the
     # last range key lets the range partitioner split a run of them that would

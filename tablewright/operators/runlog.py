@@ -54,12 +54,12 @@ BLOCK_BITS = 12
 
 def _blocks(steps: DataFrame, runs: DataFrame, block_bits: int) -> tuple[DataFrame, DataFrame]:
     """(rows, blocks): step rows tagged with their block, and one row per (run_id, block)
-    with the run's initial_score and max_steps (NULL, and known = false, for runs that
-    are not in ``runs``)."""
+    with the score of its last step and the run's initial_score and max_steps (NULL, and
+    known = false, for runs that are not in ``runs``)."""
     # The explicit repartition fixes the layout every later step relies on: without it a
     # window on (run_id, block) may accept rows partitioned by run_id alone.
     rows = steps.withColumn(_BLK, F.shiftright(F.col("step"), block_bits)).repartition("run_id", _BLK)
-    blocks = (rows.select("run_id", _BLK).distinct()
+    blocks = (rows.groupBy("run_id", _BLK).agg(F.max_by("score", "step").alias("last_score"))
               .join(runs.select("run_id", "initial_score", "max_steps", F.lit(True).alias("known")), "run_id", "left")
               .withColumn("known", F.coalesce(F.col("known"), F.lit(False))))
     return rows, blocks
@@ -77,11 +77,9 @@ def _with_deltas(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     The previous step of a block's first row is the last step of the nearest earlier
     block of the run, carried over by a lag over the block summaries.
     """
-    last = rows.groupBy("run_id", _BLK).agg(F.max_by("score", "step").alias("last_score"))
     carried = F.lag(F.struct("last_score")).over(Window.partitionBy("run_id").orderBy(_BLK))
-    before = (blocks.join(last, ["run_id", _BLK])
-              .withColumn("before", F.when(carried.isNull(), F.col("initial_score"))
-                          .otherwise(carried["last_score"])))
+    before = blocks.withColumn("before", F.when(carried.isNull(), F.col("initial_score"))
+                               .otherwise(carried["last_score"]))
     w = Window.partitionBy("run_id", _BLK).orderBy("step")
     delta = F.col("score") - F.when(F.row_number().over(w) == 1, F.col("before")).otherwise(F.lag("score").over(w))
     return rows.join(before.drop("last_score"), ["run_id", _BLK]).withColumn("delta", delta)
