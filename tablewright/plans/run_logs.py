@@ -79,6 +79,19 @@ def model_step_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.step_efficiency(run_summaries(spark, source_dir), _runs(spark, source_dir))
 
 
+def run_end_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per model and task: how many runs end by submitting, by using up the step budget,
+    by reaching the score threshold, stay open or have no steps, with each reason's
+    share of the (model, task) runs.  Shows whether a model stops on its own or is cut
+    off.  The run ends are one row per run; the shares are a window over the small
+    (model, task, reason) counts."""
+    ends = run_end(spark, source_dir).join(_runs(spark, source_dir).select("run_id", "model", "task"), "run_id")
+    counts = ends.groupBy("model", "task", "end_reason").agg(F.count(F.lit(1)).alias("runs"))
+    total = F.sum("runs").over(Window.partitionBy("model", "task"))
+    return counts.select("model", "task", "end_reason", F.col("runs").cast("bigint"),
+                         (F.col("runs") / total).alias("share"))
+
+
 def statement_mix_by_task(spark: SparkSession, source_dir: str) -> DataFrame:
     """Statements per task and label, with each label's share of the task's statements.
 
@@ -224,3 +237,12 @@ kept AS (SELECT conv_id, turn FROM top UNION SELECT conv_id, current FROM cur)
 SELECT r.conv_id, r.turn, r.role, r.text FROM rows r
 WHERE r.role = 'system' OR EXISTS (SELECT 1 FROM kept k WHERE k.conv_id = r.conv_id AND k.turn = r.turn)
 """
+
+RUN_END_MIX_SQL = f"""
+WITH en AS ({RUN_END_SQL}),
+c AS (SELECT r.model, r.task, en.end_reason, count(*) AS runs FROM en JOIN runs r ON r.run_id = en.run_id
+      GROUP BY r.model, r.task, en.end_reason)
+SELECT model, task, end_reason, CAST(runs AS BIGINT) AS runs,
+       runs / sum(runs) OVER (PARTITION BY model, task) AS share
+FROM c
+"""
