@@ -10,8 +10,17 @@ from ..operators import runlog as L
 from ..sources import load_table
 
 
-def _steps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.steps_clean(load_table(spark, source_dir, "steps"))
+def _steps(spark: SparkSession, source_dir: str, *cols: str) -> DataFrame:
+    """Clean steps; with ``cols``, only run_id, step and those columns.
+
+    Rows sharing (run_id, step) are copies, so removing repeats after the projection
+    leaves the same rows as removing them before it -- and the scan then reads only the
+    named columns, not the long response text, which most reports never look at.
+    """
+    steps = load_table(spark, source_dir, "steps")
+    if cols:
+        steps = steps.select("run_id", "step", *cols)
+    return L.steps_clean(steps)
 
 
 def _runs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,15 +39,15 @@ def write_steps_clean(spark: SparkSession, source_dir: str, out_path: str) -> Da
 
 
 def step_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.step_deltas(_steps(spark, source_dir), _runs(spark, source_dir))
+    return L.step_deltas(_steps(spark, source_dir, "score"), _runs(spark, source_dir))
 
 
 def run_end(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.run_end(_steps(spark, source_dir), _runs(spark, source_dir))
+    return L.run_end(_steps(spark, source_dir, "score", "submit_final"), _runs(spark, source_dir))
 
 
 def run_summaries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.run_summaries(_steps(spark, source_dir), _runs(spark, source_dir))
+    return L.run_summaries(_steps(spark, source_dir, "score", "submit_final"), _runs(spark, source_dir))
 
 
 def model_task_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,7 +59,7 @@ def model_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def action_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.actions(_steps(spark, source_dir))
+    return L.actions(_steps(spark, source_dir, "raw_response"))
 
 
 def statement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,7 +67,7 @@ def statement_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def error_classes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.error_classes(_steps(spark, source_dir))
+    return L.error_classes(_steps(spark, source_dir, "error"))
 
 
 def parse_failure_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +80,8 @@ def history_trim(spark: SparkSession, source_dir: str, pairs: int = 1) -> DataFr
 
 def run_trajectories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each run's ordered path of (step, statement label, score change) up to its end."""
-    return L.trajectories(_steps(spark, source_dir), _runs(spark, source_dir))
+    return L.trajectories(_steps(spark, source_dir, "score", "submit_final", "raw_response"),
+                          _runs(spark, source_dir))
 
 
 def model_step_efficiency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,7 +121,7 @@ def error_mix_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
     NULL class, and the total is a window over the small (model, class) counts.
     """
     runs = _runs(spark, source_dir).select("run_id", "model")
-    steps = _steps(spark, source_dir).join(runs, "run_id")
+    steps = _steps(spark, source_dir, "error").join(runs, "run_id")
     cls = F.when(F.col("error").isNotNull(), error_class(F.col("error")))
     counts = steps.groupBy("model", cls.alias("error_class")).agg(F.count(F.lit(1)).alias("errors"))
     total = F.sum("errors").over(Window.partitionBy("model"))
@@ -131,7 +141,7 @@ def step_latency_quantiles(spark: SparkSession, source_dir: str, accuracy: int =
     ``percentile_approx`` keeps a mergeable sketch per model (partial aggregation), with
     rank error at most 1/accuracy of the count, and returns actual values.
     """
-    steps = _steps(spark, source_dir).join(_runs(spark, source_dir).select("run_id", "model"), "run_id")
+    steps = _steps(spark, source_dir, "execution_ms").join(_runs(spark, source_dir).select("run_id", "model"), "run_id")
     q = F.percentile_approx("execution_ms", [0.5, 0.9, 0.99], accuracy)
     return (steps.groupBy("model").agg(F.count(F.lit(1)).cast("bigint").alias("steps"), q.alias("q"))
             .select("model", "steps", F.col("q")[0].cast("bigint").alias("p50"),
