@@ -44,13 +44,16 @@ def unified_customers(legacy: DataFrame, modern: DataFrame) -> DataFrame:
         F.col("email_address").alias("m_email"), F.col("subscription_tier").alias("m_tier"),
         F.col("created_at").alias("m_created"))
     legacy_null = lg.filter(F.col("l_email").isNull())
-    joined = (lg.filter(F.col("l_email").isNotNull()).withColumn("in_l", F.lit(True))
-              .join(md.filter(F.col("m_email").isNotNull()).withColumn("in_m", F.lit(True)),
-                    F.col("l_email") == F.col("m_email"), "full"))
-    in_l = F.col("in_l").isNotNull()
-    in_m = F.col("in_m").isNotNull()
+    lk = lg.filter(F.col("l_email").isNotNull())
+    mk = md.filter(F.col("m_email").isNotNull())
+    # An inner join for the pairs plus two anti joins against distinct emails, rather
+    # than one full outer join: adaptive execution can split a skewed partition of an
+    # inner or anti join but not of a full outer one, and a mailbox shared by many
+    # customers on both sides yields all of their pairs.
+    both = lk.join(mk, F.col("l_email") == F.col("m_email"), "inner")
+    legacy_only = lk.join(mk.select("m_email").distinct(), F.col("l_email") == F.col("m_email"), "left_anti")
+    modern_only = mk.join(lk.select("l_email").distinct(), F.col("m_email") == F.col("l_email"), "left_anti")
     tier = map_codes("m_tier", TIER_LABELS, "free")
-    branch = F.when(in_l & in_m, 2).when(in_l, 0).otherwise(1)
 
     def legacy_side(df: DataFrame, src_branch) -> DataFrame:
         return df.select(
@@ -61,15 +64,15 @@ def unified_customers(legacy: DataFrame, modern: DataFrame) -> DataFrame:
             F.lit("legacy").alias("source"), F.col("l_created").alias("created_at"),
             F.lit(src_branch).alias("branch"))
 
-    rows = joined.select(
-        F.col("legacy_id"), F.col("modern_uuid"),
-        F.when(in_l, F.col("l_name")).otherwise(F.col("m_name")).alias("name"),
-        F.when(in_l, F.col("l_email")).otherwise(F.col("m_email")).alias("email"),
-        F.when(in_l, F.col("l_phone")).alias("phone"),
-        F.when(in_l & ~in_m, F.coalesce(F.col("l_type"), F.lit("free"))).otherwise(tier).alias("tier"),
-        F.when(in_l & in_m, "both").when(in_l, "legacy").otherwise("modern").alias("source"),
-        F.when(in_l, F.col("l_created")).otherwise(F.col("m_created")).alias("created_at"),
-        branch.alias("branch"))
+    pairs = both.select(
+        "legacy_id", "modern_uuid", F.col("l_name").alias("name"), F.col("l_email").alias("email"),
+        F.col("l_phone").alias("phone"), tier.alias("tier"), F.lit("both").alias("source"),
+        F.col("l_created").alias("created_at"), F.lit(2).alias("branch"))
+    modern_rows = modern_only.select(
+        F.lit(None).cast("bigint").alias("legacy_id"), "modern_uuid", F.col("m_name").alias("name"),
+        F.col("m_email").alias("email"), F.lit(None).cast("string").alias("phone"), tier.alias("tier"),
+        F.lit("modern").alias("source"), F.col("m_created").alias("created_at"), F.lit(1).alias("branch"))
+    rows = legacy_side(legacy_only, 0).unionByName(modern_rows).unionByName(pairs)
     rows = rows.unionByName(legacy_side(legacy_null, 0))
     numbered = assign_ids(rows, ["branch", "legacy_id", "modern_uuid"])
     return numbered.select(*_CUSTOMER_COLS)

@@ -55,3 +55,35 @@ def test_issue_days_add_up_to_the_issue_log(spark, sf001):
     by_type = {r["issue_type"]: r["n"] for r in days.groupBy("issue_type").agg({"issues": "sum"})
                .withColumnRenamed("sum(issues)", "n").collect()}
     assert by_type == {r["issue_type"]: r["count"] for r in log.groupBy("issue_type").count().collect()}
+
+
+def test_unified_customers_shared_mailboxes_match_plain_python(spark):
+    from tablewright.plans.consolidation import TIER_LABELS, unified_customers
+
+    # Made-up customers: one mailbox shared by many rows on both sides, NULL emails on
+    # both sides, an email differing only in case, and one-sided emails.
+    legacy = [(i, f"L{i}", "shared@x.io", None, "gold" if i % 2 else None, "2020-01-01") for i in range(1, 13)]
+    legacy += [(20, "L20", None, "555", "free", "2020-02-02"), (21, "L21", "a@x.io", None, "pro", "2020-03-03"),
+               (22, "L22", "B@x.io", None, None, "2020-04-04")]
+    modern = [(f"u{i:02d}", f"M{i}", "shared@x.io", i % 6, "2021-01-01") for i in range(9)]
+    modern += [("v1", "MV1", None, 2, "2021-02-02"), ("v2", "MV2", "b@x.io", 3, "2021-03-03"),
+               ("v3", "MV3", "a@x.io", None, "2021-04-04")]
+    ldf = spark.createDataFrame(legacy, "id bigint, full_name string, contact_email string, phone string, "
+                                        "account_type string, join_date string").repartition(3)
+    mdf = spark.createDataFrame(modern, "uuid string, display_name string, email_address string, "
+                                        "subscription_tier bigint, created_at string").repartition(3)
+    want = []
+    modern_emails = {m[2] for m in modern if m[2] is not None}
+    legacy_emails = {c[2] for c in legacy if c[2] is not None}
+    for c in sorted(legacy):
+        if c[2] is None or c[2] not in modern_emails:
+            want.append((c[0], None, c[1], c[2], c[3], c[4] or "free", "legacy", c[5]))
+    for m in sorted(modern):
+        if m[2] is not None and m[2] not in legacy_emails:
+            want.append((None, m[0], m[1], m[2], None, TIER_LABELS.get(m[3], "free"), "modern", m[4]))
+    for c in sorted(legacy):
+        for m in sorted(modern):
+            if c[2] is not None and c[2] == m[2]:
+                want.append((c[0], m[0], c[1], c[2], c[3], TIER_LABELS.get(m[3], "free"), "both", c[5]))
+    got = [tuple(r)[1:] for r in sorted(unified_customers(ldf, mdf).collect(), key=lambda r: r["id"])]
+    assert got == want
