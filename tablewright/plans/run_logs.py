@@ -130,8 +130,16 @@ def error_mix_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def destructive_steps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Steps that lowered their run's score, with the label of their statement.
+
+    Only the responses of those steps are parsed: the step keys with a negative delta
+    select the responses by a semi join before the parser runs, instead of parsing
+    every response and joining afterwards.
+    """
     deltas = step_deltas(spark, source_dir).filter(F.col("delta") < 0)
-    labels = statement_audit(spark, source_dir)
+    responses = _steps(spark, source_dir, "raw_response").join(deltas.select("run_id", "step"),
+                                                               ["run_id", "step"], "left_semi")
+    labels = L.statement_audit(L.actions(responses))
     return deltas.join(labels, ["run_id", "step"]).select("run_id", "step", "delta", "label")
 
 
