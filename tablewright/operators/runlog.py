@@ -42,11 +42,12 @@ def steps_clean(steps: DataFrame) -> DataFrame:
 # * what a block needs from the rest of its run (the score before it, the run's first
 #   ending step) comes from a per-block summary -- a partial aggregate, one row per
 #   block -- through small windows over the summaries of each run;
-# * the run's own columns (initial score, budget) are joined to the distinct blocks,
-#   not to the rows, so no join is keyed by run_id alone on the step side.
+# * the run's own columns (initial score, budget) are joined to the block summaries,
+#   not to the rows, so no join is keyed by run_id alone on the step side; a run
+#   holding a third of the log brings one summary row per 2**block_bits of its steps.
 #
 # Runs shorter than a block are a single block, and the plan is then the plain
-# per-run window with one extra aggregate over the step rows.
+# per-run window plus small aggregates over rows already partitioned by block.
 
 _BLK = "__block"
 BLOCK_BITS = 12
