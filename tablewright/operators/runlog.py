@@ -220,13 +220,17 @@ def trajectories(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD
     """Per run: its end reason and the ordered path of (step, label, delta) up to its end.
 
     The path of a run holds one entry per kept step, so it is bounded by the run's
-    budget.  Runs without steps get an empty path and end reason 'no_steps'.
+    budget.  Runs without steps get an empty path and end reason 'no_steps'.  Only the
+    responses of kept steps are parsed: steps logged after a run's end are left out by
+    a semi join on the kept keys before the parser runs.
     """
-    parsed = with_action(steps.select("run_id", "step", "score", "submit_final", "raw_response"))
+    rows, blocks = _blocks(steps.select("run_id", "step", "score", "submit_final"), runs, block_bits)
+    kept = _kept(rows, blocks, threshold).select("run_id", "step", "delta", "end_reason", "end_step")
+    responses = steps.select("run_id", "step", "raw_response").join(kept.select("run_id", "step"),
+                                                                    ["run_id", "step"], "left_semi")
     label = F.when(F.col("status") == "ok", statement_label(F.col("sql_command"))).otherwise("unparsed")
-    rows, blocks = _blocks(parsed.select("run_id", "step", "score", "submit_final", label.alias("label")),
-                           runs, block_bits)
-    kept = _kept(rows, blocks, threshold)
+    labels = with_action(responses).select("run_id", "step", label.alias("label"))
+    kept = kept.join(labels, ["run_id", "step"])
     per_run = kept.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct("step", "label", "delta"))).alias("path"),
         F.max(F.when(F.col("step") == F.col("end_step"), F.col("end_reason"))).alias("reason"))
