@@ -11,9 +11,10 @@ block, odd bits of the block), and the candidates are verified on their texts.
 * Empty blocks say nothing.  Each sketch has ``slack`` spare blocks, so a document with at
   most that many empty blocks need not emit them and still shares a filled one.
 * Equal sets collapse into one node first.  In a group of near copies each node is compared
-  with the smallest and largest node of each shared block; only pairs that are then still in
-  different components are compared directly.  Every link between components is found, and
-  a group of n copies costs about n comparisons.
+  with the centre of each shared block; only nodes that are then still in different
+  components are compared directly, if the shingles they share with anyone could make them
+  similar enough.  Every link between components is found, and a group of n copies costs
+  about n comparisons.
 
 Nodes are 64-bit fingerprints of shingle sets.
 """
@@ -137,25 +138,39 @@ def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return hashed.mapInArrow(run, "doc_id long, text string")
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _node_texts(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(node, n, text) for each wanted node, from the first document of the node."""
+    owners = stored(nodes.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"),
+                                                                   F.first("n_shingles").alias("n")), "owners")
+    return stored(_texts(docs, owners).join(owners, "doc_id").dropDuplicates(["node"]).select("node", "n", "text"), "texts")
+
+
+def _shared_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """(node, n, common): how many of a node's shingles another node of ``texts`` has too."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            node = batch.column(0).to_numpy()
+            for lo, _, data, offsets in slices(batch.column(1)):
+                value, text = shingles(data, offsets, size)
+                yield pa.RecordBatch.from_arrays([pa.array(node[lo + text]), pa.array(value.view(np.int64))], ["node", "value"])
+
+    rows = texts.select("node", "text").mapInArrow(run, "node long, value long")
+    common = rows.groupBy("value").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
+    return (rows.join(common, "value").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+            .join(texts.select("node", "n"), "node"))
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets are similar enough."""
-    named = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    owners = stored(nodes.join(named, "node").groupBy("node", "n_shingles").agg(F.min("doc_id").alias("doc_id")), "owners")
-    texts = stored(_texts(docs, owners).join(owners, "doc_id").dropDuplicates(["node"]), "texts")
-    left = texts.select(F.col("node").alias("a"), F.col("n_shingles").alias("n_a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("n_shingles").alias("n_b"), F.col("text").alias("text_b"))
-    sizes = owners.select("node", "n_shingles")
-    fitting = (pairs.join(sizes.toDF("a", "n_a"), "a").join(sizes.toDF("b", "n_b"), "b")
-               .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent).select("a", "b"))
+    left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, offsets in slices(batch.column(2)):
                 one, at_one = shingles(data, offsets, size)
                 rest = [shingles(d, o, size) + (i,) for i, _, d, o in slices(batch.column(3).slice(lo, hi - lo))]
-                other = np.concatenate([x[0] for x in rest])
-                at_other = np.concatenate([x[1] + x[2] for x in rest])
-                value, pair = np.concatenate([one, other]), np.concatenate([at_one, at_other])
+                value = np.concatenate([one, *(x[0] for x in rest)])
+                pair = np.concatenate([at_one, *(x[1] + x[2] for x in rest)])
                 order = np.lexsort((value, pair))
                 value, pair = value[order], pair[order]
                 same = (value[1:] == value[:-1]) & (pair[1:] == pair[:-1])
@@ -164,7 +179,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
                 hit = pa.array(100 * both >= percent * either)
                 yield pa.RecordBatch.from_arrays([batch.column(i).slice(lo, hi - lo).filter(hit) for i in (0, 1)], ["a", "b"])
 
-    return (fitting.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
             .mapInArrow(run, "a long, b long"))
 
 
@@ -182,26 +197,45 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                       .where("n > 1").select("key"), "repeated-keys")
     bits = spark.sparkContext.broadcast(membership_bits(repeated, "key"))
     nodes = stored(_nodes(docs, shingle_words, percent, bits), "nodes")
-    keyed = stored(nodes.select("node", F.explode("keys").alias("key")).distinct(), "keyed")
-    shared = keyed.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    keyed = nodes.select("node", "n_shingles", F.explode("keys").alias("key")).distinct()
     nodes = nodes.drop("keys")
-
-    stars = keyed.join(shared, "key")
-    pairs = stored(stars.select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("node").alias("b")),
-                                                  F.struct(F.col("node").alias("a"), F.col("high").alias("b")))).alias("p"))
-                   .select("p.*").where("a < b").distinct(), "pairs")
-    links = stored(_verified(pairs, nodes, docs, shingle_words, percent), "links")
+    holders = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    keyed = stored(keyed.join(holders, "key"), "keyed")
+
+    # Compare each node with the one that shares most blocks: the likely centre of its group.
+    weights = keyed.groupBy("node").agg(F.sum("holders").alias("weight"))
+    centres = (keyed.join(weights, "node").groupBy("key")
+               .agg(F.max(F.struct("weight", "node", "n_shingles")).alias("top"))
+               .select("key", F.col("top.node").alias("centre"), F.col("top.n_shingles").alias("n_centre")))
+    pairs = stored(keyed.join(centres, "key").where("node <> centre")
+                   .where(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent)
+                   .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "pairs")
+    texts = _node_texts(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    links = stored(_verified(pairs, texts, shingle_words, percent), "links")
     groups = stored(components(links), "groups")
 
-    # Blocks shared by documents that the stars left in different components.
+    # Blocks whose holders are still in different components: compare those directly.  A pair
+    # has at most the shingles in common that both share with anyone, which rules out most.
     placed = keyed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
-    open_keys = stored(placed.join(mixed, "key"), "open-keys")
-    one, other = (open_keys.select("key", F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
-    rest = stored(one.join(other, "key").where("a < b and component_a <> component_b").select("a", "b").distinct()
+    placed = stored(placed.join(mixed, "key").select("key", "node", "component"), "open-keys")
+    texts = _node_texts(docs, nodes, placed.select("node").distinct())
+    left, before = texts.count(), None
+    shares = texts.select("node")
+    while before is None or left < 0.9 * before:  # fewer nodes have fewer shingles in common
+        shares = stored(_shared_shingles(texts.join(shares.select("node"), "node"), shingle_words)
+                        .where(F.col("common") * 100 >= F.col("n") * percent), "open-nodes")
+        left, before = shares.count(), left
+    placed = placed.join(shares, "node")
+    one, other = (placed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "common")]) for x in "ab")
+    most = F.least("common_a", "common_b")
+    rest = stored(one.join(other, (one["key"] == other["key"]) & (F.col("node_a") < F.col("node_b"))
+                           & (F.col("component_a") != F.col("component_b"))
+                           & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent))
+                  .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "rest")
-    links = links.unionByName(_verified(rest, nodes, docs, shingle_words, percent))
+    links = links.unionByName(_verified(rest, texts, shingle_words, percent))
 
     groups = components(links)
     members = nodes.where("n_shingles > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
