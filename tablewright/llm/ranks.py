@@ -23,11 +23,12 @@ def rank_within(df: DataFrame, groups: list[str], order: list[str], name: str =
     numbered = stored(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
                       .withColumn("_row", F.monotonically_increasing_id()), "ranked")
     numbered = numbered.withColumn("_part", F.shiftright("_row", 33)).withColumn("_row", F.col("_row").bitwiseAND(_LOW))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (numbered.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    names = [f"_group{i}" for i in range(len(groups))]
+    before = Window.partitionBy(*names).orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (numbered.groupBy(F.col("_part").alias("_at"), *[F.col(c).alias(x) for c, x in zip(groups, names)])
+             .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
              .withColumn("_shift", F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")))
-    same = numbered["_part"] == parts["_part"]
-    for c in groups:
-        same = same & numbered[c].eqNullSafe(parts[c])
-    return numbered.join(parts, same).select(*[numbered[c] for c in df.columns],
-                                             (numbered["_row"] + parts["_shift"]).alias(name))
+    same = F.col("_part") == F.col("_at")
+    for c, x in zip(groups, names):
+        same = same & F.col(c).eqNullSafe(F.col(x))
+    return numbered.join(parts, same).select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name))
