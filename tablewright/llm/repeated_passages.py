@@ -152,7 +152,7 @@ def _cut(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
-def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs`` (doc_id, text, ...).
 
     ``kept`` holds the UTF-8 bytes that stay, ``n_spans`` counts the removed stretches.  Strings
@@ -160,7 +160,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     ``length`` stay whole; rows equal in doc_id and text count as one document and get the
     same result; a NULL doc_id comes before all others; other columns are ignored.
     """
-    spark, gram = docs.sparkSession, max(1, length // 3)
+    spark, gram = docs.sparkSession, gram or max(1, length // 2)
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     repeated = stored(_anchors(docs, length, gram).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                       .select("anchor"), "anchors")
@@ -169,15 +169,18 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     place = F.struct("doc_id", "row", "first")
 
     bodies = stored(runs.groupBy("anchor", "body").agg(F.min(F.struct("doc_id", "row", "first", "last")).alias("at"),
-                                                       F.min(place) .alias("low"), F.max(place).alias("high")), "bodies")
-    copies = (runs.join(bodies.where("low < high").select("anchor", "body", "low"), ["anchor", "body"])
+                                                       F.count(F.lit(1)).alias("n")), "bodies")
+    copies = (runs.join(bodies.where("n > 1").select("anchor", "body", F.struct("at.doc_id", "at.row", "at.first").alias("low")),
+                        ["anchor", "body"])
               .where(place > F.col("low")).select("row", "first", "last"))
 
     differing = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     edges = bodies.join(differing, "anchor").select("at.row", "at.first", "at.last")
     texts, _ = _with_texts(docs, edges)
     windows = stored(_windows(texts.where("spans is not null").dropDuplicates(["row"]), length), "windows")
-    earliest = windows.groupBy("window").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
+    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
+    windows = stored(windows.join(again, "window"), "repeated-windows")
+    earliest = windows.groupBy("window").agg(F.min(place).alias("low"))
     single = (windows.join(earliest, "window").where(place > F.col("low"))
               .select("row", "first", F.col("first").alias("last")))
 
