@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .block_search import matrix, top_in_cells, usable
+from .block_search import BLOCK_ROWS, matrix, top_in_cells, usable
 from .storage import stored
 
 
@@ -38,7 +38,7 @@ def _near(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 class MeansTree:
     """Nodes have up to ``branches`` children; ``children[node]`` is empty for a leaf."""
 
-    def __init__(self, sample: np.ndarray, branches: int = 8, leaf_rows: int = 48, seed: int = 3):
+    def __init__(self, sample: np.ndarray, leaf_rows: int, branches: int = 8, seed: int = 3):
         self.centres, self.children = [sample.mean(0)], [[]]
         draw, open_nodes = np.random.default_rng(seed), [(0, sample)]
         while open_nodes:
@@ -101,7 +101,7 @@ def _placed(vectors: DataFrame, tree, visits: int) -> DataFrame:
     return vectors.select("vec_id", "vector").mapInArrow(run, "cell long, vec_id long, vector array<double>")
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float = 0.985,
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float = 0.96,
                        sample_rows: int = 20_000, calibration_queries: int = 200) -> DataFrame:
     """(query_id, rank, vec_id, score) for the rows of ``vectors`` (vec_id, embedding) where ``is_query``.
 
@@ -123,7 +123,9 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float
         return good.where(F.pmod(F.xxhash64(F.lit(salt), "vec_id"), F.lit(1 << 30)) <= int(share * (1 << 30)))
 
     sample = matrix(drawn(sample_rows, "tree").orderBy("vec_id").select("vector").toArrow()["vector"])
-    tree = spark.sparkContext.broadcast(MeansTree(sample))
+    # A leaf should fill about one block of the search, whatever the number of vectors.
+    leaf_rows = max(48, BLOCK_ROWS * len(sample) // sizes[0]["count"])
+    tree = spark.sparkContext.broadcast(MeansTree(sample, leaf_rows))
     data = stored(_placed(good, tree, 0), "leaves")
 
     trial = drawn(calibration_queries, "trial").select(F.lit(0).cast("long").alias("cell"), "vec_id", "vector")
