@@ -2,18 +2,13 @@
 
 A global ``row_number()`` moves every row into one task, and
 ``monotonically_increasing_id()`` alone leaves gaps that depend on partitioning.
-``assign_ids`` counts the input first:
-
-* Up to ``single_task_rows`` rows, a global ``row_number`` is used: one task sorts a
-  bounded, counted number of rows.
-* Above it, rows are range-partitioned on the sort key (then a row position, so
-  copies tying on the whole key can still be split) into about
-  ``n / rows_per_task`` partitions (Spark samples the key to pick boundaries), sorted
-  within each partition and numbered locally.  The numbered rows are checkpointed to
-  the shared checkpoint folder, so the per-partition counts and the final rows come
-  from one materialisation even if executors are lost.  A running sum over the (few)
-  partition counts gives each partition's offset, which is broadcast back; the size of
-  that broadcast is the number of partitions, not the data.
+``assign_ids`` range-partitions the rows on the sort key (then a row position, so copies
+tying on the whole key can still be split), sorts within each partition and numbers the
+rows there.  The numbered rows are checkpointed to the shared checkpoint folder, so the
+per-partition counts and the final rows come from one materialisation even if executors
+are lost.  A running sum over the (few) partition counts gives each partition's offset,
+which is broadcast back; the size of that broadcast is the number of partitions, not the
+data.
 
 Rows that tie on the whole order are assumed interchangeable (identical apart from the
 id); callers pass an order that is total up to such copies.
@@ -21,7 +16,6 @@ id); callers pass an order that is total up to such copies.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,37 +55,22 @@ def _sort_fields(order_by: Sequence[Column | str | NullsLast]) -> list[Column]:
 
 
 def assign_ids(df: DataFrame, order_by: Sequence[Column | str | NullsLast], id_col: str = "id",
-               start: int = 1, single_task_rows: int = 2_000_000,
-               rows_per_task: int = 2_000_000) -> DataFrame:
+               start: int = 1, partitions: int | None = None) -> DataFrame:
     """Return ``df`` with ``id_col`` = start, start+1, ... following ``order_by`` ascending.
 
     NULLs sort first unless the key is wrapped in ``nulls_last``.  The id column is put
-    first.  Triggers one count job, and for large inputs a checkpoint, after which the
-    cached input is released.
+    first.  ``partitions`` defaults to the session's shuffle partitions.
     """
-    keyed = df.withColumn(SORT_KEY, F.struct(*_sort_fields(order_by))).persist()
-    n = keyed.count()
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out_cols = [F.col(id_col)] + [F.col(c) for c in df.columns if c != id_col]
-    if n <= single_task_rows:
-        # The cached input stays cached for the returned plan; it holds at most
-        # single_task_rows rows and is evicted like any cached block under pressure.
-        w = Window.orderBy(F.col(SORT_KEY).asc())
-        numbered = keyed.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast("bigint"))
-        return numbered.select(*out_cols)
-
-    checkpoint_dir(keyed.sparkSession)
-    parts = max(1, math.ceil(n / rows_per_task))
-    # Rows tying on the whole order are interchangeable copies; a row position as the
-    # last range key lets the range partitioner split a run of them that would
-    # otherwise land in one partition, whatever its size.
-    tie = F.monotonically_increasing_id()
-    ranked = (keyed.withColumn(_TIE, tie)
-              .repartitionByRange(parts, F.col(SORT_KEY).asc(), F.col(_TIE).asc())
-              .sortWithinPartitions(F.col(SORT_KEY).asc(), F.col(_TIE).asc())
-              .drop(_TIE)
+    key, tie = F.col(SORT_KEY).asc(), F.col(_TIE).asc()
+    ranked = (df.withColumn(SORT_KEY, F.struct(*_sort_fields(order_by)))
+              .withColumn(_TIE, F.monotonically_increasing_id())
+              .repartitionByRange(parts, key, tie).sortWithinPartitions(key, tie).drop(_TIE)
               .withColumn(_LOCAL, F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    keyed.unpersist()
     part = F.shiftright(F.col(_LOCAL), _INDEX_BITS)
     counts = ranked.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("n"))
     # One row per range partition: bounded by ``parts``, so a single-task window and a
