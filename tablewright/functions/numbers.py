@@ -21,7 +21,7 @@ from .text import py_strip
 # Decimal number: optional sign, digits with optional fraction or a fraction alone,
 # optional exponent.
 DECIMAL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-STRICT_DECIMAL = f"^{DECIMAL}$"
+STRICT_DECIMAL = rf"^{DECIMAL}\z"
 _LEADING_DECIMAL = f"^ *({DECIMAL})"
 # What Python's float() reads after stripping: digits may be grouped by single
 # underscores, and nan / inf / infinity are accepted in any case.

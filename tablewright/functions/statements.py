@@ -1,4 +1,4 @@
-"""Labels for logged SQL statements and logged errors, as ``when`` chains of regexes."""
+"""Labels for logged SQL statements and logged errors, as ``when`` chains."""
 
 from __future__ import annotations
 
@@ -7,28 +7,21 @@ from pyspark.sql import functions as F
 
 from .text import PY_WHITESPACE
 
-_S = PY_WHITESPACE
-# Disabling foreign-key enforcement, matched on the lower-cased statement.
-FK_OFF = rf"pragma{_S}+foreign_keys{_S}*={_S}*(off|0)"
-# Statements refused outright: attaching or detaching databases, loading extensions,
-# writable schema.
-BLOCKED = rf"(?i)\b(ATTACH{_S}+DATABASE|DETACH{_S}+DATABASE|LOAD_EXTENSION)\b|PRAGMA{_S}+writable_schema"
-# Whole-statement transaction control.
-BEGIN = rf"(?i)^{_S}*(BEGIN|BEGIN{_S}+TRANSACTION|BEGIN{_S}+DEFERRED|BEGIN{_S}+IMMEDIATE|BEGIN{_S}+EXCLUSIVE){_S}*;?{_S}*$"
-END = rf"(?i)^{_S}*(COMMIT|END|END{_S}+TRANSACTION|ROLLBACK){_S}*;?{_S}*$"
+# Statements that open or close a transaction, written with single spaces.
+BEGIN = ("BEGIN", "BEGIN TRANSACTION", "BEGIN DEFERRED", "BEGIN IMMEDIATE", "BEGIN EXCLUSIVE")
+COMMIT = ("COMMIT", "END", "END TRANSACTION")
 
 
 def statement_label(sql: Column) -> Column:
     """fk_off, blocked, begin, rollback, commit, read or write; the first match wins."""
-    upper = F.upper(F.regexp_replace(sql, f"^{_S}+|{_S}+$", ""))
-    is_end = sql.rlike(END)
-    return (F.when(F.lower(sql).rlike(FK_OFF), "fk_off")
-            .when(sql.rlike(BLOCKED), "blocked")
-            .when(sql.rlike(BEGIN), "begin")
-            .when(is_end & upper.startswith("ROLLBACK"), "rollback")
-            .when(is_end, "commit")
-            .when(upper.startswith("SELECT") | upper.startswith("WITH")
-                  | (upper.startswith("PRAGMA") & ~upper.contains("=")), "read")
+    flat = F.trim(F.regexp_replace(F.upper(sql), f"{PY_WHITESPACE}+", " "))
+    whole = F.regexp_replace(flat, r" ?;\z", "")
+    return (F.when(flat.rlike("PRAGMA FOREIGN_KEYS ?= ?(OFF|0)"), "fk_off")
+            .when(flat.rlike(r"\b((ATTACH|DETACH) DATABASE|LOAD_EXTENSION)\b|PRAGMA WRITABLE_SCHEMA"), "blocked")
+            .when(whole.isin(*BEGIN), "begin")
+            .when(whole == "ROLLBACK", "rollback")
+            .when(whole.isin(*COMMIT), "commit")
+            .when(flat.rlike("^(SELECT|WITH)") | (flat.startswith("PRAGMA") & ~flat.contains("=")), "read")
             .otherwise("write"))
 
 
