@@ -90,10 +90,12 @@ class StepLogStream:
 
     def run(self) -> None:
         """Process every file available now, then stop; rerunning resumes from the checkpoint."""
-        reader = self.spark.readStream.schema(STEPS.struct_type()).option("pathGlobFilter", self.file_glob)
+        reader = self.spark.readStream.schema(STEPS.struct_type())
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        query = (reader.parquet(self.source_dir).dropDuplicates(KEY).writeStream
+        # The braces make it a pattern, which may match single files as well as folders.
+        path = f"{self.source_dir.rstrip('/')}/{{{self.file_glob}}}"
+        query = (reader.parquet(path).dropDuplicates(KEY).writeStream
                  .foreachBatch(self._process)
                  .option("checkpointLocation", f"{self.root}/_checkpoint")
                  .trigger(availableNow=True)

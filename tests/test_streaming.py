@@ -61,3 +61,11 @@ def test_stream_resumes_after_stop(spark, sf0001):
 def test_status_and_activity_match_reference_sql(spark, sf0001):
     same_rows(step_stream.live_run_status(spark, sf0001), sf0001, step_stream.LIVE_STATUS_SQL)
     same_rows(step_stream.step_activity_windows(spark, sf0001), sf0001, step_stream.ACTIVITY_SQL)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch_dir):
+    steps = spark.read.parquet(os.path.join(sf0001, "steps.parquet"))
+    steps.repartition(3).write.parquet(f"{scratch_dir}/steps.parquet")
+    stream = StepLogStream(spark, scratch_dir, tempfile.mkdtemp(prefix="st-"))
+    stream.run()
+    assert _rows(stream.steps()) == _rows(steps_clean(steps))
