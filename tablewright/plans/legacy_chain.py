@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from .. import spec as S
 from ..functions import row_json
 from ..operators.ids import assign_ids
-from ..operators.joins import find_orphans, keep_referenced
+from ..operators.joins import cascade_prune, find_orphans, keep_referenced
 from ..operators.quality import violation_counts
 from ..session import output_root
-from ..sources import load_tables, publish_tables
+from ..sources import load_tables, publish_and_read
 
 KEPT_CUSTOMERS = S.table(
     "customers", "id bigint, full_name string, contact_email string, phone string, account_type string, "
@@ -32,12 +32,12 @@ AUDIT_LOG = S.table("audit_log", "id bigint, source_table string, original_row_j
 
 def cleanup(customers: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
     rejected = customers.filter(F.col("full_name").isNull())
-    kept_customers = customers.filter(F.col("full_name").isNotNull())
+    kept = cascade_prune({"customers": customers, "orders": orders}, [("orders", "customer_id", "customers", "id")],
+                         {"customers": F.col("full_name").isNull()})
     on = [("customer_id", "id")]
     orphans = find_orphans(orders, customers, on)
     cascaded = keep_referenced(orders, rejected, on)
     null_key = orders.filter(F.col("customer_id").isNull())
-    kept_orders = keep_referenced(orders, kept_customers, on)
 
     def audit(df: DataFrame, branch: int, table: str, reason: str, *cols: str) -> DataFrame:
         return df.select(F.lit(branch).alias("branch"), F.col("id").alias("source_id"),
@@ -49,26 +49,22 @@ def cleanup(customers: DataFrame, orders: DataFrame) -> dict[str, DataFrame]:
            .unionByName(audit(cascaded, 2, "legacy_orders", "cascaded_orphan", "id", "customer_id"))
            .unionByName(audit(null_key, 3, "legacy_orders", "null_key", "id", "customer_id")))
     audit_log = assign_ids(log, ["branch", "source_id"]).select("id", "source_table", "original_row_json", "reason")
-    return {"customers": kept_customers, "orders": kept_orders, "audit_log": audit_log}
+    return kept | {"audit_log": audit_log}
 
 
 def _load(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return load_tables(spark, source_dir, ["legacy_customers", "legacy_orders"])
 
 
-def legacy_chain_cleanup(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _load(spark, source_dir)
-    return cleanup(t["legacy_customers"], t["legacy_orders"])["audit_log"]
-
-
-def publish_legacy_chain(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def legacy_chain_cleanup(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write kept customers, kept orders (customer_id required) and the audit log; publish
-    them together once keys, not-null and the order -> customer reference check out."""
+    them together once keys, not-null and the order -> customer reference check out.
+    Returns the published audit log."""
     t = _load(spark, source_dir)
     tables = cleanup(t["legacy_customers"], t["legacy_orders"])
     specs = {"customers": KEPT_CUSTOMERS, "orders": KEPT_ORDERS, "audit_log": AUDIT_LOG}
     root = output_root(spark, "legacy_chain", out_dir)
-    return publish_tables(spark, tables, root, lambda st: violation_counts(st, specs))
+    return publish_and_read(spark, tables, root, lambda st: violation_counts(st, specs), "audit_log")
 
 
 LEGACY_CHAIN_SQL = """

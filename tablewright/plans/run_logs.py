@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .. import spec as S
 from ..functions.statements import error_class
 from ..operators import runlog as L
-from ..sources import load_table
+from ..operators.quality import violation_counts
+from ..session import output_root
+from ..sources import load_table, publish_and_read
 
 
 def _steps(spark: SparkSession, source_dir: str, *cols: str) -> DataFrame:
@@ -27,15 +32,12 @@ def _runs(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_table(spark, source_dir, "runs")
 
 
-def steps_clean(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _steps(spark, source_dir)
-
-
-def write_steps_clean(spark: SparkSession, source_dir: str, out_path: str) -> DataFrame:
-    """Write the clean step table; the content depends only on the input, so a rerun
-    after a stop overwrites it with the same rows."""
-    _steps(spark, source_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def steps_clean(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean step table and publish it.  Readers see the old version or the whole
+    new one; the content depends only on the input, so a rerun after a stop gives the same."""
+    root = output_root(spark, "steps_clean", out_dir)
+    specs = {"steps": replace(S.STEPS, foreign_keys=())}
+    return publish_and_read(spark, {"steps": _steps(spark, source_dir)}, root, lambda st: violation_counts(st, specs), "steps")
 
 
 def step_deltas(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -124,10 +124,6 @@ def duplicate_exports(sales: DataFrame) -> DataFrame:
 # --- query functions -------------------------------------------------------------
 
 LATE_DAYS = 14
-# A block holds the ids of about two days of sales, within these bounds: enough rows
-# for a steady median, few enough that one block's day numbers stay small.
-MIN_BLOCK = 50
-MAX_BLOCK = 10_000
 
 
 def _dated(sales: DataFrame) -> DataFrame:
@@ -136,13 +132,12 @@ def _dated(sales: DataFrame) -> DataFrame:
 
 
 def late_block_size(sales: DataFrame) -> int:
-    """Ids in about two days of sales, from one aggregate: 2 * rows / days spanned,
-    clamped to [MIN_BLOCK, MAX_BLOCK]."""
+    """Ids in about two days of sales, from one aggregate: 2 * rows / days spanned."""
     r = _dated(sales).filter(F.col("day").isNotNull()).agg(
         F.count(F.lit(1)).alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")).first()
     if not r["n"]:
-        return MIN_BLOCK
-    return int(min(MAX_BLOCK, max(MIN_BLOCK, (2 * r["n"]) // (r["hi"] - r["lo"] + 1))))
+        return 1
+    return max(1, int((2 * r["n"]) // (r["hi"] - r["lo"] + 1)))
 
 
 def late_sale_dates(sales: DataFrame, block: int | None = None, min_days: int = LATE_DAYS) -> DataFrame:
@@ -152,7 +147,7 @@ def late_sale_dates(sales: DataFrame, block: int | None = None, min_days: int =
     Export ids grow with time, so a block of neighbouring ids -- by default about two
     days of sales, see ``late_block_size`` -- spans a short stretch of dates and its
     median resists the few late values.  Repeated exports count once.  The median is
-    exact (``median`` keeps a block's day numbers, at most MAX_BLOCK values, and merges
+    exact (``median`` keeps a block's day numbers, one count for each distinct day, and merges
     partial aggregates), and blocks are joined back on their number; no window spans
     the whole table.  Dates that do not parse are not judged.
     """
@@ -287,7 +282,7 @@ WITH r AS (
   SELECT DISTINCT id, sale_date, datediff('day', DATE '1970-01-01', TRY_CAST(sale_date AS DATE)) AS day
   FROM sales_records),
 s AS (
-  SELECT CAST(least({MAX_BLOCK}, greatest({MIN_BLOCK}, coalesce(floor(2 * count(*) / (max(day) - min(day) + 1)), 0)))
+  SELECT CAST(greatest(1, coalesce(floor(2 * count(*) / (max(day) - min(day) + 1)), 0))
               AS BIGINT) AS block
   FROM r WHERE day IS NOT NULL),
 b AS (SELECT r.*, CAST(floor(r.id / s.block) AS BIGINT) AS blk, s.block FROM r, s),

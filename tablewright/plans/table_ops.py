@@ -13,6 +13,8 @@ from ..operators.reshape import delete_rows, update_rows
 from ..session import output_root
 from ..sources import PublishRefused, catalog, load_table, load_tables, preview, read_published, rewrite_table, row_counts, \
     run_sql
+from ..sources.publish import new_run_tag
+from ..sources.tables import stored_table
 
 MIGRATION_TABLES = ("sales_records", "legacy_customers", "legacy_orders", "legacy_products", "modern_users",
                     "modern_transactions", "modern_catalog", "staging_data", "products_v1", "products_v2", "runs",
@@ -20,30 +22,30 @@ MIGRATION_TABLES = ("sales_records", "legacy_customers", "legacy_orders", "legac
 
 
 def table_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return catalog(spark, load_tables(spark, source_dir, MIGRATION_TABLES))
+    """Columns as the files hold them, so that drift from the declared schema shows."""
+    return catalog(spark, {n: stored_table(spark, source_dir, n) for n in MIGRATION_TABLES})
 
 
 def table_row_counts(spark: SparkSession, source_dir: str,
                      names: Sequence[str] = MIGRATION_TABLES + ("inventory",)) -> DataFrame:
-    existing = [n for n in MIGRATION_TABLES if n in {x.lower() for x in names}]
-    return row_counts(spark, load_tables(spark, source_dir, existing), names)
+    found = {n.lower(): stored_table(spark, source_dir, n.lower()) for n in names}
+    return row_counts(spark, {n: df for n, df in found.items() if df is not None}, names)
 
 
 def table_preview(spark: SparkSession, source_dir: str, table: str = "legacy_orders", n: int = 50) -> DataFrame:
     return preview(load_table(spark, source_dir, table), n)
 
 
-# A user's query over the step log: follow each run's steps one number at a time from
-# its first step, and report how long the gap-free stretch is.
+# A user's query over the step log: how long each run's steps go on from the first
+# without a gap.
 GAPLESS_STEPS_SQL = """
-WITH RECURSIVE
-  s AS (SELECT DISTINCT run_id, step FROM steps),
-  chain (run_id, step) AS (
-    SELECT run_id, min(step) FROM s GROUP BY run_id
-    UNION ALL
-    SELECT s.run_id, s.step FROM chain c JOIN s ON s.run_id = c.run_id AND s.step = c.step + 1)
+WITH s AS (SELECT DISTINCT run_id, step FROM steps),
+  placed AS (
+    SELECT run_id, step, min(step) OVER (PARTITION BY run_id) AS first_step,
+           row_number() OVER (PARTITION BY run_id ORDER BY step) AS place
+    FROM s)
 SELECT run_id, CAST(count(*) AS BIGINT) AS gapless_steps, max(step) AS last_gapless_step
-FROM chain GROUP BY run_id
+FROM placed WHERE step = first_step + place - 1 GROUP BY run_id
 """
 
 
@@ -57,13 +59,23 @@ def _check(report: DataFrame) -> None:
         raise PublishRefused([(r["table_name"], r["row_count"], r["violations"]) for r in rows])
 
 
+def _current(spark: SparkSession, source_dir: str, table: str, out_dir: str | None) -> tuple[str, DataFrame]:
+    """Where changes of ``table`` go, and its rows: as last published there, else as in the source.
+    Without ``out_dir`` the change stands alone, in a folder of its own."""
+    root = out_dir.rstrip("/") if out_dir else f"{output_root(spark, 'rewrites')}/{new_run_tag()}"
+    try:
+        return root, read_published(spark, root, table)
+    except FileNotFoundError:
+        return root, load_table(spark, source_dir, table)
+
+
 def apply_update(spark: SparkSession, source_dir: str, table: str, where: str, assignments: Mapping[str, str],
                  out_dir: str | None = None) -> DataFrame:
     """UPDATE ``table`` SET assignments WHERE where (Spark SQL expressions), then publish
-    the rewritten table if its primary key is still unique and required columns filled."""
-    df = load_table(spark, source_dir, table)
+    the rewritten table if its primary key is still unique and required columns filled.
+    Changes published under the same ``out_dir`` build on each other."""
+    root, df = _current(spark, source_dir, table, out_dir)
     rewritten = update_rows(df, F.expr(where), {k: F.expr(v) for k, v in assignments.items()})
-    root = output_root(spark, "rewrites", out_dir)
     _check(rewrite_table(spark, table, rewritten, S.SOURCE_TABLES.get(table), root))
     return read_published(spark, root, table)
 
@@ -71,9 +83,8 @@ def apply_update(spark: SparkSession, source_dir: str, table: str, where: str, a
 def apply_delete(spark: SparkSession, source_dir: str, table: str, where: str,
                  out_dir: str | None = None) -> DataFrame:
     """DELETE FROM ``table`` WHERE where; a NULL condition keeps the row.  Publishes the
-    remaining rows after the table's key checks."""
-    df = load_table(spark, source_dir, table)
-    root = output_root(spark, "rewrites", out_dir)
+    remaining rows after the table's key checks.  Builds on earlier changes as updates do."""
+    root, df = _current(spark, source_dir, table, out_dir)
     _check(rewrite_table(spark, table, delete_rows(df, F.expr(where)), S.SOURCE_TABLES.get(table), root))
     return read_published(spark, root, table)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ def load_table(spark: SparkSession, source_dir: str, name: str, spec: TableSpec
     return reader.parquet(source_path(source_dir, name))
 
 
+def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame | None:
+    """A table with the schema its files have, or None if storage holds no such table."""
+    try:
+        return spark.read.parquet(source_path(source_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def load_tables(spark: SparkSession, source_dir: str, names: Iterable[str],
                 specs: Mapping[str, TableSpec] | None = None) -> dict[str, DataFrame]:
     """Read a set of tables; keys are lower-cased names, as table names compare."""
@@ -89,12 +100,13 @@ def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) ->
     """Run a SELECT or WITH query (recursive CTEs included) over the table set.
 
     Tables are exposed as temporary views named after their keys.  Only queries are
-    accepted here; changes go through ``rewrite_table``.  The query runs in Spark's
-    SQL dialect.
+    accepted here: the text runs as a subquery, where Spark's grammar has no place for
+    statements that write.  Changes go through ``rewrite_table``.  The query runs in
+    Spark's SQL dialect.
     """
-    head = query.lstrip().split(None, 1)[0].upper() if query.strip() else ""
-    if head not in ("SELECT", "WITH", "(", "VALUES", "TABLE", "FROM"):
-        raise ValueError("run_sql accepts only SELECT or WITH queries")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    try:
+        return spark.sql(f"SELECT * FROM (\n{query.strip().rstrip(';')}\n)")
+    except ParseException as error:
+        raise ValueError("run_sql accepts only SELECT or WITH queries") from error

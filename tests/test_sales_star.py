@@ -43,7 +43,7 @@ def test_late_dates_against_a_plain_median(spark):
     rows.append(rows[10])
     rows.append((2600, "not a date"))
     df = spark.createDataFrame(rows, "id bigint, sale_date string")
-    assert q.late_block_size(df) == 50
+    assert q.late_block_size(df) == 4
     got = {(r["id"], r["days_before_median"]) for r in q.late_sale_dates(df).collect()}
 
     distinct = sorted(set(rows))
@@ -55,12 +55,12 @@ def test_late_dates_against_a_plain_median(spark):
             days[(i, d)] = None
     blocks = {}
     for (i, d), day in days.items():
-        blocks.setdefault(i // 50, []).append(day)
+        blocks.setdefault(i // 4, []).append(day)
     want = set()
     for (i, d), day in days.items():
         if day is None:
             continue
-        med = statistics.median(v for v in blocks[i // 50] if v is not None)
+        med = statistics.median(v for v in blocks[i // 4] if v is not None)
         if med - day >= 14:
             want.add((i, float(med - day)))
     assert got == want

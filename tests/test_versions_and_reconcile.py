@@ -1,5 +1,3 @@
-import itertools
-
 import pytest
 
 from tablewright.operators.reconcile import match_rows, similarity
@@ -23,46 +21,42 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
     same_rows(fn(spark, sf001), sf001, sql)
 
 
-def _brute_force(cand, exp, tol=1e-7):
-    """Greedy matching over Python values, as a plain loop (small inputs only)."""
-    def norm(v):
-        if v is None:
-            return ""
-        try:
-            return float(v)
-        except ValueError:
-            return str(v).strip()
-
-    golden = []
-    for row in exp:
-        r = tuple(norm(v) for v in row)
-        if r not in golden:
-            golden.append(r)
-    distinct = len(golden)
-    matched = 0
-    for row in cand:
-        r = tuple(norm(v) for v in row)
-        for g in golden:
-            ok = all((abs(a - b) <= tol if isinstance(a, float) and isinstance(b, float) else a == b)
-                     for a, b in zip(r, g))
-            if ok:
-                matched += 1
-                golden.remove(g)
-                break
-    return matched, distinct
-
-
-def test_tolerant_matching_equals_brute_force(spark):
-    # Rows made up for the test: exact copies, near numbers, NULL versus empty text,
-    # numeric text and padded text.
+def test_tolerant_matching_of_known_rows(spark):
+    # Rows made up for the test.  Each expected row is matched once: repeats count once, near
+    # numbers match, NULL equals empty text, padding and the spelling of numbers don't matter.
     exp = [(1, "a", 2.0), (1, "a", 2.0), (2, "b", 3.00000005), (3, None, 4.0), (4, " x ", 5.0), (5, "007", 6.0),
-           (6, "z", 1e12)]
+           (6, "z", 1e12), (200_000_000_000, "big", 3.0), (7, "far", 1.0)]
     cand = [(1, "a", 2.00000001), (1, "a", 2.0), (2, "b", 3.0), (3, "", 4.0), (4, "x", 5.0), (5, "7", 6.0),
-            (6, "z", 1e12 + 0.0001), (9, "q", 1.0)]
+            (6, "z", 1e12 + 0.001), (200_000_000_000, "big", 3.00000005), (7, "far", 1.001)]
     schema = "id bigint, t string, v double"
     r = match_rows(spark.createDataFrame(cand, schema), spark.createDataFrame(exp, schema))
-    m, distinct = _brute_force(cand, exp)
-    assert (r.matched, r.candidate_rows, r.expected_rows, r.missing) == (m, len(cand), len(exp), distinct - m)
+    assert (r.matched, r.candidate_rows, r.expected_rows, r.missing) == (6, 9, 9, 2)
+
+
+def test_cascade_reaches_every_level(spark):
+    from pyspark.sql import functions as F
+    from tablewright.operators.joins import cascade_prune
+    tables = {"a": spark.createDataFrame([(1, "bad"), (2, "good"), (3, None)], "id int, state string"),
+              "b": spark.createDataFrame([(10, 1), (20, 2), (30, 9), (40, None)], "id int, a_id int"),
+              "c": spark.createDataFrame([(100, 10), (200, 20), (300, 30)], "id int, b_id int")}
+    kept = cascade_prune(tables, [("b", "a_id", "a", "id"), ("c", "b_id", "b", "id")], {"a": F.col("state") == "bad"})
+    assert {n: sorted(r["id"] for r in t.collect()) for n, t in kept.items()} == {"a": [2, 3], "b": [20], "c": [200]}
+
+
+def test_changes_build_on_each_other(spark, sf0001, scratch_dir):
+    from tablewright.plans.table_ops import apply_delete, apply_update
+    apply_update(spark, sf0001, "legacy_orders", "id % 3 = 0", {"order_status": "'first'"}, scratch_dir)
+    apply_update(spark, sf0001, "legacy_orders", "id % 3 = 1", {"order_status": "'second'"}, scratch_dir)
+    left = apply_delete(spark, sf0001, "legacy_orders", "id % 3 = 2", scratch_dir)
+    assert {(r["id"] % 3, r["order_status"]) for r in left.collect()} == {(0, "first"), (1, "second")}
+
+
+def test_only_queries_run(spark, scratch_dir):
+    from tablewright.sources import run_sql
+    t = {"t": spark.range(3)}
+    assert run_sql(spark, t, "-- how many\n(SELECT count(*) AS n FROM t);").first()["n"] == 3
+    with pytest.raises(ValueError):
+        run_sql(spark, t, f"WITH a AS (SELECT * FROM t) INSERT OVERWRITE DIRECTORY '{scratch_dir}/x' USING parquet SELECT * FROM a")
 
 
 def test_similarity_cases():
@@ -93,7 +87,8 @@ def test_initial_scores_and_output_reconciliation(spark, sf0001):
     assert st["hygiene_points"] == pytest.approx(0.10)
     assert scores["two_system_consolidation"]["hygiene_points"] == pytest.approx(0.05)
     out = {r["migration"]: r["score"] for r in rq.reconcile_migration_output(spark, sf0001).collect()}
-    assert out == {"product_version_merge": 0.99, "staging_cleanse": 0.99}
+    # The staging feed repeats ids and codes, so its inventory breaks its own keys.
+    assert out == {"product_version_merge": 0.99, "staging_cleanse": pytest.approx(0.90)}
     loss = rq.reconcile_loss_check(spark, sf0001).collect()
     assert {r["status"] for r in loss} <= {"missing", "extra", "empty", "ok"}
     fks = {(r["migration"], r["table_name"]): r["expected_fks"] for r in rq.reconcile_fk_coverage(spark, sf0001).collect()}
