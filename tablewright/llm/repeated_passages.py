@@ -111,8 +111,12 @@ def _span_arrays(column: pa.ListArray, lo: int, hi: int) -> tuple[np.ndarray, np
     return np.repeat(np.arange(hi - lo), n), values.field("first").to_numpy(), values.field("last").to_numpy()
 
 
-def _windows(texts: DataFrame, length: int) -> DataFrame:
-    """The hash of each window that starts within a span of its text."""
+def _windows(texts: DataFrame, length: int, bits=None) -> DataFrame:
+    """The windows that start within a span of their text.
+
+    Without ``bits`` only their hashes, twice if repeated in a slice of texts; with them, the
+    place of each window whose hash they may contain.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, offsets in slices(batch.column(2)):
@@ -120,13 +124,19 @@ def _windows(texts: DataFrame, length: int) -> DataFrame:
                 n = last - first + 1
                 start = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                 text = np.repeat(text, n)
-                at, row = start + offsets[text], pa.array(lo + text)
+                at = start + offsets[text]
                 value = mix(span_hash(prefix_hash(data), at, at + length))
+                if bits is None:
+                    value, n = np.unique(value, return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.append(value, value[n > 1]).view(np.int64))], ["window"])
+                    continue
+                hit = may_contain(bits.value, value)
+                row = pa.array(lo + text[hit])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(value.view(np.int64)), batch.column(0).take(row), batch.column(1).take(row), pa.array(start.astype(np.int32))],
+                    [pa.array(value[hit].view(np.int64)), batch.column(0).take(row), batch.column(1).take(row), pa.array(start[hit].astype(np.int32))],
                     ["window", "doc_id", "row", "first"])
 
-    return texts.mapInArrow(run, "window long, doc_id long, row long, first int")
+    return texts.mapInArrow(run, "window long" if bits is None else "window long, doc_id long, row long, first int")
 
 
 def _cut(texts: DataFrame, length: int) -> DataFrame:
@@ -160,7 +170,7 @@ def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None)
     ``length`` stay whole; rows equal in doc_id and text count as one document and get the
     same result; a NULL doc_id comes before all others; other columns are ignored.
     """
-    spark, gram = docs.sparkSession, gram or max(1, length // 2)
+    spark, gram = docs.sparkSession, gram or max(1, length * 2 // 3)
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     repeated = stored(_anchors(docs, length, gram).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                       .select("anchor"), "anchors")
@@ -177,9 +187,10 @@ def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None)
     differing = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     edges = bodies.join(differing, "anchor").select("at.row", "at.first", "at.last")
     texts, _ = _with_texts(docs, edges)
-    windows = stored(_windows(texts.where("spans is not null").dropDuplicates(["row"]), length), "windows")
-    again = windows.groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window")
-    windows = stored(windows.join(again, "window"), "repeated-windows")
+    texts = stored(texts.where("spans is not null").dropDuplicates(["row"]), "edge-texts")
+    again = stored(_windows(texts, length).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "windows")
+    bits = spark.sparkContext.broadcast(membership_bits(again, "window"))
+    windows = stored(_windows(texts, length, bits), "repeated-windows")
     earliest = windows.groupBy("window").agg(F.min(place).alias("low"))
     single = (windows.join(earliest, "window").where(place > F.col("low"))
               .select("row", "first", F.col("first").alias("last")))
