@@ -14,7 +14,7 @@ repeat is looked at closely:
    window, each distinct run once.
 
 Steps 2 and 3 are grouped minima and joins, which a passage found in a third of all documents
-does not bring into one task.  Strings are compared by 64-bit hashes, runs by two of them.
+does not bring into one task.  Strings are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -170,7 +170,7 @@ def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None)
     ``length`` stay whole; rows equal in doc_id and text count as one document and get the
     same result; a NULL doc_id comes before all others; other columns are ignored.
     """
-    spark, gram = docs.sparkSession, gram or max(1, length * 2 // 3)
+    spark, gram = docs.sparkSession, gram or max(1, length // 2)
     docs = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     repeated = stored(_anchors(docs, length, gram).groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                       .select("anchor"), "anchors")
@@ -180,8 +180,7 @@ def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None)
 
     bodies = stored(runs.groupBy("anchor", "body").agg(F.min(F.struct("doc_id", "row", "first", "last")).alias("at"),
                                                        F.count(F.lit(1)).alias("n")), "bodies")
-    copies = (runs.join(bodies.where("n > 1").select("anchor", "body", F.struct("at.doc_id", "at.row", "at.first").alias("low")),
-                        ["anchor", "body"])
+    copies = (runs.drop("anchor").join(bodies.where("n > 1").select("body", F.struct("at.doc_id", "at.row", "at.first").alias("low")), "body")
               .where(place > F.col("low")).select("row", "first", "last"))
 
     differing = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
@@ -195,7 +194,7 @@ def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None)
     single = (windows.join(earliest, "window").where(place > F.col("low"))
               .select("row", "first", F.col("first").alias("last")))
 
-    changed, whole = _with_texts(docs, copies.unionByName(single).distinct())
+    changed, whole = _with_texts(docs, copies.unionByName(single))
     size = F.octet_length("text").cast("long")
     return _cut(changed, length).unionByName(
         whole.select("doc_id", size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
