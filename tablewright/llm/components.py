@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import stored
+from .storage import release, stored
 
 
 def _stars(links: DataFrame, upward: bool) -> DataFrame:
@@ -35,7 +35,8 @@ def components(links: DataFrame) -> DataFrame:
                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     digest = None
     while True:
-        state = stored(_stars(_stars(state, upward=True), upward=False), "links")
+        last, state = state, stored(_stars(_stars(state, upward=True), upward=False), "links")
+        release(last)
         seen = state.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if seen == digest:
             break

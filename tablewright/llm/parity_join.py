@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import may_contain, membership_bits, stored
+from .storage import may_contain, membership_bits, release, stored
 from .text_arrays import mix, shingles, slices
 
 _BAND_RATIO = 1.2
@@ -142,7 +142,9 @@ def _node_texts(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFra
     """(node, n, text) for each wanted node, from the first document of the node."""
     owners = stored(nodes.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"),
                                                                    F.first("n_shingles").alias("n")), "owners")
-    return stored(_texts(docs, owners).join(owners, "doc_id").dropDuplicates(["node"]).select("node", "n", "text"), "texts")
+    texts = stored(_texts(docs, owners).join(owners, "doc_id").dropDuplicates(["node"]).select("node", "n", "text"), "texts")
+    release(owners)
+    return texts
 
 
 def _shared_shingles(texts: DataFrame, size: int) -> DataFrame:
@@ -196,11 +198,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     repeated = stored(_all_keys(docs, shingle_words, percent).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
                       .where("n > 1").select("key"), "repeated-keys")
     bits = spark.sparkContext.broadcast(membership_bits(repeated, "key"))
-    nodes = stored(_nodes(docs, shingle_words, percent, bits), "nodes")
-    keyed = nodes.select("node", "n_shingles", F.explode("keys").alias("key")).distinct()
-    nodes = nodes.drop("keys")
+    with_keys = stored(_nodes(docs, shingle_words, percent, bits), "nodes")
+    nodes = stored(with_keys.drop("keys"), "nodes")
+    keyed = with_keys.select("node", "n_shingles", F.explode("keys").alias("key")).distinct()
     holders = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     keyed = stored(keyed.join(holders, "key"), "keyed")
+    release(repeated, with_keys)
 
     # Compare each node with the one that shares most blocks: the likely centre of its group.
     weights = keyed.groupBy("node").agg(F.sum("holders").alias("weight"))
@@ -213,6 +216,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = _node_texts(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     links = stored(_verified(pairs, texts, shingle_words, percent), "links")
     groups = stored(components(links), "groups")
+    release(texts)
 
     # Blocks whose holders are still in different components: compare those directly.  A pair
     # has at most the shingles in common that both share with anyone, which rules out most.
@@ -220,6 +224,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
     placed = stored(placed.join(mixed, "key").select("key", "node", "component"), "open-keys")
+    release(keyed, groups)
     texts = _node_texts(docs, nodes, placed.select("node").distinct())
     left, before = texts.count(), None
     shares = texts.select("node")
@@ -235,9 +240,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                            & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent))
                   .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "rest")
-    links = links.unionByName(_verified(rest, texts, shingle_words, percent))
-
-    groups = components(links)
+    groups = components(links.unionByName(_verified(rest, texts, shingle_words, percent)))
+    release(pairs, links, texts, rest)
     members = nodes.where("n_shingles > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (members.join(first, "component").select("doc_id", "n_shingles", "component_id")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .storage import may_contain, membership_bits, stored
+from .storage import may_contain, membership_bits, release, stored
 from .text_arrays import mix, prefix_hash, slices, span_hash
 
 _PLACE_BITS = 24
@@ -88,9 +88,13 @@ def _repeated_runs(docs: DataFrame, length: int, gram: int, bits) -> DataFrame:
     return docs.mapInArrow(run, "anchor long, body long, doc_id long, row long, first int, last int")
 
 
+def _by_text(spans: DataFrame) -> DataFrame:
+    """The spans of each text as an array of (first, last)."""
+    return stored(spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+
+
 def _with_texts(docs: DataFrame, spans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Texts with their spans as an array of (first, last), and the texts that have none."""
-    spans = stored(spans.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")), "spans")
+    """Texts with their array of spans, and the texts that have none."""
     bits = docs.sparkSession.sparkContext.broadcast(membership_bits(spans, "row", 23))
 
     def picked(inside: bool):
@@ -176,6 +180,7 @@ def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None)
                       .select("anchor"), "anchors")
     bits = spark.sparkContext.broadcast(membership_bits(repeated, "anchor"))
     runs = stored(_repeated_runs(docs, length, gram, bits), "runs")
+    release(repeated)
     place = F.struct("doc_id", "row", "first")
 
     bodies = stored(runs.groupBy("anchor", "body").agg(F.min(F.struct("doc_id", "row", "first", "last")).alias("at"),
@@ -184,17 +189,19 @@ def without_repeats(docs: DataFrame, length: int = 100, gram: int | None = None)
               .where(place > F.col("low")).select("row", "first", "last"))
 
     differing = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    edges = bodies.join(differing, "anchor").select("at.row", "at.first", "at.last")
-    texts, _ = _with_texts(docs, edges)
-    texts = stored(texts.where("spans is not null").dropDuplicates(["row"]), "edge-texts")
+    edges = _by_text(bodies.join(differing, "anchor").select("at.row", "at.first", "at.last"))
+    texts = stored(_with_texts(docs, edges)[0].where("spans is not null").dropDuplicates(["row"]), "edge-texts")
     again = stored(_windows(texts, length).groupBy("window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("window"), "windows")
     bits = spark.sparkContext.broadcast(membership_bits(again, "window"))
     windows = stored(_windows(texts, length, bits), "repeated-windows")
+    release(edges, texts, again)
     earliest = windows.groupBy("window").agg(F.min(place).alias("low"))
     single = (windows.join(earliest, "window").where(place > F.col("low"))
               .select("row", "first", F.col("first").alias("last")))
 
-    changed, whole = _with_texts(docs, copies.unionByName(single))
+    spans = _by_text(copies.unionByName(single))
+    release(runs, bodies, windows)
+    changed, whole = _with_texts(docs, spans)
     size = F.octet_length("text").cast("long")
     return _cut(changed, length).unionByName(
         whole.select("doc_id", size.alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,16 +12,36 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
+#: Frees a query's shuffle files as it ends; what is written here is never read from a shuffle again.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and read it back.
 
     Cuts the lineage in a way that survives lost executors and gives later joins true
-    table sizes.  The folder's owner clears it like any checkpoint.
+    table sizes.  ``release`` deletes the table; the folder's owner clears what is left.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` made, once all that reads them is itself stored."""
+    for table in tables:
+        spark, folder = table.sparkSession, _folders.pop(table)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def membership_bits(df: DataFrame, column: str, log2_bits: int = 26) -> np.ndarray:
