@@ -12,9 +12,9 @@ block, odd bits of the block), and the candidates are verified on their texts.
   most that many empty blocks need not emit them and still shares a filled one.
 * Equal sets collapse into one node first.  In a group of near copies each node is compared
   with the centre of each shared block; only nodes that are then still in different
-  components are compared directly, if the shingles they share with anyone could make them
-  similar enough.  Every link between components is found, and a group of n copies costs
-  about n comparisons.
+  components are compared directly: by dense sketches within the join, if the shingles they
+  share with anyone could make them similar enough, and by their texts only where the
+  sketches differ in few enough bits.  Every link between components is found.
 
 Nodes are 64-bit fingerprints of shingle sets.
 """
@@ -33,6 +33,7 @@ from .storage import may_contain, membership_bits, release, stored
 from .text_arrays import mix, shingles, slices
 
 _BAND_RATIO = 1.2
+_SKETCH_WORDS = 16
 
 
 class _Bands:
@@ -162,6 +163,23 @@ def _shared_shingles(texts: DataFrame, size: int) -> DataFrame:
             .join(texts.select("node", "n"), "node"))
 
 
+def _dense_sketches(texts: DataFrame, size: int) -> DataFrame:
+    """(node, bits_0, bits_1, ...): one bit flipped per shingle of the node's text."""
+    names = [f"bits_{i}" for i in range(_SKETCH_WORDS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lo, hi, data, offsets in slices(batch.column(1)):
+                value, text = shingles(data, offsets, size)
+                bits = np.zeros((_SKETCH_WORDS, hi - lo), np.uint64)
+                word = (value >> np.uint64(32)) % np.uint64(_SKETCH_WORDS)
+                np.bitwise_xor.at(bits, (word.astype(np.int64), text), np.uint64(1) << (value & np.uint64(63)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *(pa.array(b.view(np.int64)) for b in bits)],
+                                                 ["node", *names])
+
+    return texts.select("node", "text").mapInArrow(run, "node long, " + ", ".join(f"{name} long" for name in names))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets are similar enough."""
     left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
@@ -232,12 +250,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         shares = stored(_shared_shingles(texts.join(shares.select("node"), "node"), shingle_words)
                         .where(F.col("common") * 100 >= F.col("n") * percent), "open-nodes")
         left, before = shares.count(), left
-    placed = placed.join(shares, "node")
-    one, other = (placed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "component", "n", "common")]) for x in "ab")
+    sketches = _dense_sketches(texts.join(shares.select("node"), "node"), shingle_words)
+    placed = placed.join(shares.join(sketches, "node"), "node")
+    one, other = (placed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in placed.columns if c != "key"]) for x in "ab")
     most = F.least("common_a", "common_b")
+    distance = sum(F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(_SKETCH_WORDS))
     rest = stored(one.join(other, (one["key"] == other["key"]) & (F.col("node_a") < F.col("node_b"))
                            & (F.col("component_a") != F.col("component_b"))
-                           & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent))
+                           & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent)
+                           & (distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
                   .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "rest")
     groups = components(links.unionByName(_verified(rest, texts, shingle_words, percent)))
