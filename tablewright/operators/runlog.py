@@ -150,6 +150,35 @@ def run_summaries(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOL
                     F.coalesce(F.col("final_score") >= F.lit(success), F.lit(False)).alias("success")))
 
 
+def score_curves(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD,
+                 block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Mean score after each step per model and task; a run that is over keeps its last score.
+
+    A run's score at a step is its initial score plus its changes so far, so summing the
+    changes per step number and running over those sums gives every mean without filling in
+    the steps a run lacks.  A missing score counts 0, and so does a run without steps.
+    """
+    rows, blocks = _blocks(steps.select("run_id", "step", F.coalesce("score", F.lit(0.0)).alias("score"), "submit_final"),
+                           runs.withColumn("initial_score", F.coalesce("initial_score", F.lit(0.0))), block_bits)
+    kept = _kept(rows, blocks, threshold).select("run_id", "step", "delta")
+    last = kept.groupBy("run_id").agg(F.max("step").alias("last_step"))
+    placed = (runs.select("run_id", "model", "task", F.coalesce("initial_score", F.lit(0.0)).alias("initial_score"))
+              .join(last, "run_id", "left"))
+    groups = placed.groupBy("model", "task").agg(
+        F.count(F.lit(1)).alias("runs"), F.count("last_step").alias("with_steps"),
+        F.sum(F.when(F.col("last_step").isNotNull(), F.col("initial_score"))).alias("initial"))
+    # Every run's last step is a kept step, so both sides have their rows at the same step numbers.
+    changes = (kept.join(placed, "run_id").groupBy("model", "task", "step")
+               .agg(F.sum("delta").alias("change"), F.count_if(F.col("step") == F.col("last_step")).alias("ending")))
+    so_far = Window.partitionBy("model", "task").orderBy("step")
+    before = F.sum("ending").over(so_far) - F.col("ending")
+    curve = changes.withColumns({"gained": F.sum("change").over(so_far), "over": before})
+    same_group = curve["model"].eqNullSafe(groups["model"]) & curve["task"].eqNullSafe(groups["task"])
+    return curve.join(groups, same_group).select(
+        curve["model"], curve["task"], "step", "runs", (F.col("with_steps") - F.col("over")).alias("active_runs"),
+        ((F.col("initial") + F.col("gained")) / F.col("runs")).alias("mean_score"))
+
+
 def model_task_scores(summaries: DataFrame) -> DataFrame:
     """Mean final score (missing counts 0) and success rate per model and task."""
     return summaries.groupBy("model", "task").agg(

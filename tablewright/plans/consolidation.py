@@ -103,7 +103,8 @@ def _modern_customer_links(tx_users: DataFrame, customers: DataFrame) -> DataFra
     return by_uuid.select(*cols).unionByName(by_email.select(*cols))
 
 
-def unified_orders(t: dict[str, DataFrame], customers: DataFrame, products: DataFrame) -> DataFrame:
+def _linked_orders(t: dict[str, DataFrame], customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows of the unified orders before they get ids, with the ``order_id`` of their source order."""
     prod = products.select(F.col("id").alias("product_id"), F.col("code").alias("p_code"))
     legacy_ids = t["legacy_customers"].select(F.col("id").alias("lc_id"))
     lo = t["legacy_orders"].join(legacy_ids, F.col("customer_id") == F.col("lc_id"), "left_semi")
@@ -123,12 +124,37 @@ def unified_orders(t: dict[str, DataFrame], customers: DataFrame, products: Data
                            map_codes("tx_status", STATUS_LABELS, "unknown").alias("status"),
                            F.col("tx_created").alias("order_date"), F.lit("modern").alias("source"),
                            F.lit(1).alias("branch")))
-    numbered = assign_ids(legacy_part.unionByName(modern_part),
-                          ["branch", "order_id", "customer_id", "product_id"])
+    return legacy_part.unionByName(modern_part)
+
+
+def unified_orders(t: dict[str, DataFrame], customers: DataFrame, products: DataFrame) -> DataFrame:
+    numbered = assign_ids(_linked_orders(t, customers, products), ["branch", "order_id", "customer_id", "product_id"])
     return numbered.select("id", "customer_id", "product_id", "amount", "currency", "status", "order_date",
                            "source")
 
 
+def control_totals(t: dict[str, DataFrame], customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Orders and money per source and currency: in the sources, lost, counted again, and unified.
+
+    The unified rows are counted per source order first, so a source order is joined to one row
+    however often it was multiplied.  A missing amount adds 0.
+    """
+    orders = (t["legacy_orders"].select(F.lit("legacy").alias("source"), F.col("id").alias("order_id"),
+                                        lenient_number("total_amount").alias("amount"), F.lit("USD").alias("currency"))
+              .unionByName(t["modern_transactions"].select(
+                  F.lit("modern").alias("source"), F.col("id").alias("order_id"), "amount",
+                  F.coalesce("currency", F.lit("USD")).alias("currency"))))
+    copies = _linked_orders(t, customers, products).groupBy("source", "order_id").agg(F.count(F.lit(1)).alias("copies"))
+    counted = orders.join(copies, ["source", "order_id"], "left").withColumns(
+        {"copies": F.coalesce("copies", F.lit(0)), "amount": F.coalesce("amount", F.lit(0.0))})
+    times = {"source": F.lit(1), "lost": (F.col("copies") == 0).cast("int"),
+             "extra": F.greatest(F.col("copies") - 1, F.lit(0)), "unified": F.col("copies")}
+    names = {"source": "source_orders", "lost": "lost_orders", "extra": "extra_rows", "unified": "unified_rows"}
+    return counted.groupBy("source", "currency").agg(*[
+        column for name, n in times.items()
+        for column in (F.sum(n).cast("bigint").alias(names[name]), F.sum(n * F.col("amount")).alias(f"{name}_amount"))])
+
+
 def _tx_with_users(t: dict[str, DataFrame]) -> DataFrame:
     users = t["modern_users"].select(F.col("uuid").alias("u_uuid"), F.col("email_address").alias("u_email"))
     tx = t["modern_transactions"].select(F.col("id").alias("tx_id"), "user_uuid", "item_sku", "amount",
@@ -278,6 +304,13 @@ def q_unified_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return build(_load(spark, source_dir))["unified_orders"]
 
 
+def consolidation_control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What order money the consolidation loses or counts more than once."""
+    t = _load(spark, source_dir)
+    return control_totals(t, unified_customers(t["legacy_customers"], t["modern_users"]),
+                          unified_products(t["legacy_products"], t["modern_catalog"]))
+
+
 def q_consolidation_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     return migration_issues(_load(spark, source_dir))
 
@@ -369,7 +402,7 @@ WITH u AS (
 SELECT CAST(row_number() OVER (ORDER BY branch, code) AS BIGINT) AS id, code, title, price, source FROM u
 """
 
-UNIFIED_ORDERS_SQL = f"""
+_LINKED_ORDERS_SQL = f"""
 WITH uc AS ({UNIFIED_CUSTOMERS_SQL}), up AS ({UNIFIED_PRODUCTS_SQL}),
 lg AS (
   SELECT o.id AS order_id, uc.id AS customer_id, up.id AS product_id, {_sql_lenient('o.total_amount')} AS amount,
@@ -387,12 +420,38 @@ md AS (
   JOIN modern_users u ON u.uuid = t.user_uuid
   JOIN uc ON uc.modern_uuid = t.user_uuid OR (u.email_address IS NOT NULL AND uc.email = u.email_address)
   LEFT JOIN up ON up.code = t.item_sku),
-a AS (SELECT * FROM lg UNION ALL SELECT * FROM md)
+a AS (SELECT * FROM lg UNION ALL SELECT * FROM md)"""
+
+UNIFIED_ORDERS_SQL = f"""
+{_LINKED_ORDERS_SQL}
 SELECT CAST(row_number() OVER (ORDER BY branch, order_id, customer_id, product_id NULLS FIRST) AS BIGINT) AS id,
        customer_id, product_id, amount, currency, status, order_date, source
 FROM a
 """
 
+CONTROL_TOTALS_SQL = f"""
+{_LINKED_ORDERS_SQL},
+o AS (
+  SELECT 'legacy' AS source, id, {_sql_lenient('total_amount')} AS amount, 'USD' AS currency FROM legacy_orders
+  UNION ALL
+  SELECT 'modern', id, amount, coalesce(currency, 'USD') FROM modern_transactions),
+numbered AS (SELECT source, currency, amount, row_number() OVER (PARTITION BY source, order_id) AS k FROM a),
+u AS (
+  SELECT source, currency, count(*) AS n, sum(amount) AS amount, count(*) FILTER (WHERE k > 1) AS extra,
+         sum(amount) FILTER (WHERE k > 1) AS extra_amount
+  FROM numbered GROUP BY source, currency),
+s AS (
+  SELECT source, currency, count(*) AS n, sum(amount) AS amount, count(*) FILTER (WHERE lost) AS lost,
+         sum(amount) FILTER (WHERE lost) AS lost_amount
+  FROM (SELECT o.*, NOT EXISTS (SELECT 1 FROM a WHERE a.source = o.source AND a.order_id = o.id) AS lost FROM o)
+  GROUP BY source, currency)
+SELECT s.source, s.currency, s.n AS source_orders, coalesce(s.amount, 0) AS source_amount,
+       s.lost AS lost_orders, coalesce(s.lost_amount, 0) AS lost_amount,
+       coalesce(u.extra, 0) AS extra_rows, coalesce(u.extra_amount, 0) AS extra_amount,
+       coalesce(u.n, 0) AS unified_rows, coalesce(u.amount, 0) AS unified_amount
+FROM s LEFT JOIN u ON u.source = s.source AND u.currency = s.currency
+"""
+
 CONSOLIDATION_ISSUES_SQL = """
 WITH a AS (
   SELECT 0 AS branch, id AS k, 'legacy' AS source_system, 'legacy_customers' AS source_table,

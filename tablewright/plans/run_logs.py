@@ -56,6 +56,11 @@ def model_task_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.model_task_scores(run_summaries(spark, source_dir))
 
 
+def score_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How fast models progress: mean score over all runs after each step, per model and task."""
+    return L.score_curves(_steps(spark, source_dir, "score", "submit_final"), _runs(spark, source_dir))
+
+
 def model_means(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.model_means(model_task_scores(spark, source_dir))
 
@@ -206,6 +211,23 @@ SELECT model, task, CAST(count(*) AS BIGINT) AS runs, avg(coalesce(final_score,
 FROM rs GROUP BY model, task
 """
 
+SCORE_CURVES_SQL = f"""
+WITH en AS ({RUN_END_SQL}),
+k AS (
+  SELECT s.run_id, s.step, s.score, lead(s.step) OVER (PARTITION BY s.run_id ORDER BY s.step) AS next_step
+  FROM (SELECT DISTINCT run_id, step, score FROM steps) s JOIN en ON en.run_id = s.run_id
+  WHERE en.end_step IS NULL OR s.step <= en.end_step),
+l AS (SELECT run_id, max(step) AS last_step FROM k GROUP BY run_id),
+g AS (SELECT DISTINCT r.model, r.task, k.step FROM k JOIN runs r ON r.run_id = k.run_id)
+SELECT g.model, g.task, g.step, CAST(count(*) AS BIGINT) AS runs,
+       CAST(count(*) FILTER (WHERE l.last_step >= g.step) AS BIGINT) AS active_runs,
+       avg(CASE WHEN l.run_id IS NULL THEN 0 WHEN k.run_id IS NULL THEN r.initial_score ELSE k.score END) AS mean_score
+FROM g JOIN runs r ON r.model = g.model AND r.task = g.task
+LEFT JOIN l ON l.run_id = r.run_id
+LEFT JOIN k ON k.run_id = r.run_id AND k.step <= g.step AND (k.next_step IS NULL OR k.next_step > g.step)
+GROUP BY g.model, g.task, g.step
+"""
+
 MODEL_MEANS_SQL = f"""
 WITH mt AS ({MODEL_TASK_SCORES_SQL})
 SELECT model, CAST(count(*) AS BIGINT) AS tasks, avg(mean_score) AS mean_score FROM mt GROUP BY model

@@ -193,3 +193,12 @@ MERGED_PRODUCTS = table(
     "id bigint, name string, price double, category string, supplier string, brand string, sku string, "
     "source string",
     not_null=("name", "price", "source"), primary_key=("id",), required=("id",))
+
+# --- Target of the product schema upgrade: the columns of version 2 with soft deletion. ---
+UPGRADED_PRODUCTS = TableSpec(
+    "products", (*PRODUCTS_V2.columns, ColumnSpec("is_deleted", "bigint", not_null=True, default="0"),
+                 ColumnSpec("deleted_at", "string")), primary_key=("id",))
+# Rows of version 1 that lack a value the upgraded table requires.
+SET_ASIDE_PRODUCTS = table(
+    "products_set_aside", "id bigint, name string, price string, category string, supplier string, reason string",
+    not_null=("reason",))

@@ -8,6 +8,7 @@ CASES = [
     (q.q_unified_customers, q.UNIFIED_CUSTOMERS_SQL),
     (q.q_unified_products, q.UNIFIED_PRODUCTS_SQL),
     (q.q_unified_orders, q.UNIFIED_ORDERS_SQL),
+    (q.consolidation_control_totals, q.CONTROL_TOTALS_SQL),
     (q.q_consolidation_issues, q.CONSOLIDATION_ISSUES_SQL),
     (q.q_consolidation_dropped_rows, q.DROPPED_ROWS_SQL),
     (q.q_customer_match_rate, q.MATCH_RATE_SQL),

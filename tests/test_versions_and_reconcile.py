@@ -9,6 +9,7 @@ from .oracle import same_rows
 
 CASES = [
     (q.product_version_merge, q.MERGE_SQL),
+    (q.product_schema_upgrade, q.UPGRADE_SQL),
     (q.product_version_conflicts, q.CONFLICTS_SQL),
     (sc.source_not_null_report, sc.NOT_NULL_SQL),
     (sc.source_unique_report, sc.UNIQUE_SQL),
@@ -21,6 +22,15 @@ def test_matches_reference_sql(spark, sf001, fn, sql):
     same_rows(fn(spark, sf001), sf001, sql)
 
 
+def test_upgrade_sets_aside_rows_that_lack_a_value(spark):
+    v1 = spark.createDataFrame([(1, "pen", "$2.50", "office", "acme"), (2, "cup", "N/A", "", None), (3, "hat", "4", None, "acme"),
+                                (4, None, "5", "home", None)], "id bigint, name string, price string, category string, supplier string")
+    upgraded, aside = q.upgrade(v1)
+    assert sorted(tuple(r) for r in upgraded.collect()) == [(1, "pen", 2.5, "office", None, None, 0, None),
+                                                            (2, "cup", 0.0, "", None, None, 0, None)]
+    assert {(r["id"], r["price"], r["reason"]) for r in aside.collect()} == {(3, "4", "null_category"), (4, "5", "null_name")}
+
+
 def test_tolerant_matching_of_known_rows(spark):
     # Rows made up for the test.  Each expected row is matched once: repeats count once, near
     # numbers match, NULL equals empty text, padding and the spelling of numbers don't matter.
