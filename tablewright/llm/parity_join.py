@@ -236,12 +236,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = stored(components(links), "groups")
     release(texts)
 
-    # Blocks whose holders are still in different components: compare those directly.  A pair
-    # has at most the shingles in common that both share with anyone, which rules out most.
+    # Blocks whose holders are still in different components: compare those directly, the nodes
+    # outside a block's largest component with all others, so that a large group of copies is
+    # not compared with itself.  A pair has at most the shingles in common that both share with
+    # anyone, which rules out most.
     placed = keyed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    placed = stored(placed.join(mixed, "key").select("key", "node", "component"), "open-keys")
+    mixed = (placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("members")).groupBy("key")
+             .agg(F.count(F.lit(1)).alias("parts"), F.max(F.struct("members", "component")).alias("largest"))
+             .where("parts > 1"))
+    placed = stored(placed.join(mixed, "key").select("key", "node", "component",
+                                                     (F.col("component") != F.col("largest.component")).alias("outside")), "open-keys")
     release(keyed, groups)
     texts = _node_texts(docs, nodes, placed.select("node").distinct())
     left, before = texts.count(), None
@@ -255,11 +259,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     one, other = (placed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in placed.columns if c != "key"]) for x in "ab")
     most = F.least("common_a", "common_b")
     distance = sum(F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(_SKETCH_WORDS))
-    rest = stored(one.join(other, (one["key"] == other["key"]) & (F.col("node_a") < F.col("node_b"))
-                           & (F.col("component_a") != F.col("component_b"))
+    rest = stored(one.where("outside_a").join(other, (one["key"] == other["key"]) & (F.col("component_a") != F.col("component_b"))
+                           & (~F.col("outside_b") | (F.col("node_a") < F.col("node_b")))
                            & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent)
                            & (distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
-                  .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+                  .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "rest")
     groups = components(links.unionByName(_verified(rest, texts, shingle_words, percent)))
     release(pairs, links, texts, rest)
