@@ -19,7 +19,9 @@ from ..functions import lenient_number, map_codes
 from ..functions.numbers import is_clean_money
 from ..functions.text import py_strip
 from ..operators.ids import assign_ids
-from ..operators.quality import violation_counts
+from ..operators.joins import join_any_key, lookup_optional
+from ..operators.quality import flag_rows, violation_counts
+from ..operators.reshape import union_sources
 from ..session import output_root
 from ..sources import load_tables, publish_tables
 
@@ -79,12 +81,11 @@ def unified_customers(legacy: DataFrame, modern: DataFrame) -> DataFrame:
 
 
 def unified_products(legacy_products: DataFrame, catalog: DataFrame) -> DataFrame:
-    lg = legacy_products.select(F.lit(0).alias("branch"), F.col("code"), F.col("description").alias("title"),
-                                lenient_number("unit_price").alias("price"), F.lit("legacy").alias("source"))
-    md = catalog.select(F.lit(1).alias("branch"), F.col("sku").alias("code"), F.col("title"),
-                        F.col("base_price").alias("price"), F.lit("modern").alias("source"))
-    numbered = assign_ids(lg.unionByName(md), ["branch", "code"])
-    return numbered.select("id", "code", "title", "price", "source")
+    stacked = union_sources([(legacy_products, {"title": "description", "price": lenient_number("unit_price")}),
+                             (catalog, {"code": "sku", "price": "base_price"})],
+                            S.UNIFIED_PRODUCTS, "source", ["legacy", "modern"])
+    # The tags sort legacy products first.
+    return assign_ids(stacked.drop("id"), ["source", "code"]).select("id", "code", "title", "price", "source")
 
 
 def _modern_customer_links(tx_users: DataFrame, customers: DataFrame) -> DataFrame:
@@ -95,30 +96,23 @@ def _modern_customer_links(tx_users: DataFrame, customers: DataFrame) -> DataFra
     """
     cu = customers.select(F.col("id").alias("customer_id"), F.col("modern_uuid").alias("c_uuid"),
                           F.col("email").alias("c_email"))
-    by_uuid = tx_users.join(cu, F.col("user_uuid") == F.col("c_uuid"), "inner")
-    by_email = (tx_users.filter(F.col("u_email").isNotNull())
-                .join(cu, F.col("u_email") == F.col("c_email"), "inner")
-                .filter(~F.coalesce(F.col("c_uuid") == F.col("user_uuid"), F.lit(False))))
-    cols = [c for c in tx_users.columns] + ["customer_id"]
-    return by_uuid.select(*cols).unionByName(by_email.select(*cols))
+    return join_any_key(tx_users, cu, [("user_uuid", "c_uuid"), ("u_email", "c_email")]).drop("c_uuid", "c_email")
 
 
 def _linked_orders(t: dict[str, DataFrame], customers: DataFrame, products: DataFrame) -> DataFrame:
     """Rows of the unified orders before they get ids, with the ``order_id`` of their source order."""
-    prod = products.select(F.col("id").alias("product_id"), F.col("code").alias("p_code"))
     legacy_ids = t["legacy_customers"].select(F.col("id").alias("lc_id"))
     lo = t["legacy_orders"].join(legacy_ids, F.col("customer_id") == F.col("lc_id"), "left_semi")
     lcust = customers.filter(F.col("legacy_id").isNotNull()).select(
         F.col("id").alias("uc_id"), F.col("legacy_id").alias("uc_legacy"))
-    legacy_part = (lo.join(lcust, F.col("customer_id") == F.col("uc_legacy"), "inner")
-                   .join(prod, F.col("product_code") == F.col("p_code"), "left")
+    legacy_linked = lo.join(lcust, F.col("customer_id") == F.col("uc_legacy"), "inner")
+    legacy_part = (lookup_optional(legacy_linked, products, "product_code", "code", "product_id")
                    .select(F.col("id").alias("order_id"), F.col("uc_id").alias("customer_id"), "product_id",
                            lenient_number("total_amount").alias("amount"), F.lit("USD").alias("currency"),
                            F.col("order_status").alias("status"), F.col("order_date"),
                            F.lit("legacy").alias("source"), F.lit(0).alias("branch")))
     tx_users = _tx_with_users(t)
-    modern_part = (_modern_customer_links(tx_users, customers)
-                   .join(prod, F.col("item_sku") == F.col("p_code"), "left")
+    modern_part = (lookup_optional(_modern_customer_links(tx_users, customers), products, "item_sku", "code", "product_id")
                    .select(F.col("tx_id").alias("order_id"), "customer_id", "product_id",
                            F.col("amount"), F.coalesce(F.col("currency"), F.lit("USD")).alias("currency"),
                            map_codes("tx_status", STATUS_LABELS, "unknown").alias("status"),
@@ -163,10 +157,10 @@ def _tx_with_users(t: dict[str, DataFrame]) -> DataFrame:
 
 
 def migration_issues(t: dict[str, DataFrame]) -> DataFrame:
-    legacy = t["legacy_customers"].filter(F.col("contact_email").isNull()).select(
+    legacy = flag_rows(t["legacy_customers"], [("null_email", F.col("contact_email").isNull())]).select(
         F.lit(0).alias("branch"), F.col("id").alias("key"), F.lit("legacy").alias("source_system"),
         F.lit("legacy_customers").alias("source_table"), F.col("id").cast("string").alias("source_id"),
-        F.lit("null_email").alias("issue_type"), F.lit("Imported without email").alias("resolution"))
+        "issue_type", F.lit("Imported without email").alias("resolution"))
     users = t["modern_users"].select(F.col("uuid").alias("u_uuid"))
     orphans = (t["modern_transactions"].filter(F.col("user_uuid").isNotNull())
                .join(users, F.col("user_uuid") == F.col("u_uuid"), "left_anti")
@@ -178,8 +172,12 @@ def migration_issues(t: dict[str, DataFrame]) -> DataFrame:
     return numbered.select("id", "source_system", "source_table", "source_id", "issue_type", "resolution")
 
 
-def dropped_rows(t: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
-    """Source rows that reach no unified row, with the reason."""
+def dropped_rows(t: dict[str, DataFrame]) -> DataFrame:
+    """Source rows that reach no unified row, with the reason.
+
+    Every user with an email has a unified customer, so a transaction of a known user lacks
+    one exactly when that user has no email.
+    """
     null_email = t["modern_users"].filter(F.col("email_address").isNull()).select(
         F.lit("modern_users").alias("source_table"), F.col("uuid").alias("source_id"),
         F.lit("null_email").alias("reason"))
@@ -201,9 +199,7 @@ def dropped_rows(t: dict[str, DataFrame], customers: DataFrame) -> DataFrame:
                  .join(users, F.col("user_uuid") == F.col("u_uuid"), "left_anti")
                  .select(F.lit("modern_transactions").alias("source_table"),
                          F.col("id").cast("string").alias("source_id"), F.lit("orphaned_record").alias("reason")))
-    tx_users = _tx_with_users(t)
-    linked = _modern_customer_links(tx_users, customers).select(F.col("tx_id").alias("linked_tx"))
-    tx_unlinked = (tx_users.join(linked, F.col("tx_id") == F.col("linked_tx"), "left_anti")
+    tx_unlinked = (_tx_with_users(t).filter(F.col("u_email").isNull())
                    .select(F.lit("modern_transactions").alias("source_table"),
                            F.col("tx_id").cast("string").alias("source_id"),
                            F.lit("no_unified_customer").alias("reason")))
@@ -317,7 +313,7 @@ def q_consolidation_issues(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def q_consolidation_dropped_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _load(spark, source_dir)
-    return dropped_rows(t, unified_customers(t["legacy_customers"], t["modern_users"]))
+    return dropped_rows(t)
 
 
 def q_customer_match_rate(spark: SparkSession, source_dir: str) -> DataFrame:

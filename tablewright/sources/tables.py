@@ -7,12 +7,13 @@ drifted in the files fails the read instead of silently changing type.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..spec import SOURCE_TABLES, TableSpec
+from ..spec import SOURCE_TABLES, ColumnSpec, TableSpec
 
 
 def source_path(source_dir: str, name: str) -> str:
@@ -38,6 +39,19 @@ def stored_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame |
         raise
 
 
+def stored_spec(spark: SparkSession, source_dir: str, declared: TableSpec) -> TableSpec:
+    """``declared`` with the columns and types that the table's files have.
+
+    Files hold no constraints, so those stay as declared.
+    """
+    known = {c.name.lower(): c for c in declared.columns}
+    columns = []
+    for f in spark.read.parquet(source_path(source_dir, declared.name)).schema.fields:
+        c = known.get(f.name.lower(), ColumnSpec(f.name, ""))
+        columns.append(replace(c, name=f.name, type=f.dataType.simpleString()))
+    return replace(declared, columns=tuple(columns))
+
+
 def load_tables(spark: SparkSession, source_dir: str, names: Iterable[str],
                 specs: Mapping[str, TableSpec] | None = None) -> dict[str, DataFrame]:
     """Read a set of tables; keys are lower-cased names, as table names compare."""

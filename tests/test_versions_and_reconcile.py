@@ -77,6 +77,17 @@ def test_similarity_cases():
     assert similarity(12, 10, 10, False) == pytest.approx(0.4 * 10 / 12 + 0.6 * 0.98)
 
 
+def test_schema_diff_sees_the_stored_types(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+    for name in ("products_v1", "products_v2"):
+        df = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "products_v2":
+            df = df.withColumn("name", F.lit(1)).drop("brand")
+        df.write.parquet(f"{scratch_dir}/{name}.parquet")
+    diff = {r["column_name"]: r["status"] for r in q.version_schema_diff(spark, scratch_dir).collect()}
+    assert diff["name"] == "changed" and "brand" not in diff and diff["id"] == "match"
+
+
 def test_version_reports_run(spark, sf0001):
     diff = {r["column_name"]: r["status"] for r in q.version_schema_diff(spark, sf0001).collect()}
     assert diff == {"id": "match", "name": "match", "price": "missing", "category": "changed",
