@@ -28,25 +28,44 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= LEAST_KNOWN)).select(docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key, row) for each row of ``docs``, stored: keys are unique and follow doc_id, NULL last.
+
+    A doc_id may be NULL or repeated, so the stages tell rows apart by key.  The row stays one
+    struct, whose columns clash with no others.
+    """
+    order = [F.col("row.doc_id").asc_nulls_last(), F.col("place")]
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place"))
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return stored(rows.select(F.monotonically_increasing_id().alias("key"), "row"), "keyed")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = keyed(docs)
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key"))
+    return rows.join(first, "key", "left_semi").select("row.*")
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that an earlier one has; those with nothing left go."""
-    kept = without_repeats(docs).where("n_removed < n_bytes").select("doc_id", "kept")
+    rows = keyed(docs)
+    kept = (without_repeats(rows.select(F.col("key").alias("doc_id"), "row.text")).where("n_removed < n_bytes")
+            .select(F.col("doc_id").alias("key"), "kept"))
     # A cut within a character leaves a broken one, which becomes U+FFFD and goes.
     text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return (docs.drop("text", "n_chars").join(kept, "doc_id").withColumn("text", text)
-            .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
+    changed = {"text": text, "n_chars": F.length(text).cast("long")}
+    return rows.join(kept, "key").select([changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    rows = keyed(docs)
+    copies = (mix_sources(rows.select(F.col("key").alias("doc_id"), "row.text", "row.source")).where("copies > 0")
+              .select(F.col("doc_id").alias("key"), F.col("copies").cast("int")))
+    return rows.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
