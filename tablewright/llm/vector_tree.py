@@ -4,7 +4,8 @@ The tree is built on a bounded sample; every vector then goes down to one leaf.
 visits leaves best bin first: a priority queue holds the branches seen so far, and the one
 whose centre is nearest opens next.  How many leaves to visit is calibrated: for a few
 queries the true neighbours are found among all vectors, and the visits widen until the
-wanted share of them lies in a visited leaf.
+wanted share of them lies in a visited leaf.  Outliers may have a leaf almost to themselves, so
+a query also goes on until its leaves hold enough vectors for a full answer.
 """
 
 from __future__ import annotations
@@ -72,26 +73,30 @@ class MeansTree:
                 inner += [rows[chosen == child] for child in np.unique(chosen)]
         return node
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves in best-bin-first order."""
-        queue, found = [(0.0, 0)], []
-        while queue and len(found) < most:
+    def visits(self, query: np.ndarray, leaves: int, rows: np.ndarray | None = None, least_rows: int = 0) -> list[int]:
+        """The first ``leaves`` leaves in best-bin-first order, and more until they hold ``least_rows``.
+
+        ``rows`` has the number of vectors in each node that is a leaf.
+        """
+        queue, found, seen = [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or seen < least_rows):
             _, node = heapq.heappop(queue)
             below = self.children[node]
             if not below:
                 found.append(node)
+                seen += 0 if rows is None else rows[node]
             for gap, child in zip(_near(query[None], self.centres[below])[0], below) if below else ():
                 heapq.heappush(queue, (gap, child))
         return found
 
 
-def _placed(vectors: DataFrame, tree, visits: int) -> DataFrame:
+def _placed(vectors: DataFrame, tree, visits: int = 0, rows=None, least_rows: int = 0) -> DataFrame:
     """Vectors with their leaf as cell or, if ``visits`` is set, with each leaf they visit."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = matrix(batch.column(1))
             if visits:
-                cells = [tree.value.visits(p, visits) for p in points]
+                cells = [tree.value.visits(p, visits, rows.value, least_rows) for p in points]
                 row = np.repeat(np.arange(len(points)), [len(c) for c in cells])
                 cell = np.array([x for c in cells for x in c], np.int64)
             else:
@@ -126,7 +131,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float
     # A leaf should fill about one block of the search, whatever the number of vectors.
     leaf_rows = max(48, BLOCK_ROWS * len(sample) // sizes[0]["count"])
     tree = spark.sparkContext.broadcast(MeansTree(sample, leaf_rows))
-    data = stored(_placed(good, tree, 0), "leaves")
+    data = stored(_placed(good, tree), "leaves")
 
     trial = drawn(calibration_queries, "trial").select(F.lit(0).cast("long").alias("cell"), "vec_id", "vector")
     truth = top_in_cells(trial, data.withColumn("cell", F.lit(0).cast("long")), k, distances)
@@ -137,7 +142,12 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float
     needed = sorted(order[q][leaf] + 1 for q, leaf in zip(homes["query_id"].to_pylist(), homes["cell"].to_pylist()))
     visits = needed[min(len(needed) - 1, int(recall * len(needed)))] if needed else tree.value.leaves
 
-    return top_in_cells(_placed(good.where("asks"), tree, visits), data, k, distances)
+    held = data.groupBy("cell").count().toArrow()  # one row per leaf
+    rows = np.zeros(len(tree.value.children), np.int64)
+    rows[held["cell"].to_numpy()] = held["count"].to_numpy()
+    # One more than k, as a query is no neighbour of itself.
+    asking = _placed(good.where("asks"), tree, visits, spark.sparkContext.broadcast(rows), k + 1)
+    return top_in_cells(asking, data, k, distances)
 
 
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:

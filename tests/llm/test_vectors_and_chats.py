@@ -37,6 +37,16 @@ def test_neighbours_reach_the_recall(spark):
     assert not got and hits >= 0.9 * 900
 
 
+def test_outliers_get_all_their_neighbours(spark):
+    # Eight tight clusters and three outliers in a leaf of their own, which is all that half the recall visits.
+    draw = np.random.default_rng(5)
+    centres = draw.normal(size=(8, 4))
+    points = np.concatenate([centres[np.arange(4800) % 8] + 0.01 * draw.normal(size=(4800, 4)), np.full((3, 4), 1e4) + np.eye(4)[:3]])
+    table = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points)], SCHEMA)
+    got = nearest_neighbours(table, F.col("vec_id") >= 4796, recall=0.5).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == {i: 10 for i in range(4796, 4803)}
+
+
 def test_products_are_exact(spark):
     rows, odd = _vectors()
     got = top_products(spark.createDataFrame([*rows, *odd], SCHEMA), F.col("vec_id") % 10 == 0).collect()
