@@ -30,7 +30,7 @@ _HASHES = 2
 
 @dataclass
 class LanguageFilter:
-    """The trained filter: ``slots`` has one bit per entry of ``languages``."""
+    """The trained filter: ``slots`` has one bit per entry of ``languages``, in rows of up to 64."""
 
     languages: list[str]
     slots: np.ndarray
@@ -57,15 +57,15 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 def train(docs: DataFrame, texts_per_language: int = 2000, rivalry: float = 0.3, least_uses: int = 3) -> LanguageFilter:
     """Fit the filter on ``docs`` (text, lang); rows with a NULL are left out.
 
-    The fit reads at most about ``texts_per_language`` texts of each of the 64 most frequent
-    languages, chosen by the hash of the text.
+    The fit reads at most about ``texts_per_language`` texts of each language, chosen by the
+    hash of the text.  The filter takes 32 MB for every 64 languages, less for few.
     """
     spark = docs.sparkSession
     docs = docs.where("lang is not null and text is not null").select("text", "lang")
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(64).collect()
+    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     languages = [r["lang"] for r in sizes]
     if not languages:
-        return LanguageFilter([], np.zeros(_SLOTS, np.uint64), np.zeros(0))
+        return LanguageFilter([], np.zeros((0, _SLOTS), np.uint64), np.zeros(0))
     shares = spark.createDataFrame([(r["lang"], i, 1.2 * texts_per_language / r["count"]) for i, r in enumerate(sizes)],
                                    "lang string, bit int, share double")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
@@ -90,12 +90,14 @@ def train(docs: DataFrame, texts_per_language: int = 2000, rivalry: float = 0.3,
     kept = (rates.join(rates.groupBy("gram").agg(F.max("rate").alias("top")), "gram")
             .where((F.col("rate") >= F.col("top") * rivalry) & (F.col("n") >= least_uses)))
     slot = F.explode(F.array(*[F.shiftright("gram", 22 * i).bitwiseAND(_SLOTS - 1) for i in range(_HASHES)]))
-    rows = (kept.select(slot.alias("slot"), F.expr("shiftleft(1L, bit)").alias("mask")).groupBy("slot")
-            .agg(F.bit_or("mask").alias("mask")).toArrow())  # at most one row per slot
-    slots = np.zeros(_SLOTS, np.uint64)
-    slots[rows["slot"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
-    fill = np.array([np.count_nonzero(slots >> np.uint64(i) & np.uint64(1)) for i in range(len(languages))]) / _SLOTS
-    width = next(t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if len(languages) <= n)
+    masks = stored(kept.select(slot.alias("slot"), F.expr("bit div 64").alias("word"), F.expr("shiftleft(1L, bit % 64)").alias("mask"))
+                   .groupBy("word", "slot").agg(F.bit_or("mask").alias("mask")), "masks")
+    slots = np.zeros((-(-len(languages) // 64), _SLOTS), np.uint64)
+    for word, masked in enumerate(slots):
+        rows = masks.where(F.col("word") == word).toArrow()  # at most one row per slot
+        masked[rows["slot"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
+    fill = np.array([np.count_nonzero(slots[i // 64] >> np.uint64(i % 64) & np.uint64(1)) for i in range(len(languages))]) / _SLOTS
+    width = next(t for t, n in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if min(64, len(languages)) <= n)
     return LanguageFilter(languages, slots.astype(width), fill ** _HASHES)
 
 
@@ -118,14 +120,15 @@ def predict(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             for lo, hi, data, offsets in slices(batch.column(batch.num_columns - 1)):
                 hits, total = np.zeros((len(model.languages), hi - lo)), np.zeros(hi - lo)
                 for value, inside in _grams(data, offsets) if model.languages else ():
-                    found = model.slots[value & np.uint64(_SLOTS - 1)]
-                    for i in range(1, _HASHES):
-                        found &= model.slots[value >> np.uint64(22 * i) & np.uint64(_SLOTS - 1)]
-                    found[~inside] = 0
                     ends = np.minimum(offsets, len(value))
                     total += np.diff(np.append(0, np.cumsum(inside))[ends])
-                    for i in range(len(hits)):
-                        hits[i] += np.diff(np.append(0, np.cumsum(found >> found.dtype.type(i) & found.dtype.type(1), dtype=np.int64))[ends])
+                    for word, slots in enumerate(model.slots):
+                        found = slots[value & np.uint64(_SLOTS - 1)]
+                        for i in range(1, _HASHES):
+                            found &= slots[value >> np.uint64(22 * i) & np.uint64(_SLOTS - 1)]
+                        found[~inside] = 0
+                        for i, hit in enumerate(hits[64 * word:64 * word + 64]):
+                            hit += np.diff(np.append(0, np.cumsum(found >> found.dtype.type(i) & found.dtype.type(1), dtype=np.int64))[ends])
                 blank = (np.diff(offsets) == 0) | (len(model.languages) == 0)
                 if len(hits):
                     hits = np.maximum(0, hits - total * model.chance[:, None]) / (1 - model.chance[:, None])

@@ -127,6 +127,16 @@ def test_languages_of_held_out_texts(spark):
     assert found.where("lang = lang_pred").count() >= 0.98 * held.count()
 
 
+def test_more_languages_than_one_mask_holds(spark):
+    # 70 made-up languages, each with eight letters of its own; the first ones have more texts.
+    draw = random.Random(6)
+    texts = [(" ".join("".join(chr(0x4E00 + 8 * i + draw.randrange(8)) for _ in range(3)) for _ in range(200)), f"l{i}")
+             for i in range(70) for _ in range(3 if i < 64 else 2)]
+    table = spark.createDataFrame(texts, "text string, lang string")
+    found = language_filter.predict(table, language_filter.train(table)).collect()
+    assert len(found) == len(texts) and all(r["lang"] == r["lang_pred"] and r["known"] > 0.25 for r in found)
+
+
 def test_odd_texts_have_a_language_result(spark, docs):
     model = language_filter.train(spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr")],
                                                         "text string, lang string"), least_uses=1)
