@@ -106,8 +106,8 @@ def _placed(vectors: DataFrame, tree, visits: int = 0, rows=None, least_rows: in
     return vectors.select("vec_id", "vector").mapInArrow(run, "cell long, vec_id long, vector array<double>")
 
 
-def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float = 0.96,
-                       sample_rows: int = 20_000, calibration_queries: int = 200) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float = 0.985,
+                       sample_rows: int = 20_000, calibration_queries: int = 200, leaf_rows: int = BLOCK_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score) for the rows of ``vectors`` (vec_id, embedding) where ``is_query``.
 
     ``score`` is the Euclidean distance.  Vectors that are NULL, zero or not finite take no
@@ -129,8 +129,7 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, recall: float
 
     sample = matrix(drawn(sample_rows, "tree").orderBy("vec_id").select("vector").toArrow()["vector"])
     # A leaf should fill about one block of the search, whatever the number of vectors.
-    leaf_rows = max(48, BLOCK_ROWS * len(sample) // sizes[0]["count"])
-    tree = spark.sparkContext.broadcast(MeansTree(sample, leaf_rows))
+    tree = spark.sparkContext.broadcast(MeansTree(sample, max(48, leaf_rows * len(sample) // sizes[0]["count"])))
     data = stored(_placed(good, tree), "leaves")
 
     trial = drawn(calibration_queries, "trial").select(F.lit(0).cast("long").alias("cell"), "vec_id", "vector")

@@ -37,6 +37,17 @@ def test_neighbours_reach_the_recall(spark):
     assert not got and hits >= 0.9 * 900
 
 
+def test_recall_holds_over_many_leaves(spark):
+    points = np.random.default_rng(7).normal(size=(3000, 6))
+    table = spark.createDataFrame([(i, p.tolist(), "x") for i, p in enumerate(points.astype(np.float32))], SCHEMA)
+    found = {(r["query_id"], r["vec_id"]) for r in nearest_neighbours(table, F.col("vec_id") % 4 == 0, leaf_rows=48).collect()}
+    hits = 0
+    for query in range(0, 3000, 4):
+        apart = ((points - points[query]) ** 2).sum(1)
+        hits += sum((query, int(i)) in found for i in np.argsort(apart)[1:11])
+    assert hits >= 0.975 * 7500
+
+
 def test_outliers_get_all_their_neighbours(spark):
     # Eight tight clusters and three outliers in a leaf of their own, which is all that half the recall visits.
     draw = np.random.default_rng(5)
