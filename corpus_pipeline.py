@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.language_filter import UNDETERMINED, predict, train
+from tablewright.llm.language_filter import UNDETERMINED, identify, train
 from tablewright.llm.packing import pack
 from tablewright.llm.parity_join import near_duplicates
 from tablewright.llm.repeated_passages import without_repeats
@@ -24,8 +24,8 @@ LEAST_KNOWN = 0.25
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with letters in one of the languages that the labelled ones teach."""
-    found = predict(docs, train(docs))
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= LEAST_KNOWN)).select(docs.columns)
+    found = identify(docs, train(docs))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("known") >= LEAST_KNOWN)).select("row.*")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

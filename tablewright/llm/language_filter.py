@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .storage import stored
 from .text_arrays import mix, prefix_hash, slices, span_hash
@@ -102,22 +103,30 @@ def train(docs: DataFrame, texts_per_language: int = 2000, rivalry: float = 0.3,
 
 
 def predict(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """``docs`` with lang_pred, score and known.
+    """``docs`` with lang_pred, score and known, which replace columns of these names.
+
+    See ``identify`` for what they mean.
+    """
+    results = ["lang_pred", "score", "known"]
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c.lower() not in results]
+    return identify(docs, model).select(*kept, *results)
+
+
+def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """(row, lang_pred, score, known) for each row of ``docs``, which stays whole as a struct.
 
     ``known`` is the share of n-grams found in the predicted language, ``score`` its count as
     a share of its own and the runner-up's.  NULL texts and texts without a letter are
     ``und`` with score 0, as is everything if nothing was learned.  Ties go to the more frequent
     language.
     """
-    spark, text = docs.sparkSession, "_letters"
-    shared = spark.sparkContext.broadcast(model)
-    schema = docs.schema
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            for lo, hi, data, offsets in slices(batch.column(batch.num_columns - 1)):
+            for lo, hi, data, offsets in slices(batch.column(1)):
                 hits, total = np.zeros((len(model.languages), hi - lo)), np.zeros(hi - lo)
                 for value, inside in _grams(data, offsets) if model.languages else ():
                     ends = np.minimum(offsets, len(value))
@@ -141,11 +150,11 @@ def predict(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 score = np.where(blank, 0, top / np.maximum(top + second, 1e-9))
                 known = np.where(blank, 0, np.minimum(1, top / np.maximum(total, 1)))
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(lo, hi - lo) for c in batch.columns[:-1]), pa.array(names[best], pa.string()), pa.array(score), pa.array(known)],
-                    [*schema.names, "lang_pred", "score", "known"])
+                    [batch.column(0).slice(lo, hi - lo), pa.array(names[best], pa.string()), pa.array(score), pa.array(known)],
+                    ["row", "lang_pred", "score", "known"])
 
-    out = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in schema), "lang_pred string, score double, known double"])
-    return docs.withColumn(text, letters(F.col("text"))).mapInArrow(run, out)
+    out = StructType().add("row", docs.schema).add("lang_pred", "string").add("score", "double").add("known", "double")
+    return docs.select(F.struct("*").alias("row"), letters(F.col("text"))).mapInArrow(run, out)
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def test_more_languages_than_one_mask_holds(spark):
 def test_odd_texts_have_a_language_result(spark, docs):
     model = language_filter.train(spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de"), (None, "fr")],
                                                         "text string, lang string"), least_uses=1)
-    found = {r["text"]: r["lang_pred"] for r in language_filter.predict(docs.drop("score"), model).collect()}
+    found = {r["text"]: r["lang_pred"] for r in language_filter.predict(docs, model).collect()}
     assert found[None] == found[""] == "und" and set(found.values()) <= {"en", "de", "fr", "und"}
 
 
@@ -164,5 +164,5 @@ def test_empty_tables(spark):
     assert source_mix.mix_sources(none).count() == 0
     assert packing.pack(none, default_folder()).count() == 0
     assert token_counts.count_by_line(none, default_folder()).count() == 0
-    assert language_filter.predict(none.drop("score"), language_filter.train(none)).count() == 0
+    assert language_filter.predict(none, language_filter.train(none)).count() == 0
     assert toxicity.score(none, toxicity.train(none, labels)).count() == 0

@@ -51,3 +51,13 @@ def test_each_row_is_weighed_once(spark):
     # One source has its own words as target, so each row is taken once.
     rows = [*DISTINCT, *[(7, _text(6))] * 4]
     assert _rows(corpus_pipeline.weighted_sources(spark, _docs(spark, rows), "")) == Counter(rows)
+
+
+@pytest.mark.parametrize("stage", [stage for _, stage in corpus_pipeline.STAGES[:-1]])
+def test_columns_of_any_name_pass(spark, stage):
+    names = ["score", "known", "lang_pred", "kept", "copies", "copy", "key", "row", "place"]
+    # The same words in another order each time: one language, but no passage twice.
+    words, draw = _text(1).split(), random.Random(3)
+    docs = _docs(spark, [(i, " ".join(draw.sample(words, 60))) for i in range(5)]).selectExpr("*", *[f"'own {n}' as {n}" for n in names])
+    got = stage(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect())) == sorted(map(tuple, docs.collect()))
