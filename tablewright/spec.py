@@ -57,6 +57,12 @@ class TableSpec:
         cols += [c for c in self.required if c not in cols]
         return cols
 
+    @classmethod
+    def from_dict(cls, stored: dict) -> TableSpec:
+        """A spec from what ``dataclasses.asdict`` gave, also after a trip through JSON."""
+        return cls(stored["name"], tuple(ColumnSpec(**c) for c in stored["columns"]), tuple(stored["primary_key"]),
+                   tuple(stored["unique"]), tuple(ForeignKey(**k) for k in stored["foreign_keys"]), tuple(stored["required"]))
+
 
 def table(name: str, ddl: str, *, not_null=(), primary_key=(), unique=(), foreign_keys=(),
           required=(), all_required: bool = False) -> TableSpec:
