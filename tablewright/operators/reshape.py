@@ -4,6 +4,8 @@ extraction, stacking differently shaped sources and restoring soft deletes."""
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,15 +51,21 @@ def delete_rows(df: DataFrame, where: Column) -> DataFrame:
 
 
 def extract_dimension(df: DataFrame, cols: Sequence[str], first_seen: str, id_col: str = "id",
-                      rename: Mapping[str, str] | None = None) -> DataFrame:
-    """Distinct tuples of ``cols`` numbered 1..n by the smallest ``first_seen`` value.
+                      rename: Mapping[str, str] | None = None, known: DataFrame | None = None,
+                      start: int = 1) -> DataFrame:
+    """Distinct tuples of ``cols`` numbered from ``start`` by the smallest ``first_seen`` value.
 
+    Tuples that ``known`` (with the renamed columns) holds are left out; NULLs are equal there.
     The aggregate is partial on the map side, so a hot tuple is combined before the
     shuffle.  ``first_seen`` is returned as ``first_seen``.
     """
     rename = dict(rename or {})
     dim = df.groupBy(*cols).agg(F.min(first_seen).alias("first_seen"))
-    dim = assign_ids(dim, ["first_seen", *cols], id_col=id_col)
+    if known is not None:
+        old = known.select(*[F.col(rename.get(c, c)).alias(f"__known_{c}") for c in cols])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__known_{c}")) for c in cols])
+        dim = dim.join(old, same, "left_anti")
+    dim = assign_ids(dim, ["first_seen", *cols], id_col=id_col, start=start)
     return dim.select(id_col, *[F.col(c).alias(rename.get(c, c)) for c in cols], "first_seen")
 
 

@@ -30,28 +30,28 @@ def _has_email(sales: DataFrame):
     return F.col("customer_email").isNotNull() & (F.col("customer_email") != "")
 
 
-def salespersons(sales: DataFrame) -> DataFrame:
+def salespersons(sales: DataFrame, known: DataFrame | None = None, start: int = 1) -> DataFrame:
     reps = sales.select("id", "rep_name", clean_key("rep_email").alias("email"), "rep_region")
     dim = extract_dimension(reps, ["rep_name", "email", "rep_region"], "id",
-                            rename={"rep_name": "name", "rep_region": "region"})
+                            rename={"rep_name": "name", "rep_region": "region"}, known=known, start=start)
     return dim
 
 
-def customers(sales: DataFrame) -> DataFrame:
+def customers(sales: DataFrame, known: DataFrame | None = None, start: int = 1) -> DataFrame:
     rows = sales.filter(_has_email(sales)).select("id", "customer_name", "customer_email", "customer_tier")
     return extract_dimension(rows, ["customer_name", "customer_email", "customer_tier"], "id",
                              rename={"customer_name": "name", "customer_email": "email",
-                                     "customer_tier": "tier"})
+                                     "customer_tier": "tier"}, known=known, start=start)
 
 
-def products(sales: DataFrame) -> DataFrame:
+def products(sales: DataFrame, known: DataFrame | None = None, start: int = 1) -> DataFrame:
     rows = sales.select("id", "product_name", "product_sku", "product_category")
     return extract_dimension(rows, ["product_name", "product_sku", "product_category"], "id",
                              rename={"product_name": "name", "product_sku": "sku",
-                                     "product_category": "category"})
+                                     "product_category": "category"}, known=known, start=start)
 
 
-def facts(sales: DataFrame, reps: DataFrame, custs: DataFrame, prods: DataFrame) -> DataFrame:
+def facts(sales: DataFrame, reps: DataFrame, custs: DataFrame, prods: DataFrame, start: int = 1) -> DataFrame:
     rows = sales.filter(_has_email(sales)).select(
         F.col("id").alias("source_id"), "rep_email", "customer_email", "product_sku",
         "quantity", "unit_price", "discount_pct", "sale_date")
@@ -60,17 +60,17 @@ def facts(sales: DataFrame, reps: DataFrame, custs: DataFrame, prods: DataFrame)
         (custs, F.col("customer_email"), "email", "customer_id"),
         (prods, F.col("product_sku"), "sku", "product_id"),
     ])
-    numbered = assign_ids(linked, ["source_id", "salesperson_id", "customer_id", "product_id"])
+    numbered = assign_ids(linked, ["source_id", "salesperson_id", "customer_id", "product_id"], start=start)
     return numbered.select("id", "salesperson_id", "customer_id", "product_id", "quantity", "unit_price",
                            "discount_pct", "sale_date")
 
 
-def data_issues(sales: DataFrame) -> DataFrame:
+def data_issues(sales: DataFrame, start: int = 1) -> DataFrame:
     rows = sales.filter(~_has_email(sales) | F.col("customer_email").isNull()).select(
         F.lit("sales_records").alias("source_table"), F.col("id").alias("source_row_id"),
         F.lit("empty_email").alias("issue_type"),
         F.concat(F.lit("Customer email is empty for: "), F.col("customer_name")).alias("issue_detail"))
-    numbered = assign_ids(rows, ["source_row_id"])
+    numbered = assign_ids(rows, ["source_row_id"], start=start)
     return numbered.select("id", "source_table", "source_row_id", "issue_type", "issue_detail")
 
 
@@ -203,7 +203,7 @@ def sales_star_migration(spark: SparkSession, source_dir: str, out_dir: str | No
     tables = build(_sales(spark, source_dir))
     specs = {s.name: s for s in S.SALES_STAR_TARGETS}
     root = output_root(spark, "sales_star", out_dir)
-    return publish_tables(spark, tables, root, lambda staged: violation_counts(staged, specs))
+    return publish_tables(spark, tables, root, lambda staged: violation_counts(staged, specs), specs=specs)
 
 
 # --- reference SQL (DuckDB dialect) stating what the dimension and fact queries return ---
