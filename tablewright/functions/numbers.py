@@ -64,21 +64,32 @@ def strict_number(c: Column | str, strip_chars: str = "$") -> Column:
     return F.when(text.rlike(STRICT_DECIMAL) & finite, value)
 
 
+#: From here on doubles are spaced wider than one, so that they can't tell whole numbers apart.
+_COARSE_DOUBLES = float(2 ** 53)
+
+
 def normalize_cell(c: Column | str, dtype: T.DataType) -> Column:
-    """Comparison form of a cell: struct(num double, txt string).
+    """Comparison form of a cell: struct(num double, exact decimal(38, 7), txt string).
 
     NULL becomes the empty text; a value readable as a number becomes that number;
-    anything else becomes its text with outer white space removed.
+    anything else becomes its text with outer white space removed.  Numbers that a double
+    can't hold to the digit are in ``exact`` too, as far as 31 digits before the point.
     """
     c = _col(c)
+    exact_type = T.DecimalType(38, 7)
     if isinstance(dtype, T.BooleanType):
         num = F.when(c.isNotNull(), c.cast("int").cast("double"))
-        return F.struct(num.alias("num"), F.when(c.isNull(), F.lit("")).alias("txt"))
-    if isinstance(dtype, T.NumericType):
+        exact, txt = F.lit(None), F.when(c.isNull(), F.lit(""))
+    elif isinstance(dtype, T.NumericType):
         num = c.cast("double")
-        return F.struct(num.alias("num"), F.when(c.isNull(), F.lit("")).alias("txt"))
-    text = py_strip(c.cast("string"))
-    numeric = text.rlike(_PY_FLOAT)
-    num = F.when(numeric, F.regexp_replace(text, "_", "").try_cast(T.DoubleType()))
-    txt = F.when(c.isNull(), F.lit("")).when(~numeric, text)
-    return F.struct(num.alias("num"), txt.alias("txt"))
+        # A double below 2^63 is a whole number here, which a long holds; its text may be shortened.
+        whole = F.when(F.abs(num) < float(2 ** 63), c.try_cast(T.LongType()).try_cast(exact_type))
+        exact = F.coalesce(whole, c.try_cast(exact_type)) if isinstance(dtype, (T.DoubleType, T.FloatType)) else c.try_cast(exact_type)
+        txt = F.when(c.isNull(), F.lit(""))
+    else:
+        text = py_strip(c.cast("string"))
+        numeric = text.rlike(_PY_FLOAT)
+        digits = F.regexp_replace(text, "_", "")
+        num = F.when(numeric, digits.try_cast(T.DoubleType()))
+        exact, txt = digits.try_cast(exact_type), F.when(c.isNull(), F.lit("")).when(~numeric, text)
+    return F.struct(num.alias("num"), F.when(F.abs(num) >= _COARSE_DOUBLES, exact).cast(exact_type).alias("exact"), txt.alias("txt"))

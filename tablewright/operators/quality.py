@@ -115,8 +115,8 @@ def constraint_violations(spark: SparkSession, tables: Mapping[str, DataFrame],
                           primary_keys: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Violations per declared constraint: kind, constraint_name, violations.
 
-    not_null counts NULL rows; primary_key counts rows whose key occurs more than once
-    (every such row); foreign_key counts child rows failing the reference.
+    not_null counts NULL rows; primary_key and unique count rows whose key or value occurs
+    more than once (every such row); foreign_key counts child rows failing the reference.
     """
     parts = []
     for name, spec in specs.items():
@@ -131,11 +131,10 @@ def constraint_violations(spark: SparkSession, tables: Mapping[str, DataFrame],
                                       F.col("nulls").alias("violations")))
         pk = list(primary_keys[name]) if primary_keys is not None and name in primary_keys else (
             list(spec.primary_key) if primary_keys is None else [])
-        if pk:
-            dup = check_unique(df, pk, name)
-            parts.append(dup.agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("violations"))
-                         .select(F.lit("primary_key").alias("kind"),
-                                 F.lit(f"{name}.{'.'.join(pk)}").alias("constraint_name"), "violations"))
+        for kind, key in [("primary_key", pk), *[("unique", [c]) for c in spec.unique]]:
+            if key:
+                parts.append(check_unique(df, key, name).agg(F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("violations"))
+                             .select(F.lit(kind).alias("kind"), F.lit(f"{name}.{'.'.join(key)}").alias("constraint_name"), "violations"))
     declared = [(n, fk.column) for n, s in specs.items() if n in tables
                 for fk in s.foreign_keys if fk.parent in tables]
     if declared:

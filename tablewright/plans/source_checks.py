@@ -6,11 +6,9 @@ Not-null, primary-key and foreign-key declarations come from ``spec.SOURCE_TABLE
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from .. import spec as S
-from ..operators.quality import check_foreign_keys, check_not_null, check_unique, constraint_violations, \
-    integrity_report
+from ..operators.quality import check_foreign_keys, check_not_null, check_unique, integrity_report
 from ..sources import load_tables
 
 KEYED_TABLES = ("sales_records", "products_v1", "products_v2", "legacy_customers", "legacy_orders",
@@ -47,15 +45,6 @@ def source_integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity_report(spark, t, {n: S.SOURCE_TABLES[n] for n in INTEGRITY_TABLES})
 
 
-def own_constraints_ok(spark: SparkSession, tables: dict[str, DataFrame]) -> bool:
-    """True when the given source tables break none of their declared constraints."""
-    specs = {n: S.SOURCE_TABLES[n] for n in tables if n in S.SOURCE_TABLES}
-    if not any(s.required_columns() or s.primary_key or s.foreign_keys for s in specs.values()):
-        return True
-    v = constraint_violations(spark, tables, specs)
-    return v.filter(F.col("violations") > 0).isEmpty()
-
-
 # --- reference SQL (DuckDB dialect) ---
 
 NOT_NULL_SQL = " UNION ALL ".join(

@@ -166,16 +166,16 @@ UNIFIED_CUSTOMERS = table(
     "unified_customers",
     "id bigint, legacy_id bigint, modern_uuid string, name string, email string, phone string, "
     "tier string, source string, created_at string",
-    not_null=("tier", "source"), primary_key=("id",), required=("id",))
+    not_null=("tier", "source"), primary_key=("id",))
 UNIFIED_PRODUCTS = table(
     "unified_products", "id bigint, code string, title string, price double, source string",
-    not_null=("code", "title", "price"), primary_key=("id",), unique=("code",), required=("id",))
+    not_null=("code", "title", "price"), primary_key=("id",), unique=("code",))
 UNIFIED_ORDERS = table(
     "unified_orders",
     "id bigint, customer_id bigint, product_id bigint, amount double, currency string, status string, "
     "order_date string, source string",
     not_null=("customer_id", "amount", "currency", "status", "source"), primary_key=("id",),
-    required=("id",), foreign_keys=(("customer_id", "unified_customers", "id"),))
+    foreign_keys=(("customer_id", "unified_customers", "id"),))
 MIGRATION_ISSUES = table(
     "migration_issues",
     "id bigint, source_system string, source_table string, source_id string, issue_type string, "
@@ -190,7 +190,7 @@ INVENTORY = table("inventory", "id bigint, name string, price double, sku string
 INVENTORY_QUARANTINE = table(
     "inventory_quarantine",
     "id bigint, raw_name string, raw_price string, raw_sku string, error_reason string",
-    primary_key=("id",), required=("id",))
+    primary_key=("id",))
 STAGING_TARGETS = (INVENTORY, INVENTORY_QUARANTINE)
 
 # --- Target of the product version merge. ---
@@ -198,7 +198,7 @@ MERGED_PRODUCTS = table(
     "products",
     "id bigint, name string, price double, category string, supplier string, brand string, sku string, "
     "source string",
-    not_null=("name", "price", "source"), primary_key=("id",), required=("id",))
+    not_null=("name", "price", "source"), primary_key=("id",))
 
 # --- Target of the product schema upgrade: the columns of version 2 with soft deletion. ---
 UPGRADED_PRODUCTS = TableSpec(

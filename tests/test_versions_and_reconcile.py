@@ -1,6 +1,6 @@
 import pytest
 
-from tablewright.operators.reconcile import match_rows, similarity
+from tablewright.operators.matching import compare_tables
 from tablewright.plans import reconciliation as rq
 from tablewright.plans import source_checks as sc
 from tablewright.plans import versions as q
@@ -39,8 +39,8 @@ def test_tolerant_matching_of_known_rows(spark):
     cand = [(1, "a", 2.00000001), (1, "a", 2.0), (2, "b", 3.0), (3, "", 4.0), (4, "x", 5.0), (5, "7", 6.0),
             (6, "z", 1e12 + 0.001), (200_000_000_000, "big", 3.00000005), (7, "far", 1.001)]
     schema = "id bigint, t string, v double"
-    r = match_rows(spark.createDataFrame(cand, schema), spark.createDataFrame(exp, schema))
-    assert (r.matched, r.candidate_rows, r.expected_rows, r.missing) == (6, 9, 9, 2)
+    r = compare_tables({"t": (spark.createDataFrame(cand, schema), spark.createDataFrame(exp, schema))})["t"]
+    assert (r["matched"], r["candidate_rows"], r["expected_rows"], r["distinct_expected"] - r["matched"]) == (6, 9, 9, 2)
 
 
 def test_cascade_reaches_every_level(spark):
@@ -86,14 +86,6 @@ def test_only_queries_run(spark, scratch_dir):
         run_sql(spark, t, f"WITH a AS (SELECT * FROM t) INSERT OVERWRITE DIRECTORY '{scratch_dir}/x' USING parquet SELECT * FROM a")
 
 
-def test_similarity_cases():
-    assert similarity(0, 0, 0, False) == 1.0
-    assert similarity(3, 0, 0, False) == 0.0
-    assert similarity(0, 3, 0, False) == 0.0
-    assert similarity(5, 5, 0, True) == 1.0
-    assert similarity(12, 10, 10, False) == pytest.approx(0.4 * 10 / 12 + 0.6 * 0.98)
-
-
 def test_schema_diff_sees_the_stored_types(spark, sf0001, scratch_dir):
     from pyspark.sql import functions as F
     for name in ("products_v1", "products_v2"):
@@ -124,10 +116,35 @@ def test_initial_scores_and_output_reconciliation(spark, sf0001):
     assert st["data_points"] == pytest.approx(0.40 / 3)
     assert st["hygiene_points"] == pytest.approx(0.10)
     assert scores["two_system_consolidation"]["hygiene_points"] == pytest.approx(0.05)
-    out = {r["migration"]: r["score"] for r in rq.reconcile_migration_output(spark, sf0001).collect()}
-    # The staging feed repeats ids and codes, so its inventory breaks its own keys.
-    assert out == {"product_version_merge": 0.99, "staging_cleanse": pytest.approx(0.90)}
+    out = {r["migration"]: r for r in rq.reconcile_migration_output(spark, sf0001).collect()}
+    # All rows are as expected, but the sources repeat keys, which all migrations except the merge carry on.
+    assert {n: r["data_points"] for n, r in out.items()} == pytest.approx(dict.fromkeys(rq.MIGRATIONS, 0.40))
+    assert {n: r["score"] for n, r in out.items()} == pytest.approx({n: 0.99 if n == "product_version_merge" else 0.90 for n in rq.MIGRATIONS})
     loss = rq.reconcile_loss_check(spark, sf0001).collect()
     assert {r["status"] for r in loss} <= {"missing", "extra", "empty", "ok"}
     fks = {(r["migration"], r["table_name"]): r["expected_fks"] for r in rq.reconcile_fk_coverage(spark, sf0001).collect()}
     assert fks == {("sales_star_migration", "sales"): 3, ("two_system_consolidation", "unified_orders"): 1}
+
+
+def test_targets_show_each_broken_constraint(spark, sf001):
+    from tablewright.plans.targets import target_integrity_report
+    rows = target_integrity_report(spark, sf001).collect()
+    assert {m: sum(r["migration"] == m for r in rows) for m in rq.MIGRATIONS} == {
+        "sales_star_migration": 36, "two_system_consolidation": 22, "product_version_merge": 4, "staging_cleanse": 6}
+    found = {(r["migration"], r["constraint_name"], r["kind"]): r["violations"] for r in rows}
+    assert found["sales_star_migration", "salespersons.email", "unique"] > 0 and found["sales_star_migration", "salespersons.id", "primary_key"] == 0
+    for m in rq.MIGRATIONS:
+        assert {r["all_ok"] for r in rows if r["migration"] == m} == {not any(r["violations"] for r in rows if r["migration"] == m)}
+
+
+def test_a_repeated_unique_value_lowers_the_score(spark):
+    from tablewright import spec as S
+    from tablewright.operators.reconcile import TableSet, reconcile_sets
+    spec = {"salespersons": S.SALESPERSONS}
+    people = [(1, "bo", "bo@x", "north"), (2, "cy", "cy@x", "north"), (3, "al", "cy@x", "south")]
+    sets = {}
+    for name, rows in (("clean", people[:2]), ("repeated", people)):
+        table = spark.createDataFrame(rows, S.SALESPERSONS.ddl())
+        sets[name] = (TableSet({"salespersons": table}, spec), TableSet({"salespersons": table}, spec))
+    scores = {r["name"]: r["integrity_points"] for r in reconcile_sets(spark, sets).collect()}
+    assert scores == pytest.approx({"clean": 0.20, "repeated": 0.10})
