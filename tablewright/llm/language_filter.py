@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from .storage import stored
 from .text_arrays import mix, prefix_hash, slices, span_hash
@@ -58,20 +57,22 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 def train(docs: DataFrame, texts_per_language: int = 2000, rivalry: float = 0.3, least_uses: int = 3) -> LanguageFilter:
     """Fit the filter on ``docs`` (text, lang); rows with a NULL are left out.
 
-    The fit reads at most about ``texts_per_language`` texts of each language, chosen by the
-    hash of the text.  The filter takes 32 MB for every 64 languages, less for few.
+    The fit reads at most about ``texts_per_language`` distinct texts of each language, chosen by the
+    hash of the text, so that copies don't crowd out others.  The filter takes 32 MB for every 64 languages, less for few.
     """
     spark = docs.sparkSession
     docs = docs.where("lang is not null and text is not null").select("text", "lang")
-    sizes = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    sizes = (docs.groupBy("lang").agg(F.count(F.lit(1)).alias("count"), F.approx_count_distinct("text").alias("texts"))
+             .orderBy(F.desc("count"), "lang").collect())
     languages = [r["lang"] for r in sizes]
     if not languages:
         return LanguageFilter([], np.zeros((0, _SLOTS), np.uint64), np.zeros(0))
-    shares = spark.createDataFrame([(r["lang"], i, 1.2 * texts_per_language / r["count"]) for i, r in enumerate(sizes)],
+    shares = spark.createDataFrame([(r["lang"], i, 1.2 * texts_per_language / r["texts"]) for i, r in enumerate(sizes)],
                                    "lang string, bit int, share double")
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     ranked = Window.partitionBy("bit").orderBy(F.xxhash64("text"))
-    sample = (docs.join(F.broadcast(shares), "lang").where(draw < F.col("share"))
+    # Copies merge within each task first, so a text in many rows is not a burden for the window either.
+    sample = (docs.join(F.broadcast(shares), "lang").where(draw < F.col("share")).dropDuplicates(["bit", "text"])
               .withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= texts_per_language)
               .select(letters(F.col("text")).alias("text"), "bit"))
 
@@ -122,11 +123,13 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("lang_pred string, score double, known double")
+    def found(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
-        for batch in batches:
-            for lo, hi, data, offsets in slices(batch.column(1)):
+        for column in columns:
+            parts = []
+            for lo, hi, data, offsets in slices(column):
                 hits, total = np.zeros((len(model.languages), hi - lo)), np.zeros(hi - lo)
                 for value, inside in _grams(data, offsets) if model.languages else ():
                     ends = np.minimum(offsets, len(value))
@@ -149,12 +152,13 @@ def identify(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 best = np.where(blank, len(model.languages), best)
                 score = np.where(blank, 0, top / np.maximum(top + second, 1e-9))
                 known = np.where(blank, 0, np.minimum(1, top / np.maximum(total, 1)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.array(names[best], pa.string()), pa.array(score), pa.array(known)],
-                    ["row", "lang_pred", "score", "known"])
+                parts.append(pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score), pa.array(known)],
+                                                        ["lang_pred", "score", "known"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("known", pa.float64())]))
 
-    out = StructType().add("row", docs.schema).add("lang_pred", "string").add("score", "double").add("known", "double")
-    return docs.select(F.struct("*").alias("row"), letters(F.col("text"))).mapInArrow(run, out)
+    # Only the letters go to Python.  Not deterministic, so that a filter on the result does not run it again.
+    return (docs.select(F.struct("*").alias("row"), found.asNondeterministic()(letters(F.col("text"))).alias("found"))
+            .select("row", "found.*"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:

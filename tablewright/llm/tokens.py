@@ -8,6 +8,7 @@ import os
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -27,9 +28,18 @@ def encoder(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
+@functools.lru_cache(maxsize=1)
+def patient_encoder(folder: str) -> Tokenizer:
+    """The same vocabulary in a slower library, which splits runs of any length."""
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
 def encode(folder: str, text: str) -> np.ndarray:
     """Ids of a text; the end-of-text marker written in it is one token."""
-    return encoder(folder).encode_to_numpy(text, allowed_special="all")
+    try:
+        return encoder(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million white space characters in a row
+        return np.array(patient_encoder(folder).encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @functools.lru_cache(maxsize=1)

@@ -5,8 +5,11 @@ import itertools
 import os
 import random
 import re
+import zlib
 
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tablewright.llm import language_filter, packing, parity_join, repeated_passages, source_mix, token_counts, toxicity
 from tablewright.llm.tokens import default_folder, encode
@@ -166,3 +169,25 @@ def test_empty_tables(spark):
     assert token_counts.count_by_line(none, default_folder()).count() == 0
     assert language_filter.predict(none, language_filter.train(none)).count() == 0
     assert toxicity.score(none, toxicity.train(none, labels)).count() == 0
+
+
+@pytest.mark.parametrize("run", [" " * 1_000_000, "\n" * 1_000_000, "a" * 1_000_000], ids=["spaces", "newlines", "letters"])
+def test_long_runs_are_counted_and_packed(spark, run):
+    table = spark.createDataFrame([(1, f"start{run}end")], "doc_id long, text string")
+    want = Tokenizer.from_file(os.path.join(default_folder(), "byte_bpe_50k.json")).encode(f"start{run}end", add_special_tokens=False).ids
+    assert encode(default_folder(), f"start{run}end").tolist() == want
+    assert token_counts.count_by_line(table, default_folder()).groupBy().sum("n_tokens").first()[0] == len(want)
+    crcs = {r["piece"]: r["ids_crc32"] for r in packing.pack(table, default_folder()).collect()}
+    ids = np.array([*want, 0], "<u4")
+    cuts = [0, *range((len(ids) - 1) % 2048 + 1, len(ids) + 1, 2048)]
+    assert crcs == {i: zlib.crc32(ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+
+
+def test_copies_of_a_text_do_not_crowd_out_its_language(spark):
+    # 40 made-up texts in one language against 3000 copies of a single one.
+    draw = random.Random(9)
+    texts = [_text(draw, 60) for _ in range(40)]
+    table = spark.createDataFrame([(t, "a") for t in texts + ["zz yy xx " * 20] * 3000], "text string, lang string").repartition(4)
+    model = language_filter.train(table, texts_per_language=50)
+    known = {r["text"]: r["known"] for r in language_filter.predict(table, model).distinct().collect()}
+    assert min(known[t] for t in texts) > 0.8
