@@ -159,6 +159,12 @@ def test_toxic_words_are_learned_in_context(spark):
     assert right >= 190
 
 
+def test_nothing_is_toxic_without_toxic_labels(spark, docs):
+    for rows in ([], [(3 * i, 0) for i in range(20)]):
+        labels = spark.createDataFrame(rows, "doc_id long, toxic int")
+        assert {r["score"] for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()} == {0.0}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
