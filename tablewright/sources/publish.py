@@ -296,6 +296,24 @@ def rewrite_table(spark: SparkSession, name: str, rewritten: DataFrame, spec: Ta
 
 # --- what a root holds --------------------------------------------------------------------
 
+def published_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """One row per column of each published table, with the constraints stored with it.
+
+    table_name, column_name, position (from 1), data_type, required, key ('primary',
+    'unique' or NULL) and refers_to ('table.column' or NULL).  No table data is read.
+    """
+    version, rows = published(spark, root), []
+    for name, stored in version.tables.items():
+        spec = stored.spec or TableSpec(name, ())
+        parents = {k.column: f"{k.parent}.{k.parent_column}" for k in spec.foreign_keys}
+        for i, field in enumerate(version.read(spark, name).schema.fields, start=1):
+            c = field.name
+            key = "primary" if c in spec.primary_key else "unique" if c in spec.unique else None
+            rows.append((name, c, i, field.dataType.simpleString(), c in spec.required_columns(), key, parents.get(c)))
+    return spark.createDataFrame(rows, "table_name string, column_name string, position int, data_type string, "
+                                       "required boolean, key string, refers_to string")
+
+
 def stale_folders(spark: SparkSession, root: str, keep: _dt.timedelta) -> list[str]:
     """Run folders that only versions replaced longer than ``keep`` ago name.
 

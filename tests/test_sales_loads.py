@@ -4,7 +4,7 @@ import os
 
 from tablewright import spec as S
 from tablewright.plans import sales_loads
-from tablewright.sources.publish import published
+from tablewright.sources.publish import published, published_catalog
 
 from .oracle import same_rows
 
@@ -41,3 +41,12 @@ def test_an_export_that_adds_nothing_new(spark, scratch_dir):
     assert star.read(spark, "sales").count() == 0 and os.listdir(scratch_dir)
     star = sales_loads.extend_star(spark, _sales(spark, [(1, "bo", "a@x", "s1", "2022-01-01")]), scratch_dir, 2)
     assert star.read(spark, "sales").first()["id"] == 1
+
+
+def test_the_star_tells_its_own_keys(spark, scratch_dir):
+    sales_loads.extend_star(spark, _sales(spark, []), scratch_dir, 1)
+    rows = {(r["table_name"], r["column_name"]): r for r in published_catalog(spark, scratch_dir).collect()}
+    assert {c: r["refers_to"] for (t, c), r in rows.items() if r["refers_to"]} == {
+        "salesperson_id": "salespersons.id", "customer_id": "customers.id", "product_id": "products.id"}
+    assert [rows["products", c]["key"] for c in ("id", "name", "sku")] == ["primary", None, "unique"]
+    assert rows["sales", "load"]["position"] == 9 and not rows["sales", "load"]["required"]
