@@ -12,9 +12,8 @@ block, odd bits of the block), and the candidates are verified on their texts.
   most that many empty blocks need not emit them and still shares a filled one.
 * Equal sets collapse into one node first.  In a group of near copies each node is compared
   with the centre of each shared block; only nodes that are then still in different
-  components are compared directly: by dense sketches within the join, if the shingles they
-  share with anyone could make them similar enough, and by their texts only where the
-  sketches differ in few enough bits.  Every link between components is found.
+  components are compared directly, if the shingles they share with anyone could make them
+  similar enough.  Texts are read only for pairs whose dense sketches differ in few enough bits.  Every link between components is found.
 
 Nodes are 64-bit fingerprints of shingle sets.
 """
@@ -25,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
@@ -34,6 +33,7 @@ from .text_arrays import mix, shingles, slices
 
 _BAND_RATIO = 1.2
 _SKETCH_WORDS = 16
+_SKETCH = [f"bits_{i}" for i in range(_SKETCH_WORDS)]
 
 
 class _Bands:
@@ -104,8 +104,47 @@ def _all_keys(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "key long")
 
 
+def _dense_sketches(value: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """``_SKETCH_WORDS`` words for each text, with one bit flipped for each shingle."""
+    bits = np.zeros((_SKETCH_WORDS, n), np.uint64)
+    word = (value >> np.uint64(32)) % np.uint64(_SKETCH_WORDS)
+    np.bitwise_xor.at(bits, (word.astype(np.int64), text), np.uint64(1) << (value & np.uint64(63)))
+    return bits
+
+
+def _wide_sketches(value: np.ndarray, text: np.ndarray, n: np.ndarray) -> pa.ListArray:
+    """As ``_dense_sketches``, but of a power of two of words, with at least two bits for each shingle."""
+    words = _SKETCH_WORDS << np.ceil(np.log2(np.maximum(n * 2 / (64 * _SKETCH_WORDS), 1))).astype(np.int64)
+    starts = np.append(0, np.cumsum(words))
+    bits = np.zeros(starts[-1], np.uint64)
+    word = (value >> np.uint64(32)).astype(np.int64) & (words[text] - 1)
+    np.bitwise_xor.at(bits, starts[text] + word, np.uint64(1) << (value & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(bits.view(np.int64)))
+
+
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose wide sketches allow a link; only these are worth reading texts for."""
+    for x in "ab":
+        pairs = pairs.join(sketches.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("wide").alias(f"wide_{x}")), x)
+
+    def halved(bits: str, other: str) -> Column:  # XOR of its halves is the sketch of half the width
+        half = (F.size(bits) / 2).cast("int")
+        return F.when(F.size(bits) > F.size(other), F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda p, q: p.bitwiseXOR(q))).otherwise(F.col(bits))
+
+    for _ in range(1 + int(np.ceil(np.log2(100 / percent)))):  # similar sets are at most so many widths apart
+        pairs = pairs.select("a", "b", "n_a", "n_b", halved("wide_a", "wide_b").alias("wide_a"), halved("wide_b", "wide_a").alias("wide_b"))
+    distance = F.aggregate(F.zip_with("wide_a", "wide_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, more: total + more)
+    return pairs.where(distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+
+
+def _near_enough(percent: int) -> Column:
+    """Whether the sketches of two nodes, a and b, differ in few enough bits for their sizes."""
+    distance = sum(F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in _SKETCH)
+    return distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
 def _nodes(docs: DataFrame, size: int, percent: int, bits) -> DataFrame:
-    """(doc_id, n_shingles, node, keys): the keys are those that ``bits`` may contain."""
+    """(doc_id, n_shingles, node, keys, bits_0, ...): the keys are those that ``bits`` may contain."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, data, offsets in slices(batch.column(1)):
@@ -119,10 +158,12 @@ def _nodes(docs: DataFrame, size: int, percent: int, bits) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(lo, hi - lo), pa.array(n.astype(np.int64)),
                      pa.array(_fingerprints(value, text, n).view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64)))],
-                    ["doc_id", "n_shingles", "node", "keys"])
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.view(np.int64))),
+                     _wide_sketches(value, text, n), *(pa.array(b.view(np.int64)) for b in _dense_sketches(value, text, hi - lo))],
+                    ["doc_id", "n_shingles", "node", "keys", "wide", *_SKETCH])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, node long, keys array<long>")
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, n_shingles long, node long, keys array<long>, wide array<long>, " + ", ".join(f"{name} long" for name in _SKETCH))
 
 
 def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -163,23 +204,6 @@ def _shared_shingles(texts: DataFrame, size: int) -> DataFrame:
             .join(texts.select("node", "n"), "node"))
 
 
-def _dense_sketches(texts: DataFrame, size: int) -> DataFrame:
-    """(node, bits_0, bits_1, ...): one bit flipped per shingle of the node's text."""
-    names = [f"bits_{i}" for i in range(_SKETCH_WORDS)]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi, data, offsets in slices(batch.column(1)):
-                value, text = shingles(data, offsets, size)
-                bits = np.zeros((_SKETCH_WORDS, hi - lo), np.uint64)
-                word = (value >> np.uint64(32)) % np.uint64(_SKETCH_WORDS)
-                np.bitwise_xor.at(bits, (word.astype(np.int64), text), np.uint64(1) << (value & np.uint64(63)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), *(pa.array(b.view(np.int64)) for b in bits)],
-                                                 ["node", *names])
-
-    return texts.select("node", "text").mapInArrow(run, "node long, " + ", ".join(f"{name} long" for name in names))
-
-
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose shingle sets are similar enough."""
     left, right = (texts.select(F.col("node").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
@@ -217,7 +241,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                       .where("n > 1").select("key"), "repeated-keys")
     bits = spark.sparkContext.broadcast(membership_bits(repeated, "key"))
     with_keys = stored(_nodes(docs, shingle_words, percent, bits), "nodes")
-    nodes = stored(with_keys.drop("keys"), "nodes")
+    nodes = stored(with_keys.select("doc_id", "n_shingles", "node"), "nodes")
+    sketches = stored(with_keys.select("node", F.col("n_shingles").alias("n"), "wide", *_SKETCH).dropDuplicates(["node"]), "sketches")
     keyed = with_keys.select("node", "n_shingles", F.explode("keys").alias("key")).distinct()
     holders = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     keyed = stored(keyed.join(holders, "key"), "keyed")
@@ -228,9 +253,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     centres = (keyed.join(weights, "node").groupBy("key")
                .agg(F.max(F.struct("weight", "node", "n_shingles")).alias("top"))
                .select("key", F.col("top.node").alias("centre"), F.col("top.n_shingles").alias("n_centre")))
-    pairs = stored(keyed.join(centres, "key").where("node <> centre")
-                   .where(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent)
-                   .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct(), "pairs")
+    pairs = (keyed.join(centres, "key").where("node <> centre")
+             .where(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * percent)
+             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct())
+    pairs = stored(_plausible(pairs, sketches, percent), "pairs")
     texts = _node_texts(docs, nodes, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
     links = stored(_verified(pairs, texts, shingle_words, percent), "links")
     groups = stored(components(links), "groups")
@@ -254,19 +280,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         shares = stored(_shared_shingles(texts.join(shares.select("node"), "node"), shingle_words)
                         .where(F.col("common") * 100 >= F.col("n") * percent), "open-nodes")
         left, before = shares.count(), left
-    sketches = _dense_sketches(texts.join(shares.select("node"), "node"), shingle_words)
-    placed = placed.join(shares.join(sketches, "node"), "node")
+    placed = placed.join(shares.join(sketches.drop("n", "wide"), "node"), "node")
     one, other = (placed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in placed.columns if c != "key"]) for x in "ab")
     most = F.least("common_a", "common_b")
-    distance = sum(F.bit_count(F.col(f"bits_{i}_a").bitwiseXOR(F.col(f"bits_{i}_b"))) for i in range(_SKETCH_WORDS))
     rest = stored(one.where("outside_a").join(other, (one["key"] == other["key"]) & (F.col("component_a") != F.col("component_b"))
                            & (~F.col("outside_b") | (F.col("node_a") < F.col("node_b")))
                            & (most * 100 >= (F.col("n_a") + F.col("n_b") - most) * percent)
-                           & (distance * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)))
+                           & _near_enough(percent))
                   .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "rest")
-    groups = components(links.unionByName(_verified(rest, texts, shingle_words, percent)))
-    release(pairs, links, texts, rest)
+    groups = components(links.unionByName(_verified(_plausible(rest, sketches, percent), texts, shingle_words, percent)))
+    release(pairs, links, texts, rest, sketches)
     members = nodes.where("n_shingles > 0").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return (members.join(first, "component").select("doc_id", "n_shingles", "component_id")

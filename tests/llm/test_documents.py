@@ -66,6 +66,22 @@ def test_near_duplicates_lose_no_link(docs, rows):
     assert sorted(map(tuple, got)) == sorted((d, len(sets[d]), group[d]) for d in sets)
 
 
+def test_copies_of_other_lengths_link(spark):
+    # Copies cut to five sixths, at lengths around those where sketches get wider, beside texts half alike.
+    draw = random.Random(12)
+    texts, want = [], {}
+    for n in (540, 600, 1100, 2100, 5000):
+        base = _text(draw, n).split()
+        first = 3 * len(texts)
+        for words in (base, base[:n * 5 // 6], [*base[n // 10:], *base[:n // 10]]):
+            want[3 * len(texts)] = first
+            texts.append(" ".join(words))
+        want[3 * len(texts)] = 3 * len(texts)
+        texts.append(" ".join([*base[:n // 2], *_text(draw, n // 2).split()]))
+    got = {r["doc_id"]: r["component_id"] for r in parity_join.near_duplicates(_frame(spark, texts)).collect()}
+    assert got == want
+
+
 def test_repeats_go_to_the_byte(docs, rows):
     seen, want = set(), []
     for doc, text in rows:
