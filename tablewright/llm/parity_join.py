@@ -191,17 +191,26 @@ def _node_texts(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFra
 
 def _shared_shingles(texts: DataFrame, size: int) -> DataFrame:
     """(node, n, common): how many of a node's shingles another node of ``texts`` has too."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            node = batch.column(0).to_numpy()
-            for lo, _, data, offsets in slices(batch.column(1)):
-                value, text = shingles(data, offsets, size)
-                yield pa.RecordBatch.from_arrays([pa.array(node[lo + text]), pa.array(value.view(np.int64))], ["node", "value"])
-
-    rows = texts.select("node", "text").mapInArrow(run, "node long, value long")
-    common = rows.groupBy("value").agg(F.count(F.lit(1)).alias("k")).where("k > 1")
-    return (rows.join(common, "value").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
-            .join(texts.select("node", "n"), "node"))
+    def values(known) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                node = batch.column(0).to_numpy()
+                for lo, _, data, offsets in slices(batch.column(1)):
+                    value, text = shingles(data, offsets, size)
+                    if known is not None:
+                        hit = may_contain(known.value, value)
+                        value, text = value[hit], text[hit]
+                    yield pa.RecordBatch.from_arrays([pa.array(node[lo + text]), pa.array(value.view(np.int64))], ["node", "value"])
+
+        return texts.select("node", "text").mapInArrow(run, "node long, value long")
+
+    common = stored(values(None).groupBy("value").agg(F.count(F.lit(1)).alias("k")).where("k > 1").select("value"), "common")
+    # Most shingles are a node's own; a filter of fixed size keeps them out of the join.
+    known = texts.sparkSession.sparkContext.broadcast(membership_bits(common, "value"))
+    shared = stored(values(known).join(common, "value").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+                    .join(texts.select("node", "n"), "node"), "shared")
+    release(common)
+    return shared
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -277,8 +286,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     left, before = texts.count(), None
     shares = texts.select("node")
     while before is None or left < 0.9 * before:  # fewer nodes have fewer shingles in common
-        shares = stored(_shared_shingles(texts.join(shares.select("node"), "node"), shingle_words)
-                        .where(F.col("common") * 100 >= F.col("n") * percent), "open-nodes")
+        shares = (_shared_shingles(texts.join(shares.select("node"), "node"), shingle_words)
+                  .where(F.col("common") * 100 >= F.col("n") * percent))
         left, before = shares.count(), left
     placed = placed.join(shares.join(sketches.drop("n", "wide"), "node"), "node")
     one, other = (placed.select("key", *[F.col(c).alias(f"{c}_{x}") for c in placed.columns if c != "key"]) for x in "ab")
