@@ -112,13 +112,14 @@ def key_conflicts(sales: DataFrame) -> DataFrame:
 def duplicate_exports(sales: DataFrame) -> DataFrame:
     """Ids on two or more rows, with copy count and whether all copies are identical.
 
-    Two aggregates instead of collecting each id's rows: distinct whole rows with their
-    counts (NULLs group together), then per id the total copies and number of variants.
+    The ids alone tell which are repeated; only rows with such an id are then compared, as
+    distinct whole rows with their counts (NULLs group together).
     """
-    variants = sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n"))
+    repeated = sales.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1").select(F.col("id").alias("repeated_id"))
+    rows = sales.join(repeated, F.col("id").eqNullSafe(F.col("repeated_id")), "left_semi")
+    variants = rows.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("n"))
     per_id = variants.groupBy("id").agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
-    return per_id.filter(F.col("copies") > 1).select(
-        "id", F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical"))
+    return per_id.select("id", F.col("copies").cast("bigint"), (F.col("variants") == 1).alias("identical"))
 
 
 # --- query functions -------------------------------------------------------------
