@@ -12,8 +12,9 @@ partition ``batch_id=N`` with dynamic partition overwrite.
 A replayed batch after a failure restores the state of the batch before it and
 recomputes exactly the same partition, so nothing is lost or repeated, and the
 checkpoint lets a stopped query resume where it left off.  No watermark is set: late
-rows are never dropped, so the key state grows with the number of distinct steps (a
-RocksDB state store provider keeps it on local disk rather than in executor memory).
+rows are never dropped, so the key state grows with the number of distinct steps.  It is
+kept by RocksDB, on the executors' disks rather than in their memory, unless the session
+names another state store.
 The published views merge the partials: maxima, minima and sums, which do not depend
 on how the stream was split into batches.
 """
@@ -31,6 +32,8 @@ from ..sources import load_table
 from ..spec import STEPS
 
 KEY = ["run_id", "step"]
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StepLogStream:
@@ -95,11 +98,18 @@ class StepLogStream:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
         # The braces make it a pattern, which may match single files as well as folders.
         path = f"{self.source_dir.rstrip('/')}/{{{self.file_glob}}}"
-        query = (reader.parquet(path).dropDuplicates(KEY).writeStream
-                 .foreachBatch(self._process)
-                 .option("checkpointLocation", f"{self.root}/_checkpoint")
-                 .trigger(availableNow=True)
-                 .start())
+        chosen = _STATE_STORE in self.spark.conf.getAll
+        if not chosen:  # a query takes its settings as it starts; a resumed one keeps its first store
+            self.spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            query = (reader.parquet(path).dropDuplicates(KEY).writeStream
+                     .foreachBatch(self._process)
+                     .option("checkpointLocation", f"{self.root}/_checkpoint")
+                     .trigger(availableNow=True)
+                     .start())
+        finally:
+            if not chosen:
+                self.spark.conf.unset(_STATE_STORE)
         query.awaitTermination()
 
     # --- published views ---
