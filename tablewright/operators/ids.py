@@ -84,3 +84,9 @@ def assign_ids(df: DataFrame, order_by: Sequence[Column | str | NullsLast], id_c
                 .join(F.broadcast(offsets), _PART)
                 .withColumn(id_col, (F.col(_OFFSET) + local + F.lit(start)).cast("bigint")))
     return numbered.select(*out_cols)
+
+
+def leave_unnumbered(df: DataFrame, order_by: Sequence[Column | str | NullsLast], id_col: str = "id", start: int = 1) -> DataFrame:
+    """Stands in for ``assign_ids`` where only the number of rows matters: the ids are NULL,
+    so nothing is sorted, stored or counted for them."""
+    return df.select(F.lit(None).cast("bigint").alias(id_col), *[c for c in df.columns if c != id_col])

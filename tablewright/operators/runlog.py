@@ -244,21 +244,21 @@ def failure_streaks(acts: DataFrame, runs: DataFrame, limit: int = STREAK_LIMIT,
                     "limit_step", F.col("limit_step").isNotNull().alias("hit_limit")))
 
 
-def trajectories(steps: DataFrame, runs: DataFrame, threshold: float = THRESHOLD,
+def trajectories(steps: DataFrame, responses: DataFrame, runs: DataFrame, threshold: float = THRESHOLD,
                  block_bits: int = BLOCK_BITS) -> DataFrame:
     """Per run: its end reason and the ordered path of (step, label, delta) up to its end.
 
     The path of a run holds one entry per kept step, so it is bounded by the run's
-    budget.  Runs without steps get an empty path and end reason 'no_steps'.  Only the
-    responses of kept steps are parsed: steps logged after a run's end are left out by
-    a semi join on the kept keys before the parser runs.
+    budget.  Runs without steps get an empty path and end reason 'no_steps'.  ``steps`` are
+    clean and need no text.  ``responses`` (run_id, step, raw_response) may hold repeats; these
+    long texts are read once, and only those of kept steps are compared and parsed: a semi
+    join on the kept keys leaves out steps logged after a run's end.
     """
     rows, blocks = _blocks(steps.select("run_id", "step", "score", "submit_final"), runs, block_bits)
     kept = _kept(rows, blocks, threshold).select("run_id", "step", "delta", "end_reason", "end_step")
-    responses = steps.select("run_id", "step", "raw_response").join(kept.select("run_id", "step"),
-                                                                    ["run_id", "step"], "left_semi")
+    said = responses.select("run_id", "step", "raw_response").join(kept.select("run_id", "step"), ["run_id", "step"], "left_semi")
     label = F.when(F.col("status") == "ok", statement_label(F.col("sql_command"))).otherwise("unparsed")
-    labels = with_action(responses).select("run_id", "step", label.alias("label"))
+    labels = with_action(steps_clean(said)).select("run_id", "step", label.alias("label"))
     kept = kept.join(labels, ["run_id", "step"])
     per_run = kept.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct("step", "label", "delta"))).alias("path"),

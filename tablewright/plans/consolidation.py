@@ -121,8 +121,8 @@ def _linked_orders(t: dict[str, DataFrame], customers: DataFrame, products: Data
     return legacy_part.unionByName(modern_part)
 
 
-def unified_orders(t: dict[str, DataFrame], customers: DataFrame, products: DataFrame) -> DataFrame:
-    numbered = assign_ids(_linked_orders(t, customers, products), ["branch", "order_id", "customer_id", "product_id"])
+def unified_orders(t: dict[str, DataFrame], customers: DataFrame, products: DataFrame, number=assign_ids) -> DataFrame:
+    numbered = number(_linked_orders(t, customers, products), ["branch", "order_id", "customer_id", "product_id"])
     return numbered.select("id", "customer_id", "product_id", "amount", "currency", "status", "order_date",
                            "source")
 
@@ -156,7 +156,7 @@ def _tx_with_users(t: dict[str, DataFrame]) -> DataFrame:
     return tx.join(users, F.col("user_uuid") == F.col("u_uuid"), "inner").drop("u_uuid")
 
 
-def migration_issues(t: dict[str, DataFrame]) -> DataFrame:
+def migration_issues(t: dict[str, DataFrame], number=assign_ids) -> DataFrame:
     legacy = flag_rows(t["legacy_customers"], [("null_email", F.col("contact_email").isNull())]).select(
         F.lit(0).alias("branch"), F.col("id").alias("key"), F.lit("legacy").alias("source_system"),
         F.lit("legacy_customers").alias("source_table"), F.col("id").cast("string").alias("source_id"),
@@ -168,7 +168,7 @@ def migration_issues(t: dict[str, DataFrame]) -> DataFrame:
                        F.lit("modern_transactions").alias("source_table"),
                        F.col("id").cast("string").alias("source_id"), F.lit("orphaned_record").alias("issue_type"),
                        F.concat(F.lit("User UUID not found: "), F.col("user_uuid")).alias("resolution")))
-    numbered = assign_ids(legacy.unionByName(orphans), ["branch", "key"])
+    numbered = number(legacy.unionByName(orphans), ["branch", "key"])
     return numbered.select("id", "source_system", "source_table", "source_id", "issue_type", "resolution")
 
 
@@ -269,14 +269,15 @@ def status_spellings(orders: DataFrame) -> DataFrame:
                           total.cast("bigint").alias("status_rows"))
 
 
-def build(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def build(t: dict[str, DataFrame], number=assign_ids) -> dict[str, DataFrame]:
+    """The unified tables; ``number`` gives ids to those that no other table refers to."""
     customers = unified_customers(t["legacy_customers"], t["modern_users"])
     products = unified_products(t["legacy_products"], t["modern_catalog"])
     return {
         "unified_customers": customers,
         "unified_products": products,
-        "unified_orders": unified_orders(t, customers, products),
-        "migration_issues": migration_issues(t),
+        "unified_orders": unified_orders(t, customers, products, number),
+        "migration_issues": migration_issues(t, number),
     }
 
 

@@ -87,7 +87,7 @@ def history_trim(spark: SparkSession, source_dir: str, pairs: int = 1) -> DataFr
 
 def run_trajectories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each run's ordered path of (step, statement label, score change) up to its end."""
-    return L.trajectories(_steps(spark, source_dir, "score", "submit_final", "raw_response"),
+    return L.trajectories(_steps(spark, source_dir, "score", "submit_final"), load_table(spark, source_dir, "steps"),
                           _runs(spark, source_dir))
 
 

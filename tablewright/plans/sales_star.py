@@ -51,7 +51,7 @@ def products(sales: DataFrame, known: DataFrame | None = None, start: int = 1) -
                                      "product_category": "category"}, known=known, start=start)
 
 
-def facts(sales: DataFrame, reps: DataFrame, custs: DataFrame, prods: DataFrame, start: int = 1) -> DataFrame:
+def facts(sales: DataFrame, reps: DataFrame, custs: DataFrame, prods: DataFrame, start: int = 1, number=assign_ids) -> DataFrame:
     rows = sales.filter(_has_email(sales)).select(
         F.col("id").alias("source_id"), "rep_email", "customer_email", "product_sku",
         "quantity", "unit_price", "discount_pct", "sale_date")
@@ -60,28 +60,29 @@ def facts(sales: DataFrame, reps: DataFrame, custs: DataFrame, prods: DataFrame,
         (custs, F.col("customer_email"), "email", "customer_id"),
         (prods, F.col("product_sku"), "sku", "product_id"),
     ])
-    numbered = assign_ids(linked, ["source_id", "salesperson_id", "customer_id", "product_id"], start=start)
+    numbered = number(linked, ["source_id", "salesperson_id", "customer_id", "product_id"], start=start)
     return numbered.select("id", "salesperson_id", "customer_id", "product_id", "quantity", "unit_price",
                            "discount_pct", "sale_date")
 
 
-def data_issues(sales: DataFrame, start: int = 1) -> DataFrame:
+def data_issues(sales: DataFrame, start: int = 1, number=assign_ids) -> DataFrame:
     rows = sales.filter(~_has_email(sales) | F.col("customer_email").isNull()).select(
         F.lit("sales_records").alias("source_table"), F.col("id").alias("source_row_id"),
         F.lit("empty_email").alias("issue_type"),
         F.concat(F.lit("Customer email is empty for: "), F.col("customer_name")).alias("issue_detail"))
-    numbered = assign_ids(rows, ["source_row_id"], start=start)
+    numbered = number(rows, ["source_row_id"], start=start)
     return numbered.select("id", "source_table", "source_row_id", "issue_type", "issue_detail")
 
 
-def build(sales: DataFrame) -> dict[str, DataFrame]:
+def build(sales: DataFrame, number=assign_ids) -> dict[str, DataFrame]:
+    """The tables of the star; ``number`` gives ids to those that no other table refers to."""
     reps, custs, prods = salespersons(sales), customers(sales), products(sales)
     return {
         "salespersons": reps.select("id", "name", "email", "region"),
         "customers": custs.select("id", "name", "email", "tier"),
         "products": prods.select("id", "name", "sku", "category"),
-        "sales": facts(sales, reps, custs, prods),
-        "data_issues": data_issues(sales),
+        "sales": facts(sales, reps, custs, prods, number=number),
+        "data_issues": data_issues(sales, number=number),
     }
 
 

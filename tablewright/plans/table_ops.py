@@ -37,15 +37,15 @@ def table_preview(spark: SparkSession, source_dir: str, table: str = "legacy_ord
 
 
 # A user's query over the step log: how long each run's steps go on from the first
-# without a gap.
+# without a gap.  A step without a next one ends a stretch; the first such step ends the
+# first stretch.  The join is by run and step, so a long run spreads over many tasks.
 GAPLESS_STEPS_SQL = """
-WITH s AS (SELECT DISTINCT run_id, step FROM steps),
-  placed AS (
-    SELECT run_id, step, min(step) OVER (PARTITION BY run_id) AS first_step,
-           row_number() OVER (PARTITION BY run_id ORDER BY step) AS place
-    FROM s)
-SELECT run_id, CAST(count(*) AS BIGINT) AS gapless_steps, max(step) AS last_gapless_step
-FROM placed WHERE step = first_step + place - 1 GROUP BY run_id
+WITH s AS (SELECT DISTINCT run_id, step FROM steps WHERE step IS NOT NULL),
+  stretches AS (
+    SELECT s.run_id, s.step, CASE WHEN n.step IS NULL THEN s.step END AS last_step
+    FROM s LEFT JOIN s n ON n.run_id IS NOT DISTINCT FROM s.run_id AND n.step = s.step + 1)
+SELECT run_id, CAST(min(last_step) - min(step) + 1 AS BIGINT) AS gapless_steps, min(last_step) AS last_gapless_step
+FROM stretches GROUP BY run_id
 """
 
 

@@ -5,7 +5,7 @@ from tablewright.plans import reconciliation as rq
 from tablewright.plans import source_checks as sc
 from tablewright.plans import versions as q
 
-from .oracle import same_rows
+from .oracle import duck_rows, same_rows
 
 CASES = [
     (q.product_version_merge, q.MERGE_SQL),
@@ -120,12 +120,27 @@ def test_initial_scores_and_output_reconciliation(spark, sf0001):
     # All rows are as expected, but the sources repeat keys, which all migrations except the merge carry on.
     assert {n: r["data_points"] for n, r in out.items()} == pytest.approx(dict.fromkeys(rq.MIGRATIONS, 0.40))
     assert {n: r["score"] for n, r in out.items()} == pytest.approx({n: 0.99 if n == "product_version_merge" else 0.90 for n in rq.MIGRATIONS})
-    loss = rq.reconcile_loss_check(spark, sf0001).collect()
-    assert {r["status"] for r in loss} <= {"missing", "extra", "empty", "ok"}
     fks = {(r["migration"], r["table_name"]): r["expected_fks"] for r in rq.reconcile_fk_coverage(spark, sf0001).collect()}
     assert fks == {("sales_star_migration", "sales"): 3, ("two_system_consolidation", "unified_orders"): 1}
 
 
+def test_loss_check_counts_sources_and_expected_tables(spark, sf0001):
+    from tablewright.plans import consolidation, sales_star, staging
+    def count(sql):
+        return duck_rows(sf0001, f"SELECT count(*) FROM ({sql})")[1][0][0]
+    produced = {
+        "sales_star_migration": {"salespersons": sales_star.SALESPERSONS_SQL, "customers": sales_star.CUSTOMERS_SQL, "products": sales_star.PRODUCTS_SQL,
+                                 "sales": sales_star.FACTS_SQL, "data_issues": sales_star.DATA_ISSUES_SQL},
+        "two_system_consolidation": {"unified_customers": consolidation.UNIFIED_CUSTOMERS_SQL, "unified_products": consolidation.UNIFIED_PRODUCTS_SQL,
+                                     "unified_orders": consolidation.UNIFIED_ORDERS_SQL, "migration_issues": consolidation.CONSOLIDATION_ISSUES_SQL},
+        "product_version_merge": {"products": q.MERGE_SQL},
+        "staging_cleanse": {"inventory": staging.INVENTORY_SQL, "inventory_quarantine": staging.QUARANTINE_SQL}}
+    want = {(m, t, None, count(sql), "missing") for m, tables in produced.items() for t, sql in tables.items()}
+    want |= {(m, t, count(f"FROM {t}"), None, "extra") for m, (sources, _) in rq.MIGRATIONS.items() for t in sources if t != "staging_data"}
+    n = count("FROM staging_data")
+    assert set(map(tuple, rq.reconcile_loss_check(spark, sf0001).collect())) == want | {("staging_cleanse", "staging_data", n, n, "ok")}
+
+
 def test_targets_show_each_broken_constraint(spark, sf001):
     from tablewright.plans.targets import target_integrity_report
     rows = target_integrity_report(spark, sf001).collect()
