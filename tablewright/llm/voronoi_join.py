@@ -3,9 +3,10 @@
 One more coordinate gives all data vectors the length of the longest; then the largest inner
 product is the smallest Euclidean distance, and triangle inequalities hold.  Queries and data go
 to the nearest of a few pivots.  From small summaries of the data cells (the k + 1 smallest
-distances to the pivot) follows, for each group of queries, a distance within which all its
-answers lie.  Only data that can be that near is copied to the group, and each group is
-solved on its own.
+distances to the pivot, and the largest) follows, for each group of queries, a distance within
+which all its answers lie.  Only data that can be that near to some group takes part.  It stays in
+its cell; the queries, which are few, are copied to the cells that may hold answers of their group,
+and each cell is solved on its own.
 """
 
 from __future__ import annotations
@@ -67,9 +68,10 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, n_p
 
     data = stored(_to_pivots(good, pivots, longest), "cells")
     queries = stored(_to_pivots(good.where("asks"), pivots, 0.0), "query-cells")
-    # Summaries: k + 1 numbers for each pivot, and one for each group of queries.
+    # Summaries: k + 2 numbers for each pivot, and one for each group of queries.
     closest = data.withColumn("place", F.row_number().over(Window.partitionBy("pivot").orderBy("reach"))).where(F.col("place") <= k + 1)
     reaches = [(r["pivot"], r["reach"]) for r in closest.select("pivot", "reach").collect()]
+    farthest = {r["pivot"]: r["reach"] for r in data.groupBy("pivot").agg(F.max("reach").alias("reach")).collect()}
     widths = {r["pivot"]: r["width"] for r in queries.groupBy("pivot").agg(F.max("reach").alias("width")).collect()}
     if not widths:
         return empty
@@ -80,10 +82,15 @@ def top_products(vectors: DataFrame, is_query, k: int = 5, scale: int = 256, n_p
         bounds = sorted(width + apart[pivot] + reach for pivot, reach in reaches)
         within = bounds[min(k, len(bounds) - 1)] if len(bounds) > k else float("inf")
         # A vector is at least (distance of the pivots - both reaches) away from the group.
-        rows += [(int(group), pivot, float(apart[pivot] - width - within) * (1 - 1e-9) - 1e-6) for pivot in range(len(pivots))]
-    needs = spark.createDataFrame(rows, "cell long, pivot long, least_reach double")
-    copied = data.join(F.broadcast(needs), "pivot").where(F.col("reach") >= F.col("least_reach")).select("cell", "vec_id", "vector")
-    found = top_in_cells(queries.select(F.col("pivot").alias("cell"), "vec_id", "vector"), copied, k, negative_products)
+        for pivot, reach in farthest.items():
+            least = float(apart[pivot] - width - within) * (1 - 1e-9) - 1e-6
+            if reach >= least:
+                rows.append((int(group), pivot, least))
+    visits = F.broadcast(spark.createDataFrame(rows, "pivot long, cell long, least_reach double"))  # pairs of pivots
+    needed = F.broadcast(visits.groupBy("cell").agg(F.min("least_reach").alias("least_reach")))
+    near = (data.withColumnRenamed("pivot", "cell").join(needed, "cell").where(F.col("reach") >= F.col("least_reach"))
+            .select("cell", "vec_id", "vector"))
+    found = top_in_cells(queries.join(visits, "pivot").select("cell", "vec_id", "vector"), near, k, negative_products)
     return found.withColumn("score", (-F.col("score")).cast("long"))
 
 
