@@ -3,11 +3,12 @@
 How the pieces fit depends only on how many there are of each length, so the packing is
 planned on that histogram, at most ``capacity`` numbers whatever the corpus size:
 
-1. A configuration (a multiset of lengths that fit together) is priced by a knapsack dynamic
-   programme.  Prices follow multiplicative weights: lengths that lag behind in being
-   covered cost more.  This solves the linear programme over configurations step by step,
-   and each step takes a whole number of copies, which rounds it.
-2. The few pieces left over go where they fit best, in order of length.
+1. A knapsack dynamic programme prices configurations (multisets of lengths that fit together).
+   Prices follow multiplicative weights: lengths that lag behind in being covered cost more.
+   One table of the programme gives, for every length, the dearest configuration that holds it,
+   so each step advances the linear programme for all lengths.  Steps take whole numbers of
+   copies, which rounds it, and only configurations that leave next to no room.
+2. The few pieces that fill no sequence together go where they fit best, in order of length.
 
 Spark then numbers the pieces of each length, and a number leads to a sequence and a place.
 """
@@ -49,23 +50,23 @@ def pieces(docs: DataFrame, folder: str, capacity: int, separator: int = 0) -> D
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
-def _dearest(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """How often each length occurs in the configuration of the highest total price."""
+def _fillings(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> list[int]:
+    """For each size of a gap, one length (its place in ``lengths``) of the dearest filling; -1 if none fits."""
     best, pick = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(lengths[0], capacity + 1):
-        k = np.searchsorted(lengths, room, "right")
-        value = best[room - lengths[:k]] + prices[:k]
-        i = int(value.argmax())
-        best[room], pick[room] = value[i], i
-    counts, room = np.zeros(len(lengths), np.int64), capacity
-    while pick[room] >= 0:
-        counts[pick[room]] += 1
-        room -= lengths[pick[room]]
-    return counts
-
-
-def configurations(histogram: dict[int, int], capacity: int, rounds: int = 300, rate: float = 4.0) -> list[tuple[tuple[int, ...], int]]:
-    """(lengths in a sequence, number of such sequences) covering ``histogram`` exactly."""
+        value = best[room - lengths[:fitting[room]]] + prices[:fitting[room]]
+        pick[room] = value.argmax()
+        best[room] = value[pick[room]]
+    return pick.tolist()
+
+
+def configurations(histogram: dict[int, int], capacity: int, rate: float = 0.2, waste: float = 0.001) -> list[tuple[tuple[int, ...], int]]:
+    """(lengths in a sequence, number of such sequences) covering ``histogram`` exactly.
+
+    Configurations may leave the share ``waste`` of a sequence empty, and more once there are no
+    fuller ones.
+    """
     lengths = np.array(sorted(histogram))
     wanted = np.array([histogram[x] for x in lengths], np.int64)
     left, groups = wanted.copy(), {}
@@ -78,17 +79,29 @@ def configurations(histogram: dict[int, int], capacity: int, rounds: int = 300,
     for n in left[full]:
         add((capacity,), int(n))
     left[full] = 0
-    for _ in range(rounds):
+    spare = int(waste * capacity)
+    while left.any():
         live = np.flatnonzero(left)
-        if not len(live) or left.sum() <= 2 * len(live):
-            break
-        lag = left[live] / wanted[live]
-        counts = _dearest(lengths[live], lengths[live] * np.exp(rate * (lag - lag.max()) * lengths[live] / capacity), capacity)
-        counts = np.minimum(counts, left[live])
-        used = counts > 0
-        copies = max(1, int((left[live][used] // counts[used]).min()) // 2)
-        left[live] -= counts * copies
-        add(tuple(np.repeat(lengths[live], counts).tolist()), copies)
+        own, lag = lengths[live], left[live] / wanted[live]
+        filling = _fillings(own, own * np.exp(rate * (lag - lag.max()) * own / capacity), capacity)
+        sizes, rest, taken = own.tolist(), left[live].tolist(), False
+        for longest in reversed(range(len(sizes))):
+            counts, gap = {longest: 1}, capacity - sizes[longest]
+            while filling[gap] >= 0:
+                i = filling[gap]
+                counts[i] = counts.get(i, 0) + 1
+                gap -= sizes[i]
+            copies = min(rest[i] // n for i, n in counts.items())
+            if copies and gap <= spare:
+                copies, taken = -(-copies // 2), True  # half of them, as prices change
+                for i, n in counts.items():
+                    rest[i] -= n * copies
+                add(tuple(sorted(sizes[i] for i, n in counts.items() for _ in range(n))), copies)
+        left[live] = rest
+        if not taken:
+            if left.sum() <= 2 * len(live) or spare >= capacity:
+                break
+            spare = 2 * spare + 1
 
     room = {}  # free space: groups of sequences that have it
     for group in groups:

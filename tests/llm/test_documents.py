@@ -110,6 +110,29 @@ def test_mix_keeps_to_targets(docs, rows):
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
 
 
+@pytest.mark.parametrize("copies", [1, 1000])
+def test_cut_sequences_are_packed_again(copies):
+    # Full sequences cut at random: they show the least number there can be.
+    draw = np.random.default_rng(4)
+    cuts = [np.diff([0, *np.sort(draw.choice(np.arange(1, 256), draw.integers(1, 6), replace=False)), 256]) for _ in range(2000)]
+    histogram = {int(k): int(n) * copies for k, n in zip(*np.unique(np.concatenate(cuts), return_counts=True))}
+    plan = packing.configurations(histogram, 256)
+    packed = {}
+    for group, n in plan:
+        assert n > 0 and sum(group) <= 256
+        for length in group:
+            packed[length] = packed.get(length, 0) + n
+    assert packed == histogram
+    assert 2000 * copies <= sum(n for _, n in plan) <= 2002 * copies
+
+
+@pytest.mark.parametrize("histogram, least", [({150: 1000}, 1000), ({5: 100}, 2), ({256: 7, 1: 3}, 8), ({200: 50, 100: 50, 56: 10}, 75), ({}, 0)])
+def test_lengths_that_fill_no_sequence(histogram, least):
+    plan = packing.configurations(histogram, 256)
+    assert sum(n for _, n in plan) == least
+    assert sum(n * sum(group) for group, n in plan) == sum(k * n for k, n in histogram.items())
+
+
 def test_packing_is_gapless_and_whole(docs, rows):
     got = packing.pack(docs, default_folder(), 256).collect()
     sequences = {}
