@@ -63,9 +63,10 @@ def catalog(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: table_name, column_name (lower case), 1-based position, Spark type name.
 
     Built from the schemas only; no table data is read.
+    Timestamps are named alike whether or not the file marks them as UTC, as ``load_table`` reads both the same way.
     """
     rows = [
-        (name.lower(), field.name.lower(), pos, field.dataType.simpleString())
+        (name.lower(), field.name.lower(), pos, field.dataType.simpleString().removesuffix("_ntz"))
         for name, df in tables.items()
         for pos, field in enumerate(df.schema.fields, start=1)
     ]
