@@ -106,6 +106,19 @@ def test_mix_keeps_to_targets(docs, rows):
     assert all(0 <= r["copies"] <= 3 and r["target"] <= 3 * r["source_size"] + 1e-6 for r in got)
     targets = {r["source_size"]: r["target"] for r in got}
     assert sum(targets.values()) == pytest.approx(sum(size.values()))
+    source = {r["doc_id"]: r["source"] for r in docs.collect()}
+    total, weight = {}, {}
+    for i, name in enumerate(sorted(set(source.values()), key=lambda x: (x is None, x or ""))):
+        total[name], weight[name] = sum(n for d, n in size.items() if source[d] == name), (5, 2, 1)[i % 3]
+    low, high = 0.0, 1e9  # the level at which weights, cut at three times a source, share all words
+    for _ in range(200):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(min(level * weight[x], 3 * total[x]) for x in total) < sum(total.values()) else (low, level)
+    for name in total:
+        own = [r for r in got if source[r["doc_id"]] == name]
+        assert {r["source_size"] for r in own} == {total[name]}
+        assert own[0]["target"] == pytest.approx(min(high * weight[name], 3 * total[name]))
+        assert abs(sum(r["size"] * r["copies"] for r in own) - own[0]["target"]) <= 0.05 * own[0]["target"] + max(r["size"] for r in own) / 2
     again = source_mix.mix_sources(docs.repartition(7)).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
 
@@ -162,6 +175,29 @@ def test_section_counts_add_up(docs, rows, rule):
         assert sum(x[3] for x in lines) == len(encode(default_folder(), text))
 
 
+def test_border_tokens_go_by_the_rule(spark):
+    # Blank lines and indents make tokens that reach over line ends.
+    draw = random.Random(8)
+    texts = ["".join(draw.choice(["\n", "\n\n", "\n\n\n", "    ", "word ", "def f(x):", "\t"]) for _ in range(60)) for _ in range(40)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoding = Tokenizer.from_file(os.path.join(default_folder(), "byte_bpe_50k.json")).encode_batch(texts, add_special_tokens=False)
+    crossing = 0
+    for rule in ("first", "last", "most"):
+        want = {}
+        for doc, (text, tokens) in enumerate(zip(texts, encoding)):
+            line = [text[:i].count("\n") for i in range(len(text))]
+            want |= {(doc, i): 0 for i in range(len(text.splitlines()))}
+            end = 0
+            for token in tokens.tokens:  # one character of a token stands for each byte
+                held = line[end:end + len(token)]
+                end += len(token)
+                crossing += held[0] != held[-1]
+                want[doc, {"first": held[0], "last": held[-1], "most": max(sorted(set(held)), key=held.count)}[rule]] += 1
+        got = {(r["doc_id"], r["section"]): r["n_tokens"] for r in token_counts.count_by_line(table, default_folder(), rule).collect()}
+        assert got == want
+    assert crossing > 100
+
+
 def test_languages_of_held_out_texts(spark):
     source = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     held = source.where("doc_id % 4 = 0")
