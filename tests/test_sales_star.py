@@ -1,5 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
+from tablewright import spec as S
+from tablewright.operators import joins
 from tablewright.plans import sales_star as q
 
 from .oracle import same_rows
@@ -65,3 +68,33 @@ def test_late_dates_against_a_plain_median(spark):
             want.add((i, float(med - day)))
     assert got == want
     assert {11, 1501} <= {i for i, _ in got}
+
+
+def test_facts_follow_a_plain_sort_where_keys_are_shared(spark, monkeypatch):
+    # Made-up sales: a third with a blank email, which stands for many customers; some ids come
+    # twice, alike or with another product.
+    rows = [(i, f"rep{i % 4}", f"r{i % 3}@x ", "N", f"c{i % 11}", " " if i % 3 == 0 else f"c{i % 7}@x", "free", f"p{i % 5}", f"s{i % 5}", "Tools", i, 1.5, 0, "2024-01-01")
+            for i in range(90)]
+    rows += [rows[3], rows[3], rows[6], (6, "rep2", "r0@x", "N", "c6", "c6@x", "free", "p2", "s2", "Tools", 6, 1.5, 0, "2024-01-01")]
+    sales = spark.createDataFrame(rows, S.SALES_RECORDS.ddl())
+    dims = [x.checkpoint() for x in (q.salespersons(sales), q.customers(sales), q.products(sales))]
+    monkeypatch.setattr(joins.resolve_keys, "__defaults__", (50,))  # spreads the blank key
+    got = sorted(tuple(r) for r in q.facts(sales, *dims, start=7).collect())
+    reps, custs, prods = [[r.asDict() for r in d.collect()] for d in dims]
+    links = sorted((r[0], a["id"], b["id"], c["id"], *r[10:]) for r in rows for a in reps if a["email"] == r[2].strip()
+                   for b in custs if b["email"] == r[5] for c in prods if c["sku"] == r[8])
+    assert got == [(i, *link[1:]) for i, link in enumerate(links, 7)]
+
+
+def test_a_shared_key_is_spread_over_slots(spark):
+    fact = spark.range(400).select(F.col("id").alias("n"), F.lit(" ").alias("email"))
+    dim = spark.range(30).select("id", F.lit(" ").alias("email"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = joins.resolve_keys(fact, [(dim, "email", "email", "customer_id")], most_links=1000)
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(sizes) == 12000 and max(sizes) < 8000
