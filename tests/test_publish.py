@@ -6,6 +6,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tablewright.operators import quality
+from tablewright.operators.quality import repeated_keys
 from tablewright import spec as S
 from tablewright.sources import publish, read_published, write_table
 
@@ -92,3 +94,18 @@ def test_only_replaced_versions_are_stale(spark, scratch_dir):
     assert publish.stale_folders(spark, scratch_dir, dt.timedelta(days=1)) == []
     stale = publish.stale_folders(spark, scratch_dir, dt.timedelta(0))
     assert sorted(_ids(spark.read.parquet(*stale))) == [1, 2]
+
+
+def test_repeated_numbers_are_found_among_neighbours(spark):
+    # Made-up ids: neighbours without gaps, a few repeated, negative and far ones, NULLs.
+    ids = [*range(-70, 300), 5, 5, 64, -64, 1 << 40, 1 << 40, (1 << 40) + 1, None, None]
+    df = spark.createDataFrame([(i,) for i in ids], "id bigint")
+    assert {(r["id"], r["copies"]) for r in repeated_keys(df, ["id"]).collect()} == {(5, 3), (64, 2), (-64, 2), (1 << 40, 2)}
+
+
+def test_ids_without_repeats_are_checked_without_a_row_for_each(spark, monkeypatch):
+    sizes = []
+    matched = quality._matched
+    monkeypatch.setattr(quality, "_matched", lambda df, found, *how: sizes.append(found.count()) or matched(df, found, *how))
+    assert repeated_keys(spark.range(10_000), ["id"]).isEmpty()
+    assert sizes == [0]
