@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import may_contain, membership_bits, release, stored
+from .storage import may_contain, membership_bits, release, stored, texts_of
 from .text_arrays import mix, shingles, slices
 
 _BAND_RATIO = 1.2
@@ -166,25 +166,11 @@ def _nodes(docs: DataFrame, size: int, percent: int, bits) -> DataFrame:
         run, "doc_id long, n_shingles long, node long, keys array<long>, wide array<long>, " + ", ".join(f"{name} long" for name in _SKETCH))
 
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, text) of the wanted documents: a filter of fixed size, then an exact join."""
-    spark = docs.sparkSession
-    bits = spark.sparkContext.broadcast(membership_bits(wanted.select(F.xxhash64("doc_id").alias("h")), "h", 23))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = may_contain(bits.value, batch.column(0).to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([c.filter(pa.array(hit)) for c in batch.columns[1:]], ["doc_id", "text"])
-
-    hashed = docs.select(F.xxhash64("doc_id").alias("h"), "doc_id", "text")
-    return hashed.mapInArrow(run, "doc_id long, text string")
-
-
 def _node_texts(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
     """(node, n, text) for each wanted node, from the first document of the node."""
     owners = stored(nodes.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"),
                                                                    F.first("n_shingles").alias("n")), "owners")
-    texts = stored(_texts(docs, owners).join(owners, "doc_id").dropDuplicates(["node"]).select("node", "n", "text"), "texts")
+    texts = stored(texts_of(docs, owners).join(owners, "doc_id").dropDuplicates(["node"]).select("node", "n", "text"), "texts")
     release(owners)
     return texts
 

@@ -2,14 +2,16 @@
 
 Words are hashed to embeddings; filters one, two and three words wide slide over the text
 and each keeps its largest response; a logistic layer turns those into a score.  The model
-is trained with plain numpy on a bounded sample of labelled texts.  How often texts are toxic
-and how strongly the filters respond differs between languages, so the decision threshold
-is calibrated for each, and the score is shifted to make 0.5 that threshold.  The language
-is told from function words in the text alone.
+learns from all labelled texts: Spark counts the texts of each word, tasks fit the filters on
+parts of the texts, and their weights are averaged.  How often texts are toxic and how
+strongly the filters respond differs between languages, so the decision threshold is
+calibrated for each, and the score is shifted to make 0.5 that threshold.  The language is
+told from function words in the text alone.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .language_filter import letters
+from .storage import release, stored, texts_of
 from .text_arrays import slices, words
 
 #: Frequent function words that tell the languages apart; texts with none form a group too.
@@ -29,6 +32,8 @@ FUNCTION_WORDS = {
 }
 _BUCKETS = 1 << 20
 _WIDTHS = (1, 2, 3)
+_STEPS = 100  # of a threshold, for each unit of the logit
+_UNIT = float(1 << 32)  # fixed point of weights on their way to a mean
 
 
 def _hashed(texts: list[str]) -> np.ndarray:
@@ -51,146 +56,189 @@ class TextConvolution:
 
     def __init__(self, size: int = 8, filters: int = 8, seed: int = 5):
         draw = np.random.default_rng(seed)
-        self.size, self.filters, self.draw = size, filters, draw
+        self.size, self.filters, self.seed = size, filters, seed
         self.row_of = np.zeros(_BUCKETS, np.int32)  # row 0: words not learned
-        self.banks = {k: draw.normal(0, 0.3, (k, size, filters)) for k in _WIDTHS}
-        self.banks[1][0, 0, 0] = 1.0  # starts out reading the words' log odds
-        self.out, self.bias = draw.normal(0, 0.1, len(_WIDTHS) * filters), 0.0
+        self.embeddings = np.zeros((1, size))
+        # Filters for a window's first word in all widths, then those for its second word in widths from two, and so on.
+        wide = [np.arange(j * filters, len(_WIDTHS) * filters) for j in range(max(_WIDTHS))]
+        self.filter_of, self.word_of = np.concatenate(wide), np.repeat(np.arange(len(wide)), [len(x) for x in wide])
+        ends = np.cumsum([len(x) for x in wide])
+        self.later = [(j, slice(ends[j - 1], ends[j])) for j in range(1, len(wide))]
+        self.taps = draw.normal(0, 0.3, (size, len(self.filter_of)))
+        self.taps[0, 0] = 1.0  # starts out reading the words' log odds
+        self.out, self.bias = draw.normal(0, 0.1, len(_WIDTHS) * filters), np.zeros(1)
         self.out[0] = 1.0
-        self.thresholds, self.slope = np.zeros(len(_MARKERS) + 1), 1.0
+        self.thresholds = np.zeros(len(_MARKERS) + 1)
         self.learned = False
 
-    def fit(self, texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, language: np.ndarray,
-            passes: int = 5, rate: float = 0.05, least_texts: int = 3) -> None:
-        """Train on four fifths of the texts, calibrate the thresholds on the rest.
+    def start(self, word: np.ndarray, seen: np.ndarray, bad: np.ndarray, share: float) -> None:
+        """Small random vectors, with smoothed log odds of a word's texts as the first entry.
 
-        Without a toxic text there is nothing to learn, and all scores stay 0.
+        ``seen`` and ``bad`` count all and toxic texts with each word, ``share`` is the share of toxic texts.
         """
-        self.learned = bool(toxic.any())
-        if not self.learned:
-            return
-        texts = [t & np.uint64(_BUCKETS - 1) for t in texts]
-        held = np.arange(len(texts)) % 5 == 4
-        self._start_embeddings([t for t, h in zip(texts, held) if not h], toxic[~held], least_texts)
-        rows = [self.row_of[t] for t in texts]
-        squares = {}
-
-        def step(name, array, at, slope):
-            total = squares.setdefault(name, np.full(array.shape, 1e-3))
-            np.add.at(total, at, slope ** 2)
-            np.add.at(array, at, -rate * slope / np.sqrt(total[at]))
-
-        balance = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9))
+        self.learned, share = True, min(max(share, 0.01), 0.99)
+        self.row_of[word] = np.arange(1, len(word) + 1)
+        self.embeddings = np.random.default_rng(self.seed).normal(0, 0.05, (len(word) + 1, self.size))
+        self.embeddings[1:, 0] = np.log((bad + 4 * share) / (seen - bad + 4 * (1 - share)) * (1 - share) / share)
+        self.embeddings[0] = 0
+
+    def shared_weights(self) -> list[np.ndarray]:
+        """Views of all weights but the words' own."""
+        return [self.taps, self.out, self.bias]
+
+    def fit(self, texts: list[np.ndarray], toxic: np.ndarray, share: float, passes: int = 5, rate: float = 0.05) -> None:
+        """Descend on ``texts``, arrays of word buckets; ``share`` of all texts are toxic."""
+        rows, draw = [self.row_of[t] for t in texts], np.random.default_rng(self.seed)
+        of_words, of_taps, of_out = (np.full(x.shape, 1e-3) for x in (self.embeddings, self.taps, self.out))
+        balance = np.where(toxic == 1, 0.5 / max(share, 1e-9), 0.5 / max(1 - share, 1e-9))
+        padding, each = np.zeros(max(_WIDTHS), np.int32), np.arange(len(self.out))
         for _ in range(passes):
-            for i in self.draw.permutation(np.flatnonzero(~held)):
-                ids = np.append(rows[i], [0] * max(_WIDTHS))
-                x, n = self.embeddings[ids], max(1, len(rows[i]))
-                pooled, places = [], []
-                for k in _WIDTHS:
-                    z = sum(x[j:j + n] @ self.banks[k][j] for j in range(k))
-                    places.append(z.argmax(0))
-                    pooled.append(z[places[-1], np.arange(self.filters)])
-                pooled = np.concatenate(pooled)
+            for i in draw.permutation(len(rows)):
+                ids, n = np.concatenate((rows[i], padding)), max(1, len(rows[i]))
+                one = self.embeddings[ids] @ self.taps
+                z = one[:n, :len(each)]
+                for j, columns in self.later:
+                    z[:, j * self.filters:] += one[j:j + n, columns]
+                place = z.argmax(0)
+                pooled = z[place, each]
                 active = np.maximum(pooled, 0)
-                error = balance[i] * (1 / (1 + np.exp(-np.clip(active @ self.out + self.bias, -30, 30))) - toxic[i])
-                back = error * self.out * (pooled > 0)
-                step("out", self.out, slice(None), error * active + 1e-4 * self.out)
+                error = balance[i] * (1 / (1 + np.exp(-min(max(active @ self.out + self.bias[0], -30), 30))) - toxic[i])
+                back = (error * self.out * (pooled > 0))[self.filter_of]
+                hit = ids[place[self.filter_of] + self.word_of]
+                into_out = error * active + 1e-4 * self.out
+                into_taps = self.embeddings[hit].T * back
+                into_words = (self.taps * back).T * (hit > 0)[:, None]
                 self.bias -= 0.01 * error
-                for b, k in enumerate(_WIDTHS):
-                    slope, place = back[b * self.filters:(b + 1) * self.filters], places[b]
-                    for j in range(k):
-                        hit = ids[place + j]
-                        into_words = (self.banks[k][j] * slope).T * (hit > 0)[:, None]
-                        step(k, self.banks[k], j, (self.embeddings[hit] * slope[:, None]).T)
-                        step("words", self.embeddings, hit, into_words)
-        self._calibrate([rows[i] for i in np.flatnonzero(held)], toxic[held], weight[held], language[held])
-
-    def _start_embeddings(self, texts: list[np.ndarray], toxic: np.ndarray, least_texts: int) -> None:
-        """Small random vectors, with smoothed log odds of a word's texts as the first entry."""
-        found = [np.unique(t) for t in texts]
-        seen = np.bincount(np.concatenate([*found, np.zeros(0, np.uint64)]).astype(np.int64), minlength=_BUCKETS)
-        bad = np.bincount(np.concatenate([*(f for f, y in zip(found, toxic) if y), np.zeros(0, np.uint64)]).astype(np.int64), minlength=_BUCKETS)
-        known, share = np.flatnonzero(seen >= least_texts), min(max(toxic.mean() if len(toxic) else 0.5, 0.01), 0.99)
-        self.row_of[known] = np.arange(1, len(known) + 1)
-        odds = np.log((bad[known] + 4 * share) / (seen[known] - bad[known] + 4 * (1 - share)) * (1 - share) / share)
-        self.embeddings = self.draw.normal(0, 0.05, (len(known) + 1, self.size))
-        self.embeddings[1:, 0] = odds
-        self.embeddings[0] = 0
-
-    def _calibrate(self, rows: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, language: np.ndarray) -> None:
-        """The threshold of least weighted error for each language, leaning on all of them."""
-        self.tables()
-        if not len(rows):
-            return
-        n = np.array([len(r) for r in rows])
-        logit = self._logits(np.concatenate(rows), np.repeat(np.arange(len(n)), n), len(n))
-        steps = np.unique(np.quantile(logit, np.linspace(0, 1, 201)))
-        middles = np.append((steps[1:] + steps[:-1]) / 2, steps[-1] + 1)
-        wrong = weight[:, None] * ((logit[:, None] >= middles) != toxic[:, None].astype(bool))
-        everywhere = wrong.mean(0)
-        for i in range(len(self.thresholds)):
-            own = wrong[language == i].sum(0) + 20 * everywhere
-            least = np.flatnonzero(own <= own.min() + 1e-12)
-            self.thresholds[i] = middles[least[len(least) // 2]]
-
-    def tables(self) -> None:
-        """Each word's contribution to each filter, so that scoring only looks up and adds."""
-        self.parts = {k: [(self.embeddings @ self.banks[k][j]).astype(np.float32) for j in range(k)] for k in _WIDTHS}
-
-    def _logits(self, rows: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
-        logit = np.full(n, self.bias)
-        if not len(rows):
+                for weights, squares, slope in ((self.out, of_out, into_out), (self.taps, of_taps, into_taps)):
+                    squares += slope ** 2
+                    weights -= rate * slope / np.sqrt(squares)
+                np.add.at(of_words, hit, into_words ** 2)
+                np.add.at(self.embeddings, hit, -rate * into_words / np.sqrt(of_words[hit]))
+
+    def logits(self, bucket: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+        logit = np.full(n, self.bias[0])
+        if not len(bucket):
             return logit
+        used, rows = np.unique(self.row_of[bucket], return_inverse=True)  # each word meets the filters once
         starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-        for b, k in enumerate(_WIDTHS):
-            z = self.parts[k][0][rows]
-            for j in range(1, k):
-                inside = text[j:] == text[:-j]
-                z[:-j][inside] += self.parts[k][j][rows[j:][inside]]
-            pooled = np.maximum(np.maximum.reduceat(z, starts), 0)
-            logit[text[starts]] += pooled @ self.out[b * self.filters:(b + 1) * self.filters]
+        parts = (self.embeddings[used] @ self.taps).astype(np.float32)
+        z = parts[:, :len(self.out)][rows]
+        for j, columns in self.later:
+            z[:-j, j * self.filters:] += parts[:, columns][rows[j:]] * (text[j:] == text[:-j])[:, None]
+        logit[text[starts]] += np.maximum(np.maximum.reduceat(z, starts), 0) @ self.out
         return logit
 
     def scores(self, word: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
         if not self.learned:
             return np.zeros(n)
-        rows = self.row_of[(word & np.uint64(_BUCKETS - 1)).astype(np.int64)]
-        shifted = self._logits(rows, text, n) - self.thresholds[_languages(word, text, n)]
-        return 1 / (1 + np.exp(-np.clip(self.slope * shifted, -30, 30)))
+        shifted = self.logits(_buckets(word), text, n) - self.thresholds[_languages(word, text, n)]
+        return 1 / (1 + np.exp(-np.clip(shifted, -30, 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = 4000) -> TextConvolution:
-    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
+def _buckets(word: np.ndarray) -> np.ndarray:
+    return (word & np.uint64(_BUCKETS - 1)).astype(np.int32)
 
-    At most about ``texts_per_class`` texts of each class are read, chosen by a hash of the
-    doc_id; their weights restore the true share of each class for the thresholds.
-    """
-    labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic").distinct()
-    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    share = F.lit(0.0)
-    for toxic, n in sizes.items():
-        share = F.when(F.col("toxic") == toxic, F.lit(texts_per_class / n)).otherwise(share)
-    sample = labels.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(doc_id, words, language, toxic, held) of each labelled text; ``held`` ones set the thresholds."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in slices(batch.column(0)):
+            for lo, hi, data, offsets in slices(batch.column(1)):
                 word, text = words(data, offsets)
-                n = np.bincount(text, minlength=hi - lo)
-                ends = pa.array(np.append(0, np.cumsum(n)).astype(np.int32))
+                ends = pa.array(np.append(0, np.cumsum(np.bincount(text, minlength=hi - lo))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.ListArray.from_arrays(ends, pa.array(word.view(np.int64))), pa.array(_languages(word, text, hi - lo)), batch.column(1).slice(lo, hi - lo)],
-                    ["words", "language", "toxic"])
+                    [batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(ends, pa.array(_buckets(word))),
+                     pa.array(_languages(word, text, hi - lo).astype(np.int32))], ["doc_id", "words", "language"])
+
+    texts = texts_of(docs, labels).select("doc_id", letters(F.col("text")).alias("text"))
+    return (texts.mapInArrow(run, "doc_id long, words array<int>, language int").join(labels, "doc_id")
+            .withColumn("held", F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(5)) == 4))
 
-    # The sample has a bounded number of rows, so its labels may be broadcast and its texts collected.
-    rows = (docs.join(F.broadcast(sample), "doc_id").select(letters(F.col("text")).alias("text"), F.col("toxic").cast("int"))
-            .mapInArrow(run, "words array<long>, language long, toxic int").toArrow())
+
+def _fit_parts(model: TextConvolution, texts: DataFrame, parts: int, share: float) -> None:
+    """Fit a copy of ``model`` on each part of ``texts`` and take the mean of what they learned.
+
+    A word's vector is the mean over the parts that have the word.
+    """
+    shared, size = texts.sparkSession.sparkContext.broadcast(model), model.size
+
+    def run(table: pa.Table) -> pa.Table:
+        own = pickle.loads(pickle.dumps(shared.value))  # the worker may fit other parts later
+        rows = table["words"].combine_chunks()
+        ends, flat = rows.offsets.to_numpy(), rows.values.to_numpy()
+        found = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
+        # Whatever order the texts arrive in.
+        order = np.lexsort(([int(t[:50].sum()) for t in found], table["doc_id"].to_numpy()))
+        own.fit([found[i] for i in order], table["toxic"].to_numpy()[order], share)
+        used = np.setdiff1d(own.row_of[flat], [0])
+        rest = np.concatenate([w.ravel() for w in own.shared_weights()])
+        rest = np.append(rest, np.zeros(-len(rest) % size)).reshape(-1, size)
+        place = np.append(used, -1 - np.arange(len(rest)))
+        # Whole numbers, so that sums do not depend on their order.
+        value = np.round(np.concatenate([own.embeddings[used], rest]) * _UNIT).astype(np.int64)
+        return pa.table([place.astype(np.int64), *value.T], names=["place", *names])
+
+    names = [f"w{i}" for i in range(size)]
+    # Little data but much work: a number of partitions of its own keeps the parts in tasks of their own.
+    learned = (texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).repartition(parts, "part").groupBy("part")
+               .applyInArrow(run, ", ".join(f"{c} long" for c in ["place", *names]))
+               .groupBy("place").agg(*[(F.sum(c) / F.count(F.lit(1)) / _UNIT).alias(c) for c in names]).toArrow())
+    place, value = learned["place"].to_numpy(), np.stack([learned[c].to_numpy() for c in names], 1)
+    model.embeddings[place[place > 0]] = value[place > 0]
+    rest, at = value[place < 0][np.argsort(-place[place < 0])].ravel(), 0
+    for weights in model.shared_weights():
+        weights[...] = rest[at:at + weights.size].reshape(weights.shape)
+        at += weights.size
+
+
+def _calibrate(model: TextConvolution, texts: DataFrame) -> None:
+    """The threshold of least error for each language, leaning on all of them, from counts of all ``texts``."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.column(0).value_lengths().to_numpy()
+            logit = shared.value.logits(batch.column(0).flatten().to_numpy(), np.repeat(np.arange(len(n)), n), len(n))
+            yield pa.RecordBatch.from_arrays([pa.array(np.floor(np.clip(logit, -30, 30) * _STEPS).astype(np.int32)), *batch.columns[1:]],
+                                             ["step", "language", "toxic"])
+
+    counts = (texts.select("words", "language", "toxic").mapInArrow(run, "step int, language int, toxic int")
+              .groupBy("step", "language", "toxic").agg(F.count(F.lit(1)).alias("n")).toArrow())
+    if not counts.num_rows:
+        return
+    step, language, toxic, n = (counts[c].to_numpy() for c in counts.column_names)
+    low, width = step.min(), step.max() - step.min() + 2
+    found = np.zeros((len(model.thresholds), 2, width))
+    np.add.at(found, (language, toxic, step - low), n)
+    # At a threshold, toxic texts below it and others from it on are wrong.
+    below = np.concatenate([np.zeros((*found.shape[:2], 1)), np.cumsum(found, 2)[:, :, :-1]], 2)
+    wrong = below[:, 1] + found[:, 0].sum(1)[:, None] - below[:, 0]
+    everywhere = wrong.sum(0) / n.sum()
+    for i, own in enumerate(wrong + 20 * everywhere):
+        least = np.flatnonzero(own <= own.min() + 1e-9)
+        model.thresholds[i] = (low + least[len(least) // 2]) / _STEPS
+
+
+def train(docs: DataFrame, labels: DataFrame, texts_per_part: int = 4000, least_texts: int = 3) -> TextConvolution:
+    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
+
+    All labelled texts are used: four fifths to count words and fit the filters, in parts of about
+    ``texts_per_part`` texts, the others to set the thresholds.  Without a toxic text there is
+    nothing to learn, and all scores stay 0.
+    """
     model = TextConvolution()
-    texts = [x.values.to_numpy().view(np.uint64) for x in rows["words"]]
-    toxic = rows["toxic"].to_numpy()
-    order = np.argsort([int(t[:50].sum()) if len(t) else 0 for t in texts], kind="stable")  # whatever order tasks end in
-    weight = np.array([max(1.0, sizes[int(y)] / texts_per_class) for y in toxic])
-    model.fit([texts[i] for i in order], toxic[order], weight[order], rows["language"].to_numpy()[order])
+    labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int")).distinct()
+    texts = stored(_labelled_texts(docs, labels), "labelled-texts")
+    fitted = texts.where("not held")
+    n, toxic = fitted.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if toxic:
+        counts = (fitted.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
+                  .agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("bad")).where(F.col("seen") >= least_texts)
+                  .toArrow().sort_by("word"))  # at most one row per bucket
+        model.start(*(counts[c].to_numpy() for c in counts.column_names), toxic / n)
+        _fit_parts(model, fitted, -(-n // texts_per_part), toxic / n)
+        _calibrate(model, texts.where("held"))
+    release(texts)
     return model
 
 

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.llm import language_filter, packing, parity_join, repeated_passages, source_mix, token_counts, toxicity
@@ -234,6 +235,18 @@ def test_toxic_words_are_learned_in_context(spark):
     assert right >= 190
 
 
+def test_toxic_words_are_learned_from_all_texts(spark):
+    # Made-up texts: each of 1500 made-up insults stands in six of 9000 toxic ones.
+    draw = random.Random(9)
+    insults = ["zorg" + "".join(x) for x in itertools.islice(itertools.product("abcdefghijkl", repeat=3), 1500)]
+    rows = [(i, f"{_text(draw, 4)} {insults[i % 1500]}", 1) for i in range(9000)]
+    rows += [(9000 + i, _text(draw, 5), 0) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = toxicity.score(docs, toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic")))
+    right = docs.join(found, "doc_id").where((F.col("score") >= 0.5) == (F.col("toxic") == 1)).count()
+    assert right >= 0.95 * len(rows)
+
+
 def test_nothing_is_toxic_without_toxic_labels(spark, docs):
     for rows in ([], [(3 * i, 0) for i in range(20)]):
         labels = spark.createDataFrame(rows, "doc_id long, toxic int")
