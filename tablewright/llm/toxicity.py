@@ -16,11 +16,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from .language_filter import letters
-from .storage import release, stored, texts_of
+from .storage import freed_shuffles, may_contain, membership_bits, release, stored
 from .text_arrays import slices, words
 
 #: Frequent function words that tell the languages apart; texts with none form a group too.
@@ -139,49 +139,94 @@ def _buckets(word: np.ndarray) -> np.ndarray:
     return (word & np.uint64(_BUCKETS - 1)).astype(np.int32)
 
 
-def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, words, language, toxic, held) of each labelled text; ``held`` ones set the thresholds."""
+def _held() -> Column:
+    """Whether a labelled text sets the thresholds; the others fit the filters."""
+    return F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(5)) == 4
+
+
+def _labelled_parts(docs: DataFrame, labels: DataFrame, parts: int) -> DataFrame:
+    """The labelled texts in ``parts`` parts, with one row for the ``held`` ones of each and one for the others.
+
+    A row has arrays over its texts, doc_id, size, language and toxic, and their words one after
+    the other.  Words meet their labels where their part is gathered, so they are shuffled once.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(membership_bits(labels.select(F.xxhash64("doc_id").alias("h")), "h", 23))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi, data, offsets in slices(batch.column(1)):
+            # A few texts without a label pass, too.
+            batch = batch.filter(pa.array(may_contain(bits.value, batch.column(0).to_numpy().view(np.uint64))))
+            for lo, hi, data, offsets in slices(batch.column(2)):
                 word, text = words(data, offsets)
                 ends = pa.array(np.append(0, np.cumsum(np.bincount(text, minlength=hi - lo))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(ends, pa.array(_buckets(word))),
+                    [batch.column(1).slice(lo, hi - lo), pa.ListArray.from_arrays(ends, pa.array(_buckets(word))),
                      pa.array(_languages(word, text, hi - lo).astype(np.int32))], ["doc_id", "words", "language"])
 
-    texts = texts_of(docs, labels).select("doc_id", letters(F.col("text")).alias("text"))
-    return (texts.mapInArrow(run, "doc_id long, words array<int>, language int").join(labels, "doc_id")
-            .withColumn("held", F.pmod(F.xxhash64(F.lit("held"), "doc_id"), F.lit(5)) == 4))
+    def gather(key: tuple[pa.Scalar, ...], texts: pa.Table, known: pa.Table) -> pa.Table:
+        rows = pa.table({"doc_id": texts["doc_id"], "row": np.arange(len(texts))})
+        found = rows.join(known.select(["doc_id", "toxic"]), "doc_id", join_type="inner")
+        own = texts["words"].combine_chunks().take(found["row"].combine_chunks())
+        arrays = {"doc_id": found["doc_id"].combine_chunks(), "size": own.value_lengths(), "toxic": found["toxic"].combine_chunks(),
+                  "language": texts["language"].combine_chunks().take(found["row"].combine_chunks()), "words": own.flatten()}
+        one = {name: pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for name, x in arrays.items()}
+        return pa.table({"held": pa.array([key[1].as_py()]), **one}).slice(0, min(1, len(found)))
+
+    def dealt(df: DataFrame) -> GroupedData:
+        # A number of partitions of its own, and so of files, lets many tasks fit parts later.
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(parts))
+        return df.withColumns({"part": part, "held": _held()}).repartition(2 * parts, "part", "held").groupBy("part", "held")
+
+    texts = (docs.where("doc_id is not null").select(F.xxhash64("doc_id").alias("h"), "doc_id", letters(F.col("text")).alias("text"))
+             .mapInArrow(run, "doc_id long, words array<int>, language int"))
+    return dealt(texts).cogroup(dealt(labels)).applyInArrow(
+        gather, "held boolean, doc_id array<long>, size array<int>, toxic array<int>, language array<int>, words array<int>")
+
 
+def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+    """The arrays of each part, by name, and ``text``, the index of each word's text."""
+    for batch in batches:
+        for i in range(len(batch)):
+            part = {name: batch[name][i].values.to_numpy(zero_copy_only=False) for name in ("doc_id", "size", "toxic", "language", "words")}
+            yield part | {"text": np.repeat(np.arange(len(part["size"])), part["size"])}
 
-def _fit_parts(model: TextConvolution, texts: DataFrame, parts: int, share: float) -> None:
-    """Fit a copy of ``model`` on each part of ``texts`` and take the mean of what they learned.
+
+def _count_words(parts: DataFrame) -> DataFrame:
+    """(word, seen, bad): how many texts, and how many toxic ones, have each word."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _arrays(batches):
+            each = np.unique(part["text"] * _BUCKETS + part["words"])  # once for each text
+            word, at, seen = np.unique(each % _BUCKETS, return_inverse=True, return_counts=True)
+            bad = np.bincount(at, part["toxic"][each // _BUCKETS], len(word)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(seen), pa.array(bad)], ["word", "seen", "bad"])
+
+    return parts.mapInArrow(run, "word long, seen long, bad long").groupBy("word").agg(F.sum("seen").alias("seen"), F.sum("bad").alias("bad"))
+
+
+def _fit_parts(model: TextConvolution, parts: DataFrame, share: float) -> None:
+    """Fit a copy of ``model`` on each of ``parts`` and take the mean of what they learned.
 
     A word's vector is the mean over the parts that have the word.
     """
-    shared, size = texts.sparkSession.sparkContext.broadcast(model), model.size
-
-    def run(table: pa.Table) -> pa.Table:
-        own = pickle.loads(pickle.dumps(shared.value))  # the worker may fit other parts later
-        rows = table["words"].combine_chunks()
-        ends, flat = rows.offsets.to_numpy(), rows.values.to_numpy()
-        found = [flat[a:b] for a, b in zip(ends[:-1], ends[1:])]
-        # Whatever order the texts arrive in.
-        order = np.lexsort(([int(t[:50].sum()) for t in found], table["doc_id"].to_numpy()))
-        own.fit([found[i] for i in order], table["toxic"].to_numpy()[order], share)
-        used = np.setdiff1d(own.row_of[flat], [0])
-        rest = np.concatenate([w.ravel() for w in own.shared_weights()])
-        rest = np.append(rest, np.zeros(-len(rest) % size)).reshape(-1, size)
-        place = np.append(used, -1 - np.arange(len(rest)))
-        # Whole numbers, so that sums do not depend on their order.
-        value = np.round(np.concatenate([own.embeddings[used], rest]) * _UNIT).astype(np.int64)
-        return pa.table([place.astype(np.int64), *value.T], names=["place", *names])
+    shared, size = parts.sparkSession.sparkContext.broadcast(model), model.size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _arrays(batches):
+            own = pickle.loads(pickle.dumps(shared.value))  # the worker may fit other parts later
+            found = np.split(part["words"], np.cumsum(part["size"])[:-1])
+            # Whatever order the texts arrive in.
+            order = np.lexsort(([int(t[:50].sum()) for t in found], part["doc_id"]))
+            own.fit([found[i] for i in order], part["toxic"][order], share)
+            used = np.setdiff1d(own.row_of[part["words"]], [0])
+            rest = np.concatenate([w.ravel() for w in own.shared_weights()])
+            rest = np.append(rest, np.zeros(-len(rest) % size)).reshape(-1, size)
+            place = np.append(used, -1 - np.arange(len(rest)))
+            # Whole numbers, so that sums do not depend on their order.
+            value = np.round(np.concatenate([own.embeddings[used], rest]) * _UNIT).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (place.astype(np.int64), *value.T)], ["place", *names])
 
     names = [f"w{i}" for i in range(size)]
-    # Little data but much work: a number of partitions of its own keeps the parts in tasks of their own.
-    learned = (texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts))).repartition(parts, "part").groupBy("part")
-               .applyInArrow(run, ", ".join(f"{c} long" for c in ["place", *names]))
+    learned = (parts.mapInArrow(run, ", ".join(f"{c} long" for c in ["place", *names]))
                .groupBy("place").agg(*[(F.sum(c) / F.count(F.lit(1)) / _UNIT).alias(c) for c in names]).toArrow())
     place, value = learned["place"].to_numpy(), np.stack([learned[c].to_numpy() for c in names], 1)
     model.embeddings[place[place > 0]] = value[place > 0]
@@ -191,18 +236,17 @@ def _fit_parts(model: TextConvolution, texts: DataFrame, parts: int, share: floa
         at += weights.size
 
 
-def _calibrate(model: TextConvolution, texts: DataFrame) -> None:
-    """The threshold of least error for each language, leaning on all of them, from counts of all ``texts``."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+def _calibrate(model: TextConvolution, parts: DataFrame) -> None:
+    """The threshold of least error for each language, leaning on all of them, from counts of all texts in ``parts``."""
+    shared = parts.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.column(0).value_lengths().to_numpy()
-            logit = shared.value.logits(batch.column(0).flatten().to_numpy(), np.repeat(np.arange(len(n)), n), len(n))
-            yield pa.RecordBatch.from_arrays([pa.array(np.floor(np.clip(logit, -30, 30) * _STEPS).astype(np.int32)), *batch.columns[1:]],
-                                             ["step", "language", "toxic"])
+        for part in _arrays(batches):
+            logit = shared.value.logits(part["words"], part["text"], len(part["size"]))
+            step = np.floor(np.clip(logit, -30, 30) * _STEPS).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(step), pa.array(part["language"]), pa.array(part["toxic"])], ["step", "language", "toxic"])
 
-    counts = (texts.select("words", "language", "toxic").mapInArrow(run, "step int, language int, toxic int")
+    counts = (parts.mapInArrow(run, "step int, language int, toxic int")
               .groupBy("step", "language", "toxic").agg(F.count(F.lit(1)).alias("n")).toArrow())
     if not counts.num_rows:
         return
@@ -228,17 +272,17 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_part: int = 4000, least_
     """
     model = TextConvolution()
     labels = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int")).distinct()
-    texts = stored(_labelled_texts(docs, labels), "labelled-texts")
-    fitted = texts.where("not held")
-    n, toxic = fitted.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    if toxic:
-        counts = (fitted.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word")
-                  .agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("bad")).where(F.col("seen") >= least_texts)
-                  .toArrow().sort_by("word"))  # at most one row per bucket
+    with freed_shuffles(docs.sparkSession):
+        n, toxic = docs.select("doc_id").join(labels, "doc_id").where(~_held()).agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+        if not toxic:
+            return model
+        parts = stored(_labelled_parts(docs, labels, -(-n // texts_per_part)), "labelled-texts")
+        fitted = parts.where("not held")
+        counts = _count_words(fitted).where(F.col("seen") >= least_texts).toArrow().sort_by("word")  # at most one row per bucket
         model.start(*(counts[c].to_numpy() for c in counts.column_names), toxic / n)
-        _fit_parts(model, fitted, -(-n // texts_per_part), toxic / n)
-        _calibrate(model, texts.where("held"))
-    release(texts)
+        _fit_parts(model, fitted, toxic / n)
+        _calibrate(model, parts.where("held"))
+    release(parts)
     return model
 
 

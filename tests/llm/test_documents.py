@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -247,6 +248,25 @@ def test_toxic_words_are_learned_from_all_texts(spark):
     assert right >= 0.95 * len(rows)
 
 
+def test_learning_toxic_words_leaves_no_shuffle_files(spark):
+    # Made-up texts: every third one holds a made-up insult.
+    draw = random.Random(10)
+    docs = _frame(spark, [f"{_text(draw, 20)} {'zorgle' if i % 3 == 0 else ''}" for i in range(300)])
+    labels = spark.createDataFrame([(i * 3, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles() -> set[str]:
+        return {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffles()
+    assert toxicity.train(docs, labels).learned
+    for _ in range(100):  # they are removed in the background
+        if not shuffles() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffles() - before
+
+
 def test_nothing_is_toxic_without_toxic_labels(spark, docs):
     for rows in ([], [(3 * i, 0) for i in range(20)]):
         labels = spark.createDataFrame(rows, "doc_id long, toxic int")
