@@ -33,6 +33,9 @@ STATUS_LABELS = {1: "pending", 2: "processing", 3: "complete", 4: "failed", 5: "
 SOURCES = ("legacy_customers", "legacy_orders", "legacy_products", "modern_users", "modern_transactions",
            "modern_catalog")
 
+#: Source orders that one task of the control totals compares with their unified rows.
+_ORDERS_PER_TASK = 1 << 18
+
 _CUSTOMER_COLS = ["id", "legacy_id", "modern_uuid", "name", "email", "phone", "tier", "source", "created_at"]
 
 
@@ -132,14 +135,19 @@ def control_totals(t: dict[str, DataFrame], customers: DataFrame, products: Data
 
     The unified rows are counted per source order first, so a source order is joined to one row
     however often it was multiplied.  A missing amount adds 0.
+
+    Orders are dealt over as many tasks as their number asks for.  By size alone they would go
+    to few: ids compress so well that a small file of them fills the memory of a task.
     """
     orders = (t["legacy_orders"].select(F.lit("legacy").alias("source"), F.col("id").alias("order_id"),
                                         lenient_number("total_amount").alias("amount"), F.lit("USD").alias("currency"))
               .unionByName(t["modern_transactions"].select(
                   F.lit("modern").alias("source"), F.col("id").alias("order_id"), "amount",
                   F.coalesce("currency", F.lit("USD")).alias("currency"))))
-    copies = _linked_orders(t, customers, products).groupBy("source", "order_id").agg(F.count(F.lit(1)).alias("copies"))
-    counted = orders.join(copies, ["source", "order_id"], "left").withColumns(
+    parts = max(int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions")), orders.count() // _ORDERS_PER_TASK + 1)
+    copies = (_linked_orders(t, customers, products).select("source", "order_id").repartition(parts, "source", "order_id")
+              .groupBy("source", "order_id").agg(F.count(F.lit(1)).alias("copies")))
+    counted = orders.repartition(parts, "source", "order_id").join(copies, ["source", "order_id"], "left").withColumns(
         {"copies": F.coalesce("copies", F.lit(0)), "amount": F.coalesce("amount", F.lit(0.0))})
     times = {"source": F.lit(1), "lost": (F.col("copies") == 0).cast("int"),
              "extra": F.greatest(F.col("copies") - 1, F.lit(0)), "unified": F.col("copies")}

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from tablewright.plans import consolidation as q
@@ -88,3 +90,12 @@ def test_unified_customers_shared_mailboxes_match_plain_python(spark):
                 want.append((c[0], m[0], c[1], c[2], c[3], TIER_LABELS.get(m[3], "free"), "both", c[5]))
     got = [tuple(r)[1:] for r in sorted(unified_customers(ldf, mdf).collect(), key=lambda r: r["id"])]
     assert got == want
+
+
+def test_control_totals_spread_orders_over_tasks(spark, sf001, monkeypatch):
+    orders = spark.read.parquet(f"{sf001}/legacy_orders.parquet").count() + spark.read.parquet(f"{sf001}/modern_transactions.parquet").count()
+    monkeypatch.setattr(q, "_ORDERS_PER_TASK", orders // 20)
+    totals = q.consolidation_control_totals(spark, sf001)
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(rf"hashpartitioning\(source#\d+, order_id#\d+L, {orders // (orders // 20) + 1}\), REPARTITION_BY_NUM", plan)) == 2
+    same_rows(totals, sf001, q.CONTROL_TOTALS_SQL)
