@@ -8,14 +8,27 @@ line is a fair sample and the words taken come close to the target.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .ranks import rank_within
 from .storage import stored
+from .text_arrays import slices, word_counts
 
 _OFFSETS = 16
-WORD = r"[^\x20\x09-\x0D]+"
+
+
+def _size(text: str) -> Column:
+    """Number of words: runs without ASCII white space; 0 for NULL."""
+    @F.arrow_udf("long")
+    def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            yield pa.concat_arrays([pa.array([], pa.int64()), *(pa.array(word_counts(data, offsets)) for _, _, data, offsets in slices(column))])
+
+    return count(text)
 
 
 def _targets(sizes: DataFrame, weights: tuple[int, ...], most_copies: int) -> DataFrame:
@@ -49,8 +62,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most_copi
     NULL and blank texts have size 0; equal rows are interchangeable; an empty table gives
     an empty result; other columns are ignored.
     """
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", _size("text").alias("size")), "sizes")
     targets = _targets(sizes, weights, most_copies)
     targets = targets.withColumnRenamed("source", "_source")
     ranked = rank_within(sizes, ["source"], ["size", "doc_id"])

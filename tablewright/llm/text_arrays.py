@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -81,18 +81,29 @@ def span_hash(prefix: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return (prefix[end] - prefix[start]) * inverse[start]
 
 
+def _opens(solid: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where a word begins: after white space or at the edge of a text."""
+    opens = solid.copy()
+    opens[1:] &= ~solid[:-1]
+    opens[edges] |= solid[edges]
+    return opens
+
+
+def word_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of words of each text, as ``words`` finds them."""
+    opens = _opens(~_SPACE[data], offsets[offsets < len(data)])
+    return np.diff(np.append(0, np.cumsum(opens))[offsets])
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text index of each word: runs without ASCII white space, A-Z lower-cased."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     solid = ~_SPACE[data]
-    opens = solid.copy()
-    opens[1:] &= ~solid[:-1]
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    opens = _opens(solid, edges)
     closes = solid.copy()
     closes[:-1] &= ~solid[1:]
-    edges = offsets[1:-1]
-    edges = edges[(edges > 0) & (edges < len(data))]
-    opens[edges] |= solid[edges]
     closes[edges - 1] |= solid[edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     hashes = mix(span_hash(prefix_hash(_LOWER[data]), start, end) + (end - start).astype(np.uint64))

@@ -9,11 +9,13 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.llm import language_filter, packing, parity_join, repeated_passages, source_mix, token_counts, toxicity
+from tablewright.llm.storage import stored
 from tablewright.llm.tokens import default_folder, encode
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, rank int"
@@ -305,3 +307,13 @@ def test_copies_of_a_text_do_not_crowd_out_its_language(spark):
     model = language_filter.train(table, texts_per_language=50)
     known = {r["text"]: r["known"] for r in language_filter.predict(table, model).distinct().collect()}
     assert min(known[t] for t in texts) > 0.8
+
+
+def test_python_gets_few_rows_at_a_time(spark):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    sizes = spark.range(5000, numPartitions=1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.num_rows])], ["n"]) for b in batches), "n long")
+    got = [r["n"] for r in stored(sizes, "sizes").collect()]
+    assert sum(got) == 5000 and max(got) <= 1000
+    assert spark.conf.get(setting) == before
